@@ -5,18 +5,18 @@ from pyspark.sql import functions as F
 
 from reeltally.operators.arrivals import drop_copied_responses
 from reeltally.sources import charts, details, inputs
-from reeltally.sources.landing import read_landed
+from reeltally.sources.landing import LandingFolder
 from reeltally.sources.parquet import publish
 from reeltally.sources.schemas import CHART_PAYLOADS
 from reeltally.sources.scratch import materialize, output_folder
 
 
-def scan_weekly_charts(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Read a folder of chart responses, landed as JSON lines, into one typed row per good entry.
+def scan_weekly_charts(spark: SparkSession, landing: LandingFolder) -> DataFrame:
+    """Read a folder of landed chart responses into one typed row per good entry.
 
     Copies count once. Redeliveries under another ``batch_seq`` all stay.
     """
-    responses = drop_copied_responses(read_landed(spark, landing_dir, CHART_PAYLOADS))
+    responses = drop_copied_responses(landing.read(spark, CHART_PAYLOADS))
     return charts.good_entries(charts.chart_lines(responses)).select(charts.ENTRY_COLUMNS)
 
 

@@ -1,30 +1,33 @@
 """Landing folders, where a fetcher drops responses or entries as files."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
 # A body may be anything, but the envelope around it is the fetcher's own: damage there must be seen.
-_OPTIONS = {"mode": "FAILFAST", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
+_OPTIONS = {"mode": "FAILFAST"}
 
 
-def land(rows: DataFrame, folder: str, file_format: str = "json") -> None:
-    """Add rows to a landing folder as new files; as JSON they take one line each."""
-    rows.write.mode("append").format(file_format).options(**_OPTIONS).save(folder)
+@dataclass(frozen=True)
+class LandingFolder:
+    """A folder of JSON lines or Parquet files. A stream takes ``files_per_batch`` at a time, or else all."""
 
+    path: str
+    file_format: str = "json"
+    files_per_batch: int | None = None
 
-def read_landed(spark: SparkSession, folder: str, schema: str, file_format: str = "json") -> DataFrame:
-    """Everything that has landed in a folder so far."""
-    return spark.read.schema(schema).format(file_format).options(**_OPTIONS).load(folder)
+    def land(self, rows: DataFrame) -> None:
+        """Add rows as new files."""
+        writer = rows.write.mode("append").option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+        writer.save(self.path, self.file_format)
 
+    def read(self, spark: SparkSession, schema: str) -> DataFrame:
+        """Everything that has landed so far."""
+        return spark.read.load(self.path, self.file_format, schema, **_OPTIONS)
 
-def stream_landed(
-    spark: SparkSession,
-    folder: str,
-    schema: str,
-    file_format: str = "json",
-    files_per_batch: int | None = None,
-) -> DataFrame:
-    """A landing folder as a stream, oldest files first."""
-    reader = spark.readStream.schema(schema).format(file_format).options(**_OPTIONS)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.load(folder)
+    def stream(self, spark: SparkSession, schema: str) -> DataFrame:
+        """The files as a stream, oldest first."""
+        reader = spark.readStream
+        if self.files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        return reader.load(self.path, self.file_format, schema, **_OPTIONS)

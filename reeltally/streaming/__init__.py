@@ -1 +1,5 @@
-"""Structured Streaming jobs that keep tables current while responses land."""
+"""Structured Streaming jobs that follow a landing folder and keep a table in ``out_dir`` current.
+
+By default a job works through the files that are new since its last run, stops, and returns the table as
+it then stands. With an interval in ``every``, such as ``"10 minutes"``, it runs until it is stopped.
+"""

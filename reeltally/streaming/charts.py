@@ -1,44 +1,81 @@
 """Streams over the weekly chart feed.
 
-Each takes a streaming DataFrame, such as ``stream_landed`` gives, and returns the started query. Where the
-first arrival of a week decides, deliveries must land in the order of their ``batch_seq``.
+Where the first arrival of a week decides, deliveries must land in the order of their ``batch_seq``.
 """
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
 
 from reeltally.functions.dates import GRACE_DAYS
+from reeltally.operators.arrivals import ARRIVAL, CHART_PLACE
+from reeltally.operators.totals import SUMMED, TOTALS_COLUMNS
+from reeltally.sources.landing import LandingFolder
+from reeltally.sources.schemas import CHART_ENTRIES, CHART_PAYLOADS
 from reeltally.stores.feed import OnTimeEntryStore, ResponseStore
 from reeltally.stores.totals import BackfilledTotalsStore, LeaderboardStore, TotalsStore
-from reeltally.streaming.runner import for_each_batch
+from reeltally.streaming.runner import load_each_batch
 
 
-def stream_chart_ingest(responses: DataFrame, out_dir: str, every: str | None = None) -> StreamingQuery:
-    """Validate chart responses as they land: append good entries and quarantine the rest."""
-    return for_each_batch(responses, ResponseStore(responses.sparkSession, out_dir).load, out_dir, every)
+def stream_chart_ingest(
+    spark: SparkSession, landing: LandingFolder, out_dir: str, every: str | None = None
+) -> DataFrame:
+    """Validate chart responses as they land: append good entries and quarantine the rest.
+
+    Returns one row per response with what became of it.
+    """
+    store = ResponseStore(spark, out_dir)
+    load_each_batch(landing.stream(spark, CHART_PAYLOADS), store.load, out_dir, every)
+    return store.summary()
 
 
 def stream_drop_repeats(
-    entries: DataFrame, out_dir: str, every: str | None = None, grace_days: int = GRACE_DAYS
-) -> StreamingQuery:
+    spark: SparkSession,
+    landing: LandingFolder,
+    out_dir: str,
+    every: str | None = None,
+    grace_days: int = GRACE_DAYS,
+) -> DataFrame:
     """Append each area, week and title once, leaving out entries that land too late."""
-    store = OnTimeEntryStore(entries.sparkSession, out_dir, grace_days)
-    return for_each_batch(entries, store.load, out_dir, every)
+    store = OnTimeEntryStore(spark, out_dir, grace_days)
+    load_each_batch(landing.stream(spark, CHART_ENTRIES), store.load, out_dir, every)
+    return store.read().select(*CHART_PLACE, *ARRIVAL, *SUMMED)
 
 
-def stream_quarter_totals(entries: DataFrame, out_dir: str, every: str | None = None) -> StreamingQuery:
-    """Keep the quarter totals current. A week counts however late it lands."""
-    return for_each_batch(entries, TotalsStore(entries.sparkSession, out_dir).load, out_dir, every)
+def stream_quarter_totals(
+    spark: SparkSession, landing: LandingFolder, out_dir: str, every: str | None = None
+) -> DataFrame:
+    """Keep the quarter totals current as chart entries land. A week counts however late it comes."""
+    store = TotalsStore(spark, out_dir)
+    load_each_batch(landing.stream(spark, CHART_ENTRIES), store.load, out_dir, every)
+    return store.read().select(TOTALS_COLUMNS)
 
 
 def stream_on_time_totals(
-    entries: DataFrame, out_dir: str, every: str | None = None, grace_days: int = GRACE_DAYS
-) -> StreamingQuery:
-    """Keep totals of the on-time weeks, and set late ones aside for a batch backfill."""
-    store = BackfilledTotalsStore(entries.sparkSession, out_dir, grace_days)
-    return for_each_batch(entries, store.load, out_dir, every)
+    spark: SparkSession,
+    landing: LandingFolder,
+    out_dir: str,
+    every: str | None = None,
+    grace_days: int = GRACE_DAYS,
+) -> DataFrame:
+    """Keep totals of the weeks that land on time, and set late ones aside for a backfill."""
+    store = BackfilledTotalsStore(spark, out_dir, grace_days)
+    load_each_batch(landing.stream(spark, CHART_ENTRIES), store.load, out_dir, every)
+    return store.audience_by_route()
+
+
+def backfill_late_weeks(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Fold the weeks that the on-time stream has set aside into its totals, while that stream is stopped.
+
+    Running it again adds nothing.
+    """
+    store = BackfilledTotalsStore(spark, out_dir)
+    store.backfill()
+    return store.audience_by_route()
 
 
-def stream_leaderboard(entries: DataFrame, out_dir: str, every: str | None = None, k: int = 10) -> StreamingQuery:
+def stream_leaderboard(
+    spark: SparkSession, landing: LandingFolder, out_dir: str, every: str | None = None, k: int = 10
+) -> DataFrame:
     """Keep the quarter totals current and publish each quarter's top ``k`` after every batch."""
-    return for_each_batch(entries, LeaderboardStore(entries.sparkSession, out_dir, k).load, out_dir, every)
+    store = LeaderboardStore(spark, out_dir, k)
+    load_each_batch(landing.stream(spark, CHART_ENTRIES), store.load, out_dir, every)
+    return store.leaderboard()

@@ -1,23 +1,31 @@
 """Streams that keep genre tables current. Neither depends on the order in which rows land."""
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
 
+from reeltally.sources import inputs
+from reeltally.sources.landing import LandingFolder
+from reeltally.sources.schemas import CHART_ENTRIES, DETAIL_PAYLOADS
 from reeltally.stores.genres import DEFAULT_SHARDS, FilmGenreStore, GenreCountStore
-from reeltally.streaming.runner import for_each_batch
+from reeltally.streaming.runner import load_each_batch
 
 
 def stream_genre_counts(
-    entries: DataFrame, films: DataFrame, out_dir: str, every: str | None = None
-) -> StreamingQuery:
-    """Keep the number of charted films per quarter and genre current, against a fixed catalog."""
-    store = GenreCountStore(entries.sparkSession, out_dir)
-    return for_each_batch(entries, lambda batch: store.load(batch, films), out_dir, every)
+    spark: SparkSession, landing: LandingFolder, out_dir: str, data_dir: str, every: str | None = None
+) -> DataFrame:
+    """Keep the number of charted films per quarter and genre current, by the catalog in ``data_dir``."""
+    store, films = GenreCountStore(spark, out_dir), inputs.film_catalog(spark, data_dir)
+    load_each_batch(landing.stream(spark, CHART_ENTRIES), lambda batch: store.load(batch, films), out_dir, every)
+    return store.read()
 
 
 def stream_film_genres(
-    responses: DataFrame, out_dir: str, every: str | None = None, shards: int = DEFAULT_SHARDS
-) -> StreamingQuery:
+    spark: SparkSession,
+    landing: LandingFolder,
+    out_dir: str,
+    every: str | None = None,
+    shards: int = DEFAULT_SHARDS,
+) -> DataFrame:
     """Keep each film's newest genre list up to date as detail responses land."""
-    store = FilmGenreStore(responses.sparkSession, out_dir, shards)
-    return for_each_batch(responses, store.load, out_dir, every)
+    store = FilmGenreStore(spark, out_dir, shards)
+    load_each_batch(landing.stream(spark, DETAIL_PAYLOADS), store.load, out_dir, every)
+    return store.read()

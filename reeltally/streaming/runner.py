@@ -1,26 +1,20 @@
-"""Running a store's load once for every micro-batch."""
+"""Running a stream from its saved progress."""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 
 def checkpointed(stream: DataFrame, out_dir: str, every: str | None) -> DataStreamWriter:
-    """A writer that saves its progress in ``<out_dir>/progress`` and resumes from there.
-
-    With an interval such as ``"10 minutes"`` in ``every`` it keeps running. Without one it works through
-    what has landed and stops.
-    """
+    """A writer that saves its progress in ``<out_dir>/progress`` and resumes from there."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return stream.writeStream.option("checkpointLocation", f"{out_dir}/progress").trigger(**trigger)
 
 
-def for_each_batch(
-    stream: DataFrame, load: Callable[[DataFrame], None], out_dir: str, every: str | None
-) -> StreamingQuery:
-    """Start calling ``load`` with each micro-batch.
+def load_each_batch(stream: DataFrame, load: Callable[[DataFrame], None], out_dir: str, every: str | None) -> None:
+    """Call ``load`` with each micro-batch until the stream ends or is stopped.
 
     Spark replays a batch after a failure. Stores recognise rows they have counted, so that adds nothing.
     """
-    return checkpointed(stream, out_dir, every).foreachBatch(lambda batch, _: load(batch)).start()
+    checkpointed(stream, out_dir, every).foreachBatch(lambda batch, _: load(batch)).start().awaitTermination()

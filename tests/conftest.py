@@ -1,8 +1,8 @@
 import pytest
 
 from reeltally.session import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests.odd_tables import odd_tables
+from tests.support import sample_dir, write_tables
 
 
 @pytest.fixture(scope="session", autouse=True)
@@ -28,3 +28,11 @@ def many_partitions(spark):
     yield
     for name in settings:
         spark.conf.unset(name)
+
+
+@pytest.fixture(scope="session", params=["sample", "odd", "empty"])
+def data_dir(request, spark, tmp_path_factory):
+    """A folder of input tables: the sample data, hand-built odd rows, and no rows at all."""
+    if request.param == "sample":
+        return sample_dir("sf0.01")
+    return write_tables(tmp_path_factory.mktemp(request.param), **(odd_tables() if request.param == "odd" else {}))
