@@ -13,14 +13,14 @@ MONDAY_TO_SUNDAY = 6
 GRACE_DAYS = 14
 
 
-def quarter_of(day: Column | str) -> Column:
-    """The period that a day lies in."""
-    return F.year(day) * 10 + F.quarter(day)
+def quarter_of(day: str) -> Column:
+    """The period that a day lies in, the day being a column name or SQL expression."""
+    return F.expr(f"year({day}) * 10 + quarter({day})")
 
 
-def period_of_week(week_start: Column | str = "week_start") -> Column:
+def period_of_week(week_start: str = "week_start") -> Column:
     """The period of a week. A week is never split: it goes with its Thursday, and so with most of its days."""
-    return quarter_of(F.date_add(week_start, MONDAY_TO_THURSDAY))
+    return quarter_of(f"date_add({week_start}, {MONDAY_TO_THURSDAY})")
 
 
 def week_starts_of(period: int) -> tuple[date, date]:
@@ -59,9 +59,9 @@ def is_request_day(day: Column | str, step: int = 7) -> Column:
     return ((number - 1) % step == 0) & (number < days_in_month(day))
 
 
-def days_after_week(fetched_at: Column | str = "fetched_at", week_start: Column | str = "week_start") -> Column:
-    """The days from a week's Sunday to the day on which its chart landed."""
-    return F.datediff(F.to_date(fetched_at), week_start) - MONDAY_TO_SUNDAY
+def days_after_week() -> Column:
+    """The days from the Sunday of an entry's week to the day on which it landed."""
+    return F.expr(f"datediff(to_date(fetched_at), week_start) - {MONDAY_TO_SUNDAY}")
 
 
 def is_late(grace_days: int = GRACE_DAYS) -> Column:

@@ -1,12 +1,12 @@
-"""Sums, scales and display formats of measures."""
+"""Sums, scales and display formats. A ``measure`` is a column name or a SQL expression."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def total(measure: Column | str) -> Column:
+def total(measure: str) -> Column:
     """A sum in which a missing value counts 0, so that it is never null."""
-    return F.coalesce(F.sum(measure), F.lit(0))
+    return F.expr(f"coalesce(sum({measure}), 0)")
 
 
 def totals_of(*measures: str) -> list[Column]:
@@ -14,9 +14,9 @@ def totals_of(*measures: str) -> list[Column]:
     return [total(name).alias(name) for name in measures]
 
 
-def varies(measure: Column | str) -> Column:
+def varies(measure: str) -> Column:
     """Whether a group has two different values. Unlike a variance, this is free of rounding noise."""
-    return F.min(measure) < F.max(measure)
+    return F.expr(f"min({measure}) < max({measure})")
 
 
 def rescale(value: Column, least: Column, greatest: Column, low: float, high: float) -> Column:

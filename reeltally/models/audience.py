@@ -2,13 +2,14 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.sources.scratch import materialize
+from reeltally.sources.scratch import checkpoint, materialize
 
 MIN_SEGMENT_CASES = 200
 
+_CASE = ["area_id", "week_start", "title", "audience", "next_audience"]
 _SEGMENT = ["trend", "crowding"]
 # Holdovers are tallied in steps of half a percent, up to a fourfold rise.
 _HOLD_STEPS = 200
@@ -21,22 +22,17 @@ def forecast_cases(weekly: DataFrame) -> DataFrame:
     ``trend`` bins the change since the week before and ``crowding`` the admissions per screen; neither
     looks ahead. A window holds one row per week, since ``weekly`` has no repeats.
     """
-    run = Window.partitionBy("area_id", "title").orderBy("week_start")
-
-    def audience_in(weeks: int) -> Column:
-        adjacent = F.lead("week_start", weeks).over(run) == F.date_add("week_start", 7 * weeks)
-        return F.when(adjacent, F.lead("audience", weeks).over(run))
-
-    cases = weekly.where(F.isnotnull("audience")).select(
-        "area_id",
-        "week_start",
-        "title",
-        "audience",
-        audience_in(1).alias("next_audience"),
-        _log_bin(F.try_divide("audience", audience_in(-1)), per_doubling=4, low=-6, high=4).alias("trend"),
-        _log_bin(F.try_divide("audience", "screens"), per_doubling=1, low=3, high=10).alias("crowding"),
+    run = "OVER (PARTITION BY area_id, title ORDER BY week_start)"
+    with_neighbours = weekly.where("audience IS NOT NULL").selectExpr(
+        "*",
+        f"IF(lag(week_start) {run} = week_start - 7, lag(audience) {run}, NULL) AS last_audience",
+        f"IF(lead(week_start) {run} = week_start + 7, lead(audience) {run}, NULL) AS next_audience",
+    )
+    return with_neighbours.where("next_audience IS NOT NULL").select(
+        *_CASE,
+        _log_bin("try_divide(audience, last_audience)", per_doubling=4, low=-6, high=4).alias("trend"),
+        _log_bin("try_divide(audience, screens)", per_doubling=1, low=3, high=10).alias("crowding"),
     )
-    return cases.where(F.isnotnull("next_audience"))
 
 
 def forecast_next_week(weekly: DataFrame, train_before: date) -> DataFrame:
@@ -50,21 +46,20 @@ def forecast_next_week(weekly: DataFrame, train_before: date) -> DataFrame:
     is_past = F.col("week_start") < train_before
     hold = F.least(F.greatest(F.col("next_audience") / F.col("audience"), F.lit(0.0)), F.lit(_MAX_HOLD))
     # Bins and steps are clamped, so the tally has a fixed greatest size and all that follows is small.
-    tally = materialize(
+    tally = checkpoint(
         cases.where(is_past & (F.col("audience") > 0))
-        .groupBy(*_SEGMENT, (F.round(hold * _HOLD_STEPS) / _HOLD_STEPS).alias("hold"))
+        .groupBy(*_SEGMENT, (F.rint(hold * _HOLD_STEPS) / _HOLD_STEPS).alias("hold"))
         .agg(F.sum("audience").alias("weight"), F.count("*").alias("cases"))
     )
     median = F.percentile("hold", 0.5, F.col("weight"))
     overall = tally.agg(F.coalesce(median, F.lit(1.0))).scalar()
     segments = tally.groupBy(*_SEGMENT).agg(F.when(F.sum("cases") >= MIN_SEGMENT_CASES, median).alias("hold"))
     predicted = F.greatest("audience", F.lit(0)) * F.coalesce("hold", overall)
-    return cases.where(~is_past).join(F.broadcast(segments), _SEGMENT, "left").select(
-        "area_id", "week_start", "title", "audience", "next_audience", predicted.alias("predicted_audience")
-    )
+    scored = cases.where(~is_past).join(F.broadcast(segments), _SEGMENT, "left")
+    return scored.select(*_CASE, predicted.alias("predicted_audience"))
 
 
-def _log_bin(ratio: Column, per_doubling: int, low: int, high: int) -> Column:
+def _log_bin(ratio: str, per_doubling: int, low: int, high: int) -> Column:
     """A ratio's bin from ``low`` to ``high``; an unknown or non-positive one gets a bin of its own."""
-    step = F.round(F.log2(ratio) * per_doubling)
-    return F.when(ratio > 0, F.least(F.greatest(step, F.lit(low)), F.lit(high))).otherwise(high + 1).cast("int")
+    step = f"int(rint(log2({ratio}) * {per_doubling}))"
+    return F.expr(f"IF({ratio} > 0, least(greatest({step}, {low}), {high}), {high + 1})")

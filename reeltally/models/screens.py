@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reeltally.operators import regression
 from reeltally.operators.genres import within_genres
-from reeltally.sources.scratch import materialize
+from reeltally.sources.scratch import checkpoint
 
 _RIDGE = 1e-4
 # Sums differ in their last bits with the partitioning; cutting weights short keeps predictions identical.
@@ -24,7 +24,7 @@ def predict_newest_period(totals: DataFrame, films: DataFrame, genres: int = 24)
     newest = totals.agg(F.max("period")).first()[0]
     is_past = F.col("period") < F.lit(newest)
     common = _common_genres(totals.where(is_past), films, genres)
-    rows = materialize(
+    rows = checkpoint(
         totals.join(films, "item_id", "left").select(
             "period", "title", "screens", "sales", "audience", _features(common).alias("features")
         )
@@ -39,20 +39,22 @@ def _common_genres(totals: DataFrame, films: DataFrame, limit: int) -> list[str]
 
 
 def _features(genres: list[str]) -> Column:
-    audience = _log(F.col("audience"))
-    age = F.datediff("last_week", "open_date")
-    thursday = F.date_add("last_week", 3)
-    days_on_chart = F.least(age + 6, F.datediff(thursday, F.trunc(thursday, "quarter")))
-    return F.array(
-        audience,
-        audience * audience,
-        _log(F.col("sales")),
-        _log(F.col("audience_cum")),
-        _log(F.floor(days_on_chart / 7) + 1),
-        _log(age / 7),
-        F.isnull("open_date").cast("double"),
-        *(F.array_contains("genres", genre).eqNullSafe(True).cast("double") for genre in genres),
+    age = "datediff(last_week, open_date)"
+    days_on_chart = f"least({age} + 6, datediff(last_week + 3, trunc(last_week + 3, 'quarter')))"
+    measured = [
+        _log("audience"),
+        f"pow({_log('audience')}, 2)",
+        _log("sales"),
+        _log("audience_cum"),
+        _log(f"{days_on_chart} DIV 7 + 1"),
+        _log(f"{age} / 7"),
+        "double(open_date IS NULL)",
+    ]
+    indicators = F.transform(
+        F.lit(genres).cast("array<string>"),
+        lambda genre: F.array_contains("genres", genre).eqNullSafe(True).cast("double"),
     )
+    return F.concat(F.expr(f"array({', '.join(measured)})"), indicators)
 
 
 def _best_predictor(training: DataFrame) -> Column:
@@ -73,15 +75,16 @@ def _fit_curve(training: DataFrame) -> Column:
     # A relative error costs more screens on a wide release, so these weigh more.
     examples = training.select(
         array_to_vector(F.col("features")).alias("features"),
-        _log(F.col("screens")).alias("label"),
-        F.exp(_log(F.col("audience")) / 2).alias("weight"),
+        F.expr(f"{_log('screens')} AS label"),
+        F.expr("sqrt(greatest(audience, 1)) AS weight"),
     )
     model = LinearRegression(solver="normal", regParam=_RIDGE, weightCol="weight").fit(examples)
-    bias, *weights = (round(float(value), _WEIGHT_DIGITS) for value in (model.intercept, *model.coefficients))
-    log_screens = sum((F.col("features")[i] * weight for i, weight in enumerate(weights)), F.lit(bias))
-    return F.least(F.expm1(F.greatest(log_screens, F.lit(0.0))), F.lit(2.0**63))
+    factors = ["1", *(f"features[{index}]" for index in range(model.numFeatures))]
+    weights = [model.intercept, *model.coefficients]
+    log_screens = " + ".join(f"{weight:.{_WEIGHT_DIGITS}f}D * {factor}" for weight, factor in zip(weights, factors))
+    return F.expr(f"least(expm1(greatest({log_screens}, 0)), pow(2, 63))")
 
 
-def _log(value: Column) -> Column:
-    """``log(1 + value)``, with negative and missing values counting 0."""
-    return F.log1p(F.greatest(value, F.lit(0)))
+def _log(value: str) -> str:
+    """SQL for ``log(1 + value)``, with negative and missing values counting 0."""
+    return f"log1p(greatest({value}, 0))"

@@ -1,16 +1,58 @@
 """Weekly sales as a plane over audience and screens, tested one quarter ahead."""
 
-from itertools import combinations_with_replacement
-
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from reeltally.sources.scratch import materialize
 
-_MEASURES = ["audience", "screens", "sales"]
-_PAIRS = list(combinations_with_replacement(_MEASURES, 2))
-# Audience and screens count as collinear if their squared correlation is this close to 1.
-_COLLINEAR = 1e-12
+# In the moments, a is audience, s is screens and y is sales. Each step after the first has a row per quarter,
+# which bounds the windows and the broadcast.
+_WALK_FORWARD = """
+WITH moments AS (
+    SELECT period, count(*) AS n, avg(audience) AS a, avg(screens) AS s, avg(sales) AS y,
+        var_pop(audience) AS aa, var_pop(screens) AS ss, covar_pop(screens, audience) AS sa,
+        covar_pop(audience, sales) AS ay, covar_pop(screens, sales) AS sy,
+        min(audience) AS least_a, max(audience) AS greatest_a, min(screens) AS least_s, max(screens) AS greatest_s
+    FROM {cases}
+    GROUP BY period
+),
+training_means AS (
+    SELECT *, sum(n) OVER earlier AS n_train,
+        sum(n * a) OVER earlier / sum(n) OVER earlier AS mean_a,
+        sum(n * s) OVER earlier / sum(n) OVER earlier AS mean_s,
+        sum(n * y) OVER earlier / sum(n) OVER earlier AS mean_y,
+        sum(n) OVER earlier / (sum(n) OVER earlier + n) AS pull,
+        min(least_a) OVER earlier < max(greatest_a) OVER earlier
+            AND min(least_s) OVER earlier < max(greatest_s) OVER earlier AS both_vary
+    FROM moments
+    WINDOW earlier AS (ORDER BY period ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+),
+-- A quarter adds its own scatter, and a term for how far its means lie from those before it. Unlike raw sums
+-- of products this loses no digits (Chan, Golub and LeVeque, 1979).
+training_scatter AS (
+    SELECT period, n_train, mean_a, mean_s, mean_y, both_vary,
+        sum(n * (aa + coalesce(pull * (a - mean_a) * (a - mean_a), 0))) OVER earlier AS aa,
+        sum(n * (ss + coalesce(pull * (s - mean_s) * (s - mean_s), 0))) OVER earlier AS ss,
+        sum(n * (sa + coalesce(pull * (s - mean_s) * (a - mean_a), 0))) OVER earlier AS sa,
+        sum(n * (ay + coalesce(pull * (a - mean_a) * (y - mean_y), 0))) OVER earlier AS ay,
+        sum(n * (sy + coalesce(pull * (s - mean_s) * (y - mean_y), 0))) OVER earlier AS sy
+    FROM training_means
+    WINDOW earlier AS (ORDER BY period ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+),
+-- Audience and screens count as collinear if their squared correlation is within 1e-12 of 1.
+planes AS (
+    SELECT period, n_train,
+        IF(both_vary AND aa * ss - sa * sa > 1e-12 * aa * ss, aa * ss - sa * sa, NULL) AS determinant,
+        (ay * ss - sy * sa) / determinant AS per_admission,
+        (sy * aa - ay * sa) / determinant AS per_screen,
+        mean_y - per_admission * mean_a - per_screen * mean_s AS intercept
+    FROM training_scatter
+    WHERE n_train > 0
+)
+SELECT /*+ BROADCAST(planes) */ period, n_train, count(*) AS n_test, intercept, per_admission, per_screen,
+    sqrt(avg(pow(sales - intercept - per_admission * audience - per_screen * screens, 2))) AS rmse
+FROM {cases} JOIN planes USING (period)
+GROUP BY period, n_train, intercept, per_admission, per_screen
+"""
 
 
 def walk_forward(weekly: DataFrame) -> DataFrame:
@@ -19,69 +61,5 @@ def walk_forward(weekly: DataFrame) -> DataFrame:
     The entries are reduced to one row of moments per period, from which all planes are solved at once.
     A second pass scores them. Where the fit is not unique, coefficients and error are null.
     """
-    cases = materialize(weekly.select("period", *_MEASURES).dropna())
-    planes = _solve(_earlier_moments(cases))
-    predicted = F.col("intercept") + F.col("per_admission") * F.col("audience") + F.col("per_screen") * F.col("screens")
-    error = F.col("sales") - predicted
-    # One plane per quarter, so the calendar bounds the broadcast.
-    scored = cases.join(F.broadcast(planes), "period").groupBy(*planes.columns).agg(
-        F.count("*").alias("n_test"), F.sqrt(F.avg(error * error)).alias("rmse")
-    )
-    return scored.select("period", "n_train", "n_test", "intercept", "per_admission", "per_screen", "rmse")
-
-
-def _earlier_moments(cases: DataFrame) -> DataFrame:
-    """Per period, the size, means and covariances of all lower periods together."""
-    moments = F.struct(
-        F.count("*").alias("n"),
-        *(F.avg(name).alias(name) for name in _MEASURES),
-        *(F.covar_pop(a, b).alias(f"{a}_{b}") for a, b in _PAIRS),
-        *(F.array(F.min(name), F.max(name)).alias(f"{name}_ends") for name in ("audience", "screens")),
-    )
-    lower_periods = Window.orderBy("period").rowsBetween(Window.unboundedPreceding, -1)
-    periods = (
-        cases.groupBy("period")
-        .agg(moments.alias("moments"))
-        .select(
-            "period",
-            F.sum("moments.n").over(lower_periods).alias("n_train"),
-            F.collect_list("moments").over(lower_periods).alias("parts"),
-        )
-        .where(F.isnotnull("n_train"))
-    )
-    means = {name: _pooled(lambda part: part[name]) for name in _MEASURES}
-    covariances = {f"{a}_{b}": _pooled_covariance(a, b) for a, b in _PAIRS}
-    return periods.withColumns(means).withColumns(covariances)
-
-
-def _pooled(value) -> Column:
-    """The mean of a value over the earlier periods, weighted by their sizes."""
-    return F.aggregate("parts", F.lit(0.0), lambda so_far, part: so_far + part["n"] * value(part)) / F.col("n_train")
-
-
-def _pooled_covariance(a: str, b: str) -> Column:
-    """Covariance within the periods plus that between them. Raw sums of products would lose digits."""
-    return _pooled(lambda part: part[f"{a}_{b}"] + (part[a] - F.col(a)) * (part[b] - F.col(b)))
-
-
-def _solve(moments: DataFrame) -> DataFrame:
-    """The two normal equations, by Cramer's rule."""
-    var_audience, var_screens = F.col("audience_audience"), F.col("screens_screens")
-    shared, by_audience, by_screens = F.col("audience_screens"), F.col("audience_sales"), F.col("screens_sales")
-    determinant = var_audience * var_screens - shared * shared
-    unique = _varied("audience") & _varied("screens") & (determinant > _COLLINEAR * var_audience * var_screens)
-    per_admission = F.when(unique, (by_audience * var_screens - by_screens * shared) / determinant)
-    per_screen = F.when(unique, (by_screens * var_audience - by_audience * shared) / determinant)
-    intercept = F.col("sales") - per_admission * F.col("audience") - per_screen * F.col("screens")
-    return moments.select(
-        "period",
-        "n_train",
-        intercept.alias("intercept"),
-        per_admission.alias("per_admission"),
-        per_screen.alias("per_screen"),
-    )
-
-
-def _varied(name: str) -> Column:
-    ends = F.flatten(f"parts.{name}_ends")
-    return F.array_min(ends) < F.array_max(ends)
+    cases = materialize(weekly.select("period", "audience", "screens", "sales").dropna())
+    return weekly.sparkSession.sql(_WALK_FORWARD, cases=cases)

@@ -31,9 +31,7 @@ def assign_period(entries: DataFrame) -> DataFrame:
 
 def usable_entries(entries: DataFrame, *keys: str) -> DataFrame:
     """The entries that have a week and all of ``keys``, tagged with their period."""
-    for name in ("week_start", *keys):
-        entries = entries.where(entries[name].isNotNull())
-    return assign_period(entries)
+    return assign_period(entries.where(_all_present("week_start", *keys)))
 
 
 def first_arrivals(entries: DataFrame, key: str = "title") -> DataFrame:
@@ -42,5 +40,10 @@ def first_arrivals(entries: DataFrame, key: str = "title") -> DataFrame:
     Every task keeps only its own first entry per key before the shuffle, so a week that is redelivered
     without end still reaches its reducer as one row per task.
     """
-    usable = usable_entries(entries, key).drop("period")
+    usable = entries.where(_all_present("week_start", key))
     return assign_period(top_per_group(usable, [*CHART, key], ARRIVAL, 1).drop("pos"))
+
+
+def _all_present(*columns: str) -> str:
+    """Unlike ``dropna``, this condition is pushed down to the scan."""
+    return " AND ".join(f"{name} IS NOT NULL" for name in columns)

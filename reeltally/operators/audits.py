@@ -25,7 +25,7 @@ def reconcile_load(entries: DataFrame) -> DataFrame:
         F.sum(F.col("count") - 1).alias("copies"),
         F.count_if(~F.col("usable")).alias("unusable"),
         F.count_if("usable").alias("usable"),
-        total(F.when(F.col("usable"), F.col("audience"))).alias("usable_audience"),
+        total("IF(usable, audience, 0)").alias("usable_audience"),
     )
     kept = first_arrivals(entries).groupBy("period").agg(
         F.count("*").alias("kept"), total("audience").alias("kept_audience")
@@ -48,7 +48,7 @@ def redelivery_conflicts(entries: DataFrame) -> DataFrame:
     One cheap aggregation finds the disputed keys. Only their entries go through the exact distinct counts.
     """
     usable = usable_entries(entries, "title").select(*CHART_PLACE, *ARRIVAL, *SUMMED)
-    differs = reduce(or_, (varies(name) | varies(F.isnull(name)) for name in SUMMED))
+    differs = reduce(or_, (varies(name) | varies(f"{name} IS NULL") for name in SUMMED))
     disputed = usable.groupBy(*CHART_PLACE).agg(differs.alias("differs")).where("differs")
     delivery = F.struct(*ARRIVAL, "audience")
     versions = (

@@ -1,12 +1,13 @@
 """The bootstrap confidence band around each quarter's sales-against-screens line."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.functions.numbers import varies
-from reeltally.operators.regression import linear_fit, top_sample
+from reeltally.operators.regression import intercept, slope, top_sample
 
+# Resample 0 is not drawn at random: it takes each point once, and so gives the fitted line itself.
 _ORIGINAL = 0
+_SPAN = ["period", "least", "greatest"]
 
 
 def fit_confidence_band(
@@ -21,51 +22,45 @@ def fit_confidence_band(
     if not 0 < level < 1 or resamples < 1 or grid < 2:
         raise ValueError("The band needs a level between 0 and 1, a resample and two grid points")
     samples = top_sample(totals, k).groupBy("period").agg(
-        F.sort_array(F.collect_list(F.struct("pos", "sales", "screens"))).alias("points"),
-        F.min("sales").cast("double").alias("least"),
-        F.max("sales").cast("double").alias("greatest"),
-        varies("sales").alias("sloped"),
+        F.expr("sort_array(collect_list(struct(pos, sales, screens))) AS points"),
+        F.min("sales").alias("least"),
+        F.max("sales").alias("greatest"),
     )
-    span = ["period", "least", "greatest"]
-    fits = linear_fit(_draws(samples.where("sloped"), resamples, seed), [*span, "resample"])
-
-    line = F.when(F.isnotnull("slope"), F.struct("slope", "intercept"))
-    is_original = F.col("resample") == _ORIGINAL
-    bundles = fits.groupBy(*span).agg(
-        F.max(F.when(is_original, line)).alias("line"), F.collect_list(F.when(~is_original, line)).alias("lines")
+    draws = _draws(samples.where("least < greatest"), resamples, seed)
+    line = F.struct(slope("sales", "screens").alias("slope"), intercept("sales", "screens").alias("intercept"))
+    fits = draws.groupBy(*_SPAN, "resample").agg(line.alias("line")).where("line.slope IS NOT NULL")
+    bundles = fits.groupBy(*_SPAN).agg(
+        F.expr(f"any_value(line) FILTER (WHERE resample = {_ORIGINAL}) AS original"),
+        F.expr(f"collect_list(line) FILTER (WHERE resample <> {_ORIGINAL}) AS lines"),
     )
-    sales = F.col("least") + (F.col("greatest") - F.col("least")) * (F.col("grid_pos") - 1) / (grid - 1)
     evaluated = (
-        bundles.withColumn("grid_pos", F.explode(F.sequence(F.lit(1), F.lit(grid))))
-        .withColumn("sales", sales)
-        .withColumn("heights", F.sort_array(F.transform("lines", _height)))
+        bundles.selectExpr("*", f"explode(sequence(1, {grid:d})) AS grid_pos")
+        .selectExpr("*", f"least + (double(greatest) - least) * (grid_pos - 1) / {grid - 1} AS sales")
+        .selectExpr("*", "sort_array(transform(lines, line -> line.intercept + line.slope * sales)) AS heights")
     )
-    return evaluated.select(
+    return evaluated.selectExpr(
         "period",
         "grid_pos",
         "sales",
-        _height(F.col("line")).alias("fitted"),
-        _percentile(F.col("heights"), (1 - level) / 2).alias("band_low"),
-        _percentile(F.col("heights"), (1 + level) / 2).alias("band_high"),
+        "original.intercept + original.slope * sales AS fitted",
+        f"{_percentile('heights', (1 - level) / 2)} AS band_low",
+        f"{_percentile('heights', (1 + level) / 2)} AS band_high",
     )
 
 
 def _draws(samples: DataFrame, resamples: int, seed: int) -> DataFrame:
-    """The drawn points of every resample; number ``_ORIGINAL`` takes each point once."""
-    size = F.size("points")
-    slots = samples.withColumn("resample", F.explode(F.sequence(F.lit(_ORIGINAL), F.lit(resamples))))
-    slots = slots.withColumn("draw", F.explode(F.sequence(F.lit(0), size - 1)))
-    at_random = F.pmod(F.xxhash64(F.lit(seed), "period", "resample", "draw"), size).cast("int")
-    point = F.get("points", F.when(F.col("resample") == _ORIGINAL, F.col("draw")).otherwise(at_random))
-    return slots.withColumns({"sales": point["sales"], "screens": point["screens"]})
-
-
-def _height(line: Column) -> Column:
-    return line["intercept"] + line["slope"] * F.col("sales")
+    """For every resample, as many points as the sample has, drawn with replacement."""
+    at_random = f"int(pmod(xxhash64({seed:d}, period, resample, draw), size(points)))"
+    return (
+        samples.selectExpr("*", f"explode(sequence({_ORIGINAL}, {resamples:d})) AS resample")
+        .selectExpr("*", "explode(sequence(0, size(points) - 1)) AS draw")
+        .selectExpr("*", f"points[IF(resample = {_ORIGINAL}, draw, {at_random})] AS point")
+        .selectExpr(*_SPAN, "resample", "point.sales", "point.screens")
+    )
 
 
-def _percentile(ascending: Column, fraction: float) -> Column:
+def _percentile(ascending: str, fraction: float) -> str:
     """Linear interpolation between the two nearest elements of a sorted array."""
-    place = (F.size(ascending) - 1) * fraction
-    below, above = (F.get(ascending, nearest(place).cast("int")) for nearest in (F.floor, F.ceil))
-    return below + (above - below) * (place - F.floor(place))
+    place = f"(size({ascending}) - 1) * {fraction}D"
+    below, above = f"get({ascending}, int(floor({place})))", f"get({ascending}, int(ceil({place})))"
+    return f"{below} + ({above} - {below}) * mod({place}, 1)"

@@ -35,7 +35,7 @@ def count_releases(totals: DataFrame, films: DataFrame) -> DataFrame:
     released = (
         totals.where(F.isnotnull("open_date"))
         .groupBy("item_id")
-        .agg(quarter_of(F.min("open_date")).alias("release_period"))
+        .agg(quarter_of("min(open_date)").alias("release_period"))
     )
     return within_genres(released, films).groupBy("release_period", "genre").agg(F.count("*").alias("films"))
 
@@ -50,9 +50,8 @@ def audience_share(weekly: DataFrame, films: DataFrame) -> DataFrame:
     listed = per_film.join(films, "item_id", "left").select(
         "week_start", "audience", "sales", F.posexplode_outer(F.array_distinct("genres")).alias("index", "genre")
     )
-    counted_once = F.when(F.coalesce("index", F.lit(0)) == 0, F.col("audience"))
     per_genre = listed.groupBy("week_start", "genre").agg(
-        *totals_of("audience", "sales"), total(counted_once).alias("counted_once")
+        *totals_of("audience", "sales"), total("IF(index > 0, 0, audience)").alias("counted_once")
     )
     week_total = F.sum("counted_once").over(Window.partitionBy("week_start"))
     shares = per_genre.withColumn("share", F.try_divide("audience", week_total))

@@ -1,18 +1,18 @@
 """The quarter-by-genre matrix, in wide form and as cells. An absent genre is null, never 0."""
 
-from collections.abc import Iterable, Mapping, Sequence
-from urllib.parse import unquote
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from reeltally.sources.scratch import materialize
+from reeltally.session import run_side_by_side
+from reeltally.sources.scratch import checkpoint
 
 COLUMN_PREFIX = "genre_"
 
 
 def genre_column(genre: str) -> str:
-    """A column name for a genre, from which ``genre_of_column`` recovers it exactly.
+    """A column name for a genre, from which URL decoding recovers it exactly.
 
     Spark ignores case in column names, while ``Drama`` and ``DRAMA`` are different genres. So words in
     title case stay readable, and punctuation and any letter in another case are percent-encoded.
@@ -25,16 +25,6 @@ def genre_column(genre: str) -> str:
     return COLUMN_PREFIX + "".join(parts)
 
 
-def genre_of_column(name: str) -> str:
-    """The genre that ``genre_column`` gave this name."""
-    return unquote(name.removeprefix(COLUMN_PREFIX))
-
-
-def genre_columns(genres: Iterable[str]) -> dict[str, str]:
-    """The column name of each genre, in the order of the genres' code points."""
-    return {genre: genre_column(genre) for genre in sorted(genres)}
-
-
 def genres_in(counts: DataFrame) -> list[str]:
     """The genres that occur. There must be few enough to make columns of, as for any Spark pivot."""
     limit = int(counts.sparkSession.conf.get("spark.sql.pivotMaxValues"))
@@ -56,27 +46,32 @@ def pivot_genres(counts: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     return counts.groupBy("period").pivot("genre", list(columns)).sum("n").toDF("period", *columns.values())
 
 
+def genre_matrix(counts: DataFrame) -> DataFrame:
+    """One row per period, with a column for every genre that occurs."""
+    counts = checkpoint(counts)
+    return pivot_genres(counts, {genre: genre_column(genre) for genre in sorted(genres_in(counts))})
+
+
 def matrix_cells(matrix: DataFrame) -> DataFrame:
     """A wide matrix as one ``(period, genre, n)`` row per cell, empty cells included."""
-    names = [name for name in matrix.columns if name.startswith(COLUMN_PREFIX)]
-    genres = F.lit([genre_of_column(name) for name in names]).cast("array<string>")
-    cells = F.map_from_arrays(genres, F.array(*names).cast("array<bigint>"))
-    return matrix.select("period", F.explode(cells).alias("genre", "n"))
+    if matrix.columns == ["period"]:
+        return matrix.sparkSession.createDataFrame([], "period INT, genre STRING, n BIGINT")
+    cells = matrix.unpivot("period", None, "name", "n")
+    return cells.selectExpr("period", f"url_decode(substr(name, {len(COLUMN_PREFIX) + 1})) AS genre", "n")
 
 
 def write_period_tables(counts: DataFrame, folder: str) -> list[str]:
     """Write each period's matrix row as a table of its own, with only its own genres. Returns the paths."""
-    counts = materialize(counts)
-    columns = genre_columns(genres_in(counts))
-    # One row per quarter, each with no more names than the check above allows.
-    periods = counts.groupBy("period").agg(F.collect_list("genre")).collect()
-    wide = materialize(pivot_genres(counts, columns))
-    paths = []
-    for period, genres in periods:
-        own = wide.where(F.col("period") == period).select("period", *genre_columns(genres).values())
-        paths.append(f"{folder}/genres_{period}")
-        own.write.mode("overwrite").parquet(paths[-1])
-    return paths
+    wide = checkpoint(genre_matrix(counts))
+
+    def write(row: Row) -> str:
+        path = f"{folder}/genres_{row.period}"
+        absent = [name for name, count in row.asDict().items() if count is None]
+        wide.where(F.col("period") == row.period).drop(*absent).write.mode("overwrite").parquet(path)
+        return path
+
+    # The matrix has one row per quarter, and its width has been checked.
+    return run_side_by_side(counts.sparkSession, write, wide.collect())
 
 
 def stack_period_tables(spark: SparkSession, paths: Sequence[str]) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reeltally.sources.scratch import broadcast_if_small, materialize
+from reeltally.sources.scratch import broadcast_if_small, checkpoint
 
 Order = Sequence[Column | str]
 
@@ -50,7 +50,7 @@ def number_rows(rows: DataFrame, order: Order, by: Sequence[str] = (), name: str
     the sizes of the group's earlier slices turns these numbers into positions. The slices are stored
     first, because their bounds are sampled and both later steps must see the same ones.
     """
-    sliced = materialize(
+    sliced = checkpoint(
         rows.repartitionByRange(*by, *order)
         .sortWithinPartitions(*by, *order)
         .withColumns({"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})

@@ -21,12 +21,13 @@ def slope(x: str, y: str) -> Column:
 
 def intercept(x: str, y: str) -> Column:
     """Aggregate: the intercept of the least-squares line of ``y`` on ``x``."""
-    return F.avg(y) - slope(x, y) * F.avg(x)
+    return F.when(varies(x), F.regr_intercept(y, x))
 
 
 def pearson(x: str, y: str) -> Column:
     """Aggregate: the correlation of two columns without nulls. ``corr`` would raise on a constant one."""
-    return F.when(varies(x) & varies(y), F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)))
+    quotient = F.expr(f"try_divide(covar_pop({x}, {y}), stddev_pop({x}) * stddev_pop({y}))")
+    return F.when(varies(x) & varies(y), quotient)
 
 
 def linear_fit(points: DataFrame, by: Sequence[str], x: str = "sales", y: str = "screens") -> DataFrame:
@@ -87,31 +88,25 @@ def line_outliers(
     Adds the line's value as ``fitted`` and the signed distance as ``score``. Where all points lie on
     the line the residuals are rounding noise, so that case is recognised in whole numbers.
     """
-    point = F.struct(F.col(x).alias("x"), F.col(y).alias("y"))
     lines = points.groupBy(*by).agg(
         slope(x, y).alias("_slope"),
-        F.avg(x).alias("_mean_x"),
-        F.avg(y).alias("_mean_y"),
-        F.struct(F.min(x).alias("x"), F.min_by(y, x).alias("y")).alias("_left"),
-        F.struct(F.max(x).alias("x"), F.max_by(y, x).alias("y")).alias("_right"),
+        F.expr(f"struct(avg({x}) AS x, avg({y}) AS y) AS _mean"),
+        F.expr(f"struct(min({x}) AS x, min_by({y}, {x}) AS y) AS _left"),
+        F.expr(f"struct(max({x}) AS x, max_by({y}, {x}) AS y) AS _right"),
     )
-    fitted = points.join(broadcast_if_small(lines.where(F.isnotnull("_slope"))), list(by)).withColumn(
-        "fitted", F.col("_mean_y") + F.col("_slope") * (F.col(x) - F.col("_mean_x"))
+    fitted = points.join(broadcast_if_small(lines.where("_slope IS NOT NULL")), list(by)).selectExpr(
+        "*", f"_mean.y + _slope * ({x} - _mean.x) AS fitted"
     )
-    residual = F.col(y) - F.col("fitted")
+    on_the_chord = f"{_exact_area('_right.x', y)} <=> {_exact_area(x, '_right.y')}"
     spreads = fitted.groupBy(*by).agg(
-        F.sqrt(F.avg(residual * residual)).alias("_spread"),
-        F.every(_collinear(F.col("_left"), F.col("_right"), point)).alias("_exact"),
+        F.expr(f"IF(every({on_the_chord}), NULL, sqrt(avg(pow({y} - fitted, 2)))) AS _spread")
     )
-    scored = fitted.join(broadcast_if_small(spreads.where(~F.col("_exact"))), list(by)).select(
-        *points.columns, "fitted", F.try_divide(residual, "_spread").alias("score")
+    scored = fitted.join(broadcast_if_small(spreads), list(by)).select(
+        *points.columns, "fitted", F.expr(f"try_divide({y} - fitted, _spread) AS score")
     )
     return scored.where(F.abs("score") > factor)
 
 
-def _collinear(a: Column, b: Column, c: Column) -> Column:
-    def from_a(point: Column, axis: str) -> Column:
-        return point[axis].cast("decimal(20,0)") - a[axis]
-
-    sides = F.try_multiply(from_a(b, "x"), from_a(c, "y")), F.try_multiply(from_a(c, "x"), from_a(b, "y"))
-    return sides[0].eqNullSafe(sides[1])
+def _exact_area(x: str, y: str) -> str:
+    """The signed area of the rectangle from a group's leftmost point to ``(x, y)``."""
+    return f"try_multiply(CAST({x} AS DECIMAL(20)) - _left.x, CAST({y} AS DECIMAL(20)) - _left.y)"

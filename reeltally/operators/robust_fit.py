@@ -48,7 +48,7 @@ def least_absolute_fit(
             F.lit(None).cast("double").alias("mean_abs_error"),
         )
     )
-    unfinished = F.isnotnull("slope") & F.isnull("mean_abs_error")
+    unfinished = "slope IS NOT NULL AND mean_abs_error IS NULL"
     for _ in range(MAX_PASSES):
         if state.where(unfinished).isEmpty():
             return state.select("period", "n", "slope", "intercept", "mean_abs_error")
@@ -59,41 +59,39 @@ def least_absolute_fit(
 
 
 def _merge_into_cells(points: DataFrame) -> DataFrame:
-    """Cells are logarithmic, so the range of a 64-bit number bounds their count, not the data's size."""
+    """Cells are logarithmic, so the range of a 64-bit number bounds their count, not the data's size.
 
-    def residual_from(slope: Column, intercept: Column) -> Column:
-        return F.col("y") - intercept - slope * F.col("x")
-
-    placed = points.withColumns(
-        {"offset": F.col("x") - F.col("centre"), "residual": residual_from(F.col("slope"), F.col("intercept"))}
+    They also keep to one side of every line tried before, so that the search cannot return to one.
+    """
+    placed = points.selectExpr(
+        "period",
+        "x - centre AS offset",
+        "y - intercept - slope * x AS residual",
+        "transform(tried, line -> y - line.intercept - line.slope * x > 0) AS sides",
     )
-    # Cells also keep to one side of every line tried before, so that the search cannot return to one.
-    sides = F.transform("tried", lambda line: residual_from(line["slope"], line["intercept"]) > 0)
-    cells = placed.groupBy("period", *_log_bin("offset"), *_log_bin("residual"), sides).agg(
+    cells = placed.groupBy("period", *_log_bin("offset"), *_log_bin("residual"), "sides").agg(
         F.count("*").alias("weight"), F.avg("offset").alias("offset"), F.avg("residual").alias("residual")
     )
     return cells.select("period", "weight", "offset", "residual")
 
 
 def _log_bin(name: str) -> list[Column]:
-    return [F.col(name) > 0, F.floor(_CELLS_PER_OCTAVE * F.log2(F.abs(name) + _NEGLIGIBLE_ERROR))]
+    magnitude = f"floor({_CELLS_PER_OCTAVE} * log2(abs({name}) + {_NEGLIGIBLE_ERROR}))"
+    return [F.expr(f"{name} > 0"), F.expr(magnitude)]
 
 
 def _advance(stepped: DataFrame, tolerance: float) -> DataFrame:
     """Close the periods whose line is proven good enough, and move the other lines by their step."""
-    rounding = 4 * sys.float_info.epsilon * (F.abs("intercept") + F.abs(F.col("slope") * F.col("centre")))
-    moves = F.col("error") > F.col("floor") * (1 + tolerance) + _NEGLIGIBLE_ERROR + rounding
-    moved = {
-        "slope": F.col("slope") + F.col("tilt"),
-        "intercept": F.col("intercept") + F.col("lift") - F.col("tilt") * F.col("centre"),
-        "tried": F.array_append("tried", F.struct("slope", "intercept")),
-    }
-    return stepped.select(
+    rounding = f"{4 * sys.float_info.epsilon} * (abs(intercept) + abs(slope * centre))"
+    moves = f"error > floor * {1 + tolerance} + {_NEGLIGIBLE_ERROR} + {rounding}"
+    return stepped.selectExpr("*", f"{moves} AS moves").selectExpr(
         "period",
         "n",
         "centre",
-        *(F.when(moves, value).otherwise(F.col(name)).alias(name) for name, value in moved.items()),
-        F.coalesce("mean_abs_error", F.when(~moves, F.col("error"))).alias("mean_abs_error"),
+        "IF(moves, slope + tilt, slope) AS slope",
+        "IF(moves, intercept + lift - tilt * centre, intercept) AS intercept",
+        "IF(moves, array_append(tried, struct(slope, intercept)), tried) AS tried",
+        "IF(NOT moves, error, mean_abs_error) AS mean_abs_error",
     )
 
 

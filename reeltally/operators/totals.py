@@ -22,8 +22,6 @@ MERGEABLE_TOTALS = (
     "first_week DATE, first_batch BIGINT, first_pos INT, last_batch BIGINT, last_pos INT"
 )
 
-_FIRST = ["first_week", "first_batch", "first_pos"]
-_LAST = ["last_week", "last_batch", "last_pos"]
 _DESCRIBED_BY = {"title": "item_id", "item_id": "title"}
 
 
@@ -34,14 +32,15 @@ def period_totals(entries: DataFrame, key: str = "title") -> DataFrame:
 
 def merge_totals(totals: DataFrame, weekly: DataFrame, also_sum: Sequence[str] = ()) -> DataFrame:
     """Upsert weekly entries that were not counted yet: insert new titles and add to known ones."""
-    added = entry_totals(weekly).select(totals.columns)
+    added = entry_totals(weekly).selectExpr(totals.columns)
     return combine_totals(totals.unionByName(added), also_sum=also_sum)
 
 
 def entry_totals(weekly: DataFrame) -> DataFrame:
     """Each weekly entry as the totals of itself alone."""
-    seen = [F.col("week_start"), F.col("batch_seq"), F.col("entry_pos")]
-    return weekly.withColumns({"entries": F.lit(1), **dict(zip(_FIRST, seen)), **dict(zip(_LAST, seen))})
+    seen = {"week": "week_start", "batch": "batch_seq", "pos": "entry_pos"}
+    ends = [f"{column} AS {end}_{part}" for end in ("first", "last") for part, column in seen.items()]
+    return weekly.selectExpr("*", "1 AS entries", *ends)
 
 
 def opening_totals(stored: DataFrame) -> DataFrame:
@@ -58,12 +57,12 @@ def combine_totals(totals: DataFrame, key: str = "title", also_sum: Sequence[str
     """Reduce mergeable totals to one row per period and ``key``."""
     summed = [*SUMMED, "entries", *also_sum]
     combined = totals.groupBy(key, "period").agg(
-        F.min(F.struct(*_FIRST, _DESCRIBED_BY[key], "open_date")).alias("first"),
-        F.max(F.struct(*_LAST, "audience_cum")).alias("last"),
+        F.expr(f"min(struct(first_week, first_batch, first_pos, {_DESCRIBED_BY[key]}, open_date)) AS first"),
+        F.expr("max(struct(last_week, last_batch, last_pos, audience_cum)) AS last"),
         *totals_of(*summed),
     )
-    flat = combined.select("period", key, "first.*", "last.*", *summed)
-    return flat.select(*column_names(MERGEABLE_TOTALS), *also_sum)
+    flat = combined.selectExpr("period", key, "first.*", "last.*", *summed)
+    return flat.selectExpr(*column_names(MERGEABLE_TOTALS), *also_sum)
 
 
 def with_merge_action(totals: DataFrame) -> DataFrame:

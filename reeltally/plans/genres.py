@@ -13,7 +13,7 @@ from reeltally.sources import inputs
 from reeltally.sources.charts import chart_lines, good_entries
 from reeltally.sources.details import current_genres
 from reeltally.sources.parquet import publish
-from reeltally.sources.scratch import materialize, output_folder
+from reeltally.sources.scratch import output_folder
 from reeltally.stores.genres import DEFAULT_SHARDS, CatalogStore
 
 PIVOT_GENRES = ("Action", "Animation", "Comedy", "Drama", "SF", "Western")
@@ -25,9 +25,8 @@ def wide_genre_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     Genres come from each film's newest usable detail response. Release dates play no role.
     """
     totals = inputs.stored_totals(spark, data_dir)
-    counts = genres.count_genres(totals, current_genres(inputs.detail_payloads(spark, data_dir)), "period")
-    counts = materialize(matrix.with_every_period(counts, totals))
-    return matrix.pivot_genres(counts, matrix.genre_columns(matrix.genres_in(counts)))
+    counts = genres.count_genres(totals, current_genres(inputs.detail_payloads(spark, data_dir, spread=True)), "period")
+    return matrix.genre_matrix(matrix.with_every_period(counts, totals))
 
 
 def genre_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -88,8 +87,8 @@ def area_genre_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payloads_to_genre_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Go from raw chart and detail responses to genre counts per quarter, in ``<out_dir>/genre_counts``."""
-    charted = first_codes(assign_period(good_entries(chart_lines(inputs.chart_payloads(spark, data_dir)))))
-    counts = genres.count_genres(charted, current_genres(inputs.detail_payloads(spark, data_dir)), "period")
+    charted = first_codes(assign_period(good_entries(chart_lines(inputs.chart_payloads(spark, data_dir, spread=True)))))
+    counts = genres.count_genres(charted, current_genres(inputs.detail_payloads(spark, data_dir, spread=True)), "period")
     return publish(counts, f"{output_folder(spark, out_dir)}/genre_counts")
 
 
@@ -102,5 +101,5 @@ def refresh_film_catalog(
     """
     store = CatalogStore(spark, output_folder(spark, out_dir), shards)
     store.seed(inputs.film_catalog(spark, data_dir))
-    store.refresh(inputs.detail_payloads(spark, data_dir))
+    store.refresh(inputs.detail_payloads(spark, data_dir, spread=True))
     return store.read()

@@ -33,13 +33,13 @@ def rejected_chart_input(spark: SparkSession, data_dir: str, out_dir: str | None
 
     ``entry_pos`` is 0 for a whole response. ``<out_dir>/quarantine`` also holds the raw text.
     """
-    rejects = charts.chart_rejects(charts.chart_lines(inputs.chart_payloads(spark, data_dir)))
+    rejects = charts.chart_rejects(charts.chart_lines(inputs.chart_payloads(spark, data_dir, spread=True)))
     return publish(rejects, f"{output_folder(spark, out_dir)}/quarantine").drop("raw_text")
 
 
 def scan_film_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn film detail responses into one current genre list per film."""
-    return details.current_genres(inputs.detail_payloads(spark, data_dir))
+    return details.current_genres(inputs.detail_payloads(spark, data_dir, spread=True))
 
 
 def rejected_detail_payloads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -47,7 +47,7 @@ def rejected_detail_payloads(spark: SparkSession, data_dir: str, out_dir: str |
 
     ``<out_dir>/detail_quarantine`` also holds their bodies.
     """
-    answers = details.detail_answers(inputs.detail_payloads(spark, data_dir))
+    answers = details.detail_answers(inputs.detail_payloads(spark, data_dir, spread=True))
     rejected_body = F.when(F.isnotnull("reason"), F.col("body")).alias("body")
     verdicts = materialize(answers.select("fetch_seq", "item_id", "reason", rejected_body))
     quarantine = f"{output_folder(spark, out_dir)}/detail_quarantine"

@@ -11,9 +11,9 @@ from reeltally.operators import repeat_guard
 from reeltally.operators.arrivals import ARRIVAL, CHART_PLACE, drop_copied_responses, first_arrivals
 from reeltally.operators.totals import TOTALS_COLUMNS, period_totals, with_merge_action
 from reeltally.sources import inputs
-from reeltally.sources.charts import chart_lines, chart_rejects, good_entries
+from reeltally.sources.charts import ENTRY_COLUMNS, chart_lines, chart_rejects, good_entries
 from reeltally.sources.parquet import PartitionedTable, publish, publish_by_period
-from reeltally.sources.schemas import MEASURE_FIELDS, STORED_TOTALS
+from reeltally.sources.schemas import MEASURES, STORED_TOTALS
 from reeltally.sources.scratch import materialize, output_folder
 from reeltally.stores.totals import TotalsStore
 
@@ -25,8 +25,8 @@ def load_quarter_totals(spark: SparkSession, data_dir: str, out_dir: str | None
     A rerun leaves the same table.
     """
     out_dir = output_folder(spark, out_dir)
-    responses = inputs.chart_payloads(spark, data_dir).select("batch_seq", "area_id", "status", "body")
-    lines = materialize(chart_lines(responses).drop("status", "show_range", "week_end"))
+    lines = chart_lines(inputs.chart_payloads(spark, data_dir, spread=True))
+    lines = materialize(lines.select(*ENTRY_COLUMNS, "reason", "raw_text"))
     publish(chart_rejects(lines), f"{out_dir}/quarantine")
     return publish_by_period(period_totals(good_entries(lines)).select(TOTALS_COLUMNS), f"{out_dir}/totals")
 
@@ -39,7 +39,7 @@ def load_in_arrival_order(spark: SparkSession, data_dir: str, out_dir: str | Non
     """
     responses = inputs.chart_payloads(spark, data_dir).withColumn("period", quarter_of("request_date"))
     entries = good_entries(chart_lines(drop_copied_responses(responses))).select(
-        "area_id", "period", *ARRIVAL, "show_range", "title", "item_id", *MEASURE_FIELDS
+        "area_id", "period", *ARRIVAL, "show_range", "title", "item_id", *MEASURES
     )
     totals = repeat_guard.guarded_totals(repeat_guard.accepted_entries(entries, responses))
     return publish_by_period(totals, f"{output_folder(spark, out_dir)}/area_totals")
@@ -78,7 +78,7 @@ def reload_one_quarter(
     """
     entries = inputs.chart_entries(spark, data_dir).where(F.col("week_start").between(*week_starts_of(period)))
     table = PartitionedTable(spark, output_folder(spark, table_dir), STORED_TOTALS)
-    if not table.has_partitions():
+    if not table.has_partition():
         table.replace_partitions(inputs.stored_totals(spark, data_dir))
     table.replace_partition(period, period_totals(entries).select(TOTALS_COLUMNS))
     return table.read().select(TOTALS_COLUMNS)
@@ -87,6 +87,6 @@ def reload_one_quarter(
 def drop_repeated_weeks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the clean weekly table in ``<out_dir>/weekly``, where a week delivered several times counts once."""
     weekly = first_arrivals(inputs.chart_entries(spark, data_dir)).select(
-        *CHART_PLACE, "period", *ARRIVAL, "item_id", "open_date", *MEASURE_FIELDS
+        *CHART_PLACE, "period", *ARRIVAL, "item_id", "open_date", *MEASURES
     )
     return publish_by_period(weekly, f"{output_folder(spark, out_dir)}/weekly")

@@ -52,7 +52,7 @@ def leaderboard_moves(spark: SparkSession, data_dir: str, k: int = 10) -> DataFr
 
 def payloads_to_leaderboard(spark: SparkSession, data_dir: str, k: int = 10, out_dir: str | None = None) -> DataFrame:
     """Go from raw chart responses to each quarter's top ``k``, written to ``<out_dir>/leaderboard``."""
-    weekly = first_arrivals(good_entries(chart_lines(inputs.chart_payloads(spark, data_dir))))
+    weekly = first_arrivals(good_entries(chart_lines(inputs.chart_payloads(spark, data_dir, spread=True))))
     board = leaderboards.title_leaderboard(sum_measures(weekly, "period", "title"), k)
     return publish(board, f"{output_folder(spark, out_dir)}/leaderboard")
 

@@ -2,6 +2,7 @@
 
 import fnmatch
 from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from reeltally.operators.matrix import COLUMN_PREFIX
 from reeltally.plans.genres import wide_genre_matrix
 from reeltally.plans.rankings import pooled_leaderboard, quarter_leaderboard
 from reeltally.plans.statistics import sales_screens_report
+from reeltally.session import run_side_by_side
 from reeltally.sources.parquet import publish
 from reeltally.sources.scratch import output_folder
 
@@ -43,15 +45,15 @@ def run_reports(
     """
     if not numbers or not set(numbers) <= REPORTS.keys():
         raise ValueError(f"Choose reports among {list(REPORTS)}, not {list(numbers)}")
-    out_dir = output_folder(spark, out_dir)
-    return stack([_write_report(spark, data_dir, out_dir, number) for number in sorted(set(numbers))])
+    write = partial(_write_report, spark, data_dir, output_folder(spark, out_dir))
+    return stack(run_side_by_side(spark, write, sorted(set(numbers))))
 
 
 def _write_report(spark: SparkSession, data_dir: str, out_dir: str, number: int) -> DataFrame:
     report = REPORTS[number]
     written = publish(report.build(spark, data_dir), f"{out_dir}/{report.name}")
-    values = F.array_compact(F.array(*fnmatch.filter(written.columns, report.totalled)).cast("array<bigint>"))
-    row_total = F.aggregate(values, F.lit(0).cast("bigint"), lambda so_far, value: so_far + value)
+    values = ", ".join(["0", *(f"`{name}`" for name in fnmatch.filter(written.columns, report.totalled))])
+    row_total = f"aggregate(array({values}), 0L, (so_far, value) -> so_far + coalesce(value, 0))"
     return written.select(
         F.lit(number).alias("report"),
         F.lit(report.name).alias("name"),

@@ -31,5 +31,5 @@ def sampled_weeks(
 
 def detail_fetch_plan(spark: SparkSession, data_dir: str, calls_per_day: int = requests.DAILY_CALL_LIMIT) -> DataFrame:
     """Spread the film detail requests over days, within the daily call limit and most needed first."""
-    answers = usable_answers(inputs.detail_payloads(spark, data_dir))
+    answers = usable_answers(inputs.detail_payloads(spark, data_dir, spread=True))
     return requests.detail_fetch_plan(inputs.stored_totals(spark, data_dir), answers, calls_per_day)

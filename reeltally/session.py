@@ -1,8 +1,10 @@
 """Setting up Spark for the jobs."""
 
 import sys
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import cloudpickle
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -10,7 +12,7 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # One film is in nearly every chart, so splitting its join partitions is worth an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording the Python call site of every column expression triples the time to build a plan.
+    # Recording the Python call site of every column expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
@@ -27,3 +29,10 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks that call them, so executors need no installed copy."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def run_side_by_side(spark: SparkSession, job: Callable, items: Iterable, at_once: int = 4) -> list:
+    """Call ``job`` for each item, overlapping Spark jobs that are too small to fill the cluster alone."""
+    with ThreadPoolExecutor(at_once) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        return [outcome.result() for outcome in started]

@@ -1,11 +1,10 @@
 """From weekly chart responses to typed entries and rejects."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from reeltally.functions.parsing import strict_date, strict_integer, week_bounds
 from reeltally.sources.documents import decode, raw_elements
-from reeltally.sources.schemas import CHART_DOCUMENT, MEASURE_FIELDS
+from reeltally.sources.schemas import CHART_DOCUMENT, MEASURES
 
 ENTRY_COLUMNS = [
     "batch_seq",
@@ -16,11 +15,24 @@ ENTRY_COLUMNS = [
     "item_id",
     "title",
     "open_date",
-    *MEASURE_FIELDS,
+    *MEASURES,
 ]
 WHOLE_RESPONSE = 0
 
 _WEEK_LABEL = "document.boxOfficeResult.showRange"
+_TYPED_ENTRY = f"""struct(
+    entry.movieCd AS item_id,
+    entry.movieNm AS title,
+    {strict_date("entry.openDt")} AS open_date,
+    {strict_integer("entry.audiCnt")} AS audience,
+    {strict_integer("entry.audiAcc")} AS audience_cum,
+    {strict_integer("entry.salesAmt")} AS sales,
+    {strict_integer("entry.scrnCnt")} AS screens
+)"""
+_ENTRY_FAULT = f"""CASE
+    WHEN entry.item_id IS NULL OR entry.title IS NULL THEN 'no_film'
+    WHEN {" OR ".join(f"entry.{name} IS NULL" for name in MEASURES)} THEN 'bad_measure'
+END"""
 
 
 def chart_lines(responses: DataFrame) -> DataFrame:
@@ -35,80 +47,57 @@ def chart_lines(responses: DataFrame) -> DataFrame:
 
     An unreadable release date is no reason to lose a week's numbers, and just becomes null.
     """
-    week_start, week_end = week_bounds(F.col(_WEEK_LABEL))
-    charts = decode(responses, CHART_DOCUMENT).withColumns(
-        {
-            "show_range": F.col(_WEEK_LABEL),
-            "week_start": week_start,
-            "week_end": week_end,
-            "entries": F.transform("elements", cast_entry),
-        }
+    week_start, week_end = week_bounds(_WEEK_LABEL)
+    charts = decode(responses, CHART_DOCUMENT).selectExpr(
+        "*",
+        f"{week_start} AS week_start",
+        f"{week_end} AS week_end",
+        f"transform(elements, entry -> {_TYPED_ENTRY}) AS entries",
     )
-    failure = F.coalesce(
-        "failure",
-        F.when(F.isnull("entries"), "no_list"),
-        F.when(F.isnull("week_start") | F.isnull("week_end"), "bad_week"),
+    judged = charts.selectExpr(
+        "*",
+        """CASE
+            WHEN failure IS NOT NULL THEN failure
+            WHEN entries IS NULL THEN 'no_list'
+            WHEN week_start IS NULL OR week_end IS NULL THEN 'bad_week'
+        END AS rejection""",
+        f"""IF(exists(entries, entry -> {_ENTRY_FAULT} IS NOT NULL), {raw_elements(CHART_DOCUMENT)}, NULL)
+            AS raw_entries""",
     )
-    has_bad_entry = F.exists("entries", lambda entry: _entry_fault(entry).isNotNull())
-    lines = charts.withColumns(
-        {"failure": failure, "raw_entries": F.when(has_bad_entry, raw_elements(F.col("body"), CHART_DOCUMENT))}
-    ).select("*", F.posexplode_outer(F.when(F.isnull("failure"), F.col("entries"))).alias("index", "entry"))
-
-    entry_fault = F.when(F.isnotnull("index"), _entry_fault(F.col("entry")))
-    raw_text = F.when(F.isnotnull("failure"), F.col("body")).when(
-        entry_fault.isNotNull(), F.get("raw_entries", "index")
-    )
-    return lines.select(
+    lines = judged.selectExpr("*", "posexplode_outer(IF(rejection IS NULL, entries, NULL)) AS (index, entry)")
+    return lines.selectExpr(
         *(name for name in responses.columns if name != "body"),
-        F.coalesce(F.col("index") + 1, F.lit(WHOLE_RESPONSE)).alias("entry_pos"),
-        "show_range",
+        f"coalesce(index + 1, {WHOLE_RESPONSE}) AS entry_pos",
+        f"{_WEEK_LABEL} AS show_range",
         "week_start",
         "week_end",
         "entry.*",
-        F.coalesce("failure", entry_fault).alias("reason"),
-        raw_text.alias("raw_text"),
+        f"IF(index IS NULL, rejection, {_ENTRY_FAULT}) AS reason",
+        f"""CASE
+            WHEN rejection IS NOT NULL THEN body
+            WHEN {_ENTRY_FAULT} IS NOT NULL THEN get(raw_entries, index)
+        END AS raw_text""",
     )
 
 
 def good_entries(lines: DataFrame) -> DataFrame:
     """The lines that are entries fit for loading."""
-    return lines.where(F.isnull("reason") & (F.col("entry_pos") != WHOLE_RESPONSE)).drop("reason", "raw_text")
+    return lines.where(f"reason IS NULL AND entry_pos <> {WHOLE_RESPONSE}").drop("reason", "raw_text")
 
 
 def chart_rejects(lines: DataFrame) -> DataFrame:
     """The rejected responses and entries, each once, with their reason and raw text."""
-    rejects = lines.where(F.isnotnull("reason"))
+    rejects = lines.where("reason IS NOT NULL")
     return rejects.select("batch_seq", "entry_pos", "area_id", "reason", "raw_text").distinct()
 
 
 def leading_entries(responses: DataFrame, n: int) -> DataFrame:
     """The first ``n`` entries of each response that has a list, as delivered and not validated."""
-    kept = decode(responses, CHART_DOCUMENT).select(
+    charts = decode(responses, CHART_DOCUMENT)
+    return charts.selectExpr("*", f"posexplode(slice(elements, 1, {n:d})) AS (index, entry)").selectExpr(
         "batch_seq",
-        F.col(_WEEK_LABEL).alias("show_range"),
-        F.posexplode(F.slice("elements", 1, n)).alias("index", "entry"),
+        "index + 1 AS entry_pos",
+        f"{_WEEK_LABEL} AS show_range",
+        "entry.movieCd AS item_id",
+        "entry.movieNm AS title",
     )
-    return kept.select(
-        "batch_seq",
-        (F.col("index") + 1).alias("entry_pos"),
-        "show_range",
-        F.col("entry.movieCd").alias("item_id"),
-        F.col("entry.movieNm").alias("title"),
-    )
-
-
-def cast_entry(entry: Column) -> Column:
-    """A delivered entry under the library's column names and types; what doesn't convert is null."""
-    return F.struct(
-        entry["movieCd"].alias("item_id"),
-        entry["movieNm"].alias("title"),
-        strict_date(entry["openDt"]).alias("open_date"),
-        *(strict_integer(entry[field]).alias(name) for name, field in MEASURE_FIELDS.items()),
-    )
-
-
-def _entry_fault(entry: Column) -> Column:
-    fault = F.when(entry["item_id"].isNull() | entry["title"].isNull(), "no_film")
-    for name in MEASURE_FIELDS:
-        fault = fault.when(entry[name].isNull(), "bad_measure")
-    return fault

@@ -13,16 +13,16 @@ def detail_answers(responses: DataFrame) -> DataFrame:
     The reason is ``bad_status``, ``bad_json`` or ``no_genres``. An empty list is a usable answer.
     Names stay in document order and as they are spelled; only missing ones are left out.
     """
-    return decode(responses, DETAIL_DOCUMENT).select(
+    return decode(responses, DETAIL_DOCUMENT).selectExpr(
         *responses.columns,
-        F.filter("elements.genreNm", F.isnotnull).alias("genres"),
-        F.coalesce("failure", F.when(F.isnull("elements"), "no_genres")).alias("reason"),
+        "filter(elements.genreNm, name -> name IS NOT NULL) AS genres",
+        "IF(elements IS NULL, coalesce(failure, 'no_genres'), NULL) AS reason",
     )
 
 
 def usable_answers(responses: DataFrame) -> DataFrame:
     """``item_id``, ``fetch_seq`` and ``genres`` of every usable response, copies included."""
-    return detail_answers(responses).where(F.isnull("reason")).select("item_id", "fetch_seq", "genres")
+    return detail_answers(responses).where("reason IS NULL").select("item_id", "fetch_seq", "genres")
 
 
 def current_genres(responses: DataFrame) -> DataFrame:
@@ -36,8 +36,8 @@ def current_genres(responses: DataFrame) -> DataFrame:
 
 def detail_rejects(answers: DataFrame) -> DataFrame:
     """The unusable ``detail_answers``, each once; ``covered`` tells whether the film has a usable one."""
-    answered = answers.where(F.isnull("reason")).select("item_id").distinct().withColumn("covered", F.lit(True))
-    rejects = answers.where(F.isnotnull("reason")).select("fetch_seq", "item_id", "reason", "body").distinct()
+    answered = answers.where("reason IS NULL").select("item_id").distinct().withColumn("covered", F.lit(True))
+    rejects = answers.where("reason IS NOT NULL").select("fetch_seq", "item_id", "reason", "body").distinct()
     return rejects.join(answered, "item_id", "left").select(
         "fetch_seq", "item_id", "reason", F.isnotnull("covered").alias("covered"), "body"
     )

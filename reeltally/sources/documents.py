@@ -1,18 +1,14 @@
 """Decoding the JSON bodies of responses, with a verdict on each instead of an error."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from reeltally.functions.parsing import json_field
 from reeltally.sources.schemas import DocumentFormat
 
 HTTP_OK = 200
 
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "misfit",
-}
+_STRICT_JSON = """map(
+    'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'misfit'
+)"""
 
 
 def decode(responses: DataFrame, document: DocumentFormat) -> DataFrame:
@@ -25,38 +21,39 @@ def decode(responses: DataFrame, document: DocumentFormat) -> DataFrame:
     A body that fits the declared schema is parsed once. Only the others are looked at again, to tell
     broken JSON from sound JSON of another shape.
     """
-    answered = F.col("status").eqNullSafe(HTTP_OK)
-    body = F.col("body")
-    typed = _parse_enclosed(F.when(answered, body), document.layout.format(element=document.element))
+    typed = _parse_enclosed(document.layout.format(element=document.element))
     # Later filters would be pushed through a plain projection and parse again; a generator stops them.
-    parsed = responses.withColumn("parsed", F.explode(F.array(typed)))
-
-    fits = F.col("parsed.misfit").isNull()
-    sound = F.when(fits, _is_whole(F.col("parsed"))).otherwise(
-        F.exists(F.array(_parse_enclosed(body, "STRING")), _is_whole)
+    parsed = responses.selectExpr("*", f"explode(array(IF(status = {HTTP_OK}, {typed}, NULL))) AS parsed")
+    judged = parsed.selectExpr(
+        "*",
+        "get(parsed.bodies, 0) AS document",
+        f"""CASE
+            WHEN status IS DISTINCT FROM {HTTP_OK} THEN 'bad_status'
+            WHEN {_is_whole("parsed")} THEN NULL
+            WHEN exists(array({_parse_enclosed("STRING")}), untyped -> {_is_whole("untyped")}) THEN NULL
+            ELSE 'bad_json'
+        END AS failure""",
     )
-    judged = parsed.withColumns(
-        {
-            "document": F.get("parsed.bodies", 0),
-            "failure": F.when(~answered, "bad_status").when(~sound, "bad_json"),
-        }
+    return judged.selectExpr(
+        "* EXCEPT (parsed)",
+        f"""CASE
+            WHEN failure IS NOT NULL THEN NULL
+            WHEN parsed.misfit IS NULL THEN document.{document.list_path}
+            ELSE transform({raw_elements(document)}, raw -> from_json(raw, '{document.element}'))
+        END AS elements""",
     )
-    one_by_one = F.transform(raw_elements(body, document), lambda raw: F.from_json(raw, document.element))
-    elements = F.when(fits, json_field(F.col("document"), document.list_path)).otherwise(one_by_one)
-    return judged.withColumn("elements", F.when(F.isnull("failure"), elements)).drop("parsed")
 
 
-def raw_elements(body: Column, document: DocumentFormat) -> Column:
-    """The list of a body with each element as JSON text, undeclared fields included."""
-    return json_field(F.from_json(body, document.layout.format(element="STRING")), document.list_path)
+def raw_elements(document: DocumentFormat) -> str:
+    """SQL for the list in ``body`` with each element as JSON text, undeclared fields included."""
+    return f"from_json(body, '{document.layout.format(element='STRING')}').{document.list_path}"
 
 
-def _parse_enclosed(body: Column, body_type: str) -> Column:
-    """Parse a body inside an enclosing object, since ``from_json`` ignores text after a first value."""
-    enclosed = F.concat(F.lit('{"bodies":['), body, F.lit('],"closed":true}'))
-    return F.from_json(enclosed, f"bodies ARRAY<{body_type}>, closed BOOLEAN, misfit STRING", _STRICT_JSON)
+def _parse_enclosed(body_type: str) -> str:
+    """Parse ``body`` inside an enclosing object, since ``from_json`` ignores text after a first value."""
+    enclosed = """concat('{"bodies":[', body, '],"closed":true}')"""
+    return f"from_json({enclosed}, 'bodies ARRAY<{body_type}>, closed BOOLEAN, misfit STRING', {_STRICT_JSON})"
 
 
-def _is_whole(parsed: Column) -> Column:
-    whole = parsed["misfit"].isNull() & parsed["closed"] & (F.size(parsed["bodies"]) == 1)
-    return whole.eqNullSafe(True)
+def _is_whole(parsed: str) -> str:
+    return f"{parsed}.misfit IS NULL AND {parsed}.closed AND size({parsed}.bodies) = 1"

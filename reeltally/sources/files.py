@@ -1,37 +1,37 @@
 """Small control files on whatever file system holds the tables."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
-class SharedPath:
-    """A path resolved through the session's Hadoop configuration, as Spark's own readers do."""
+class SharedFolder:
+    """A folder resolved through the session's Hadoop configuration, as Spark's own readers do."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
-        self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-
-    def exists(self) -> bool:
-        return self._files.exists(self._path)
-
-    def count_matches(self) -> int:
-        """The number of files that this path matches as a glob pattern."""
-        return len(self._files.globStatus(self._path) or ())
-
-    def read_text(self) -> str:
-        stream = self._files.open(self._path)
-        try:
+        self._folder = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._files = self._folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+    def count(self, pattern: str) -> int:
+        """The number of entries whose name matches a glob pattern; 0 if the folder doesn't exist."""
+        matches = self._files.globStatus(self._child(pattern))
+        return 0 if matches is None else len(matches)
+
+    def read_text(self, name: str) -> str | None:
+        """A file's contents, or None if it doesn't exist."""
+        file = self._child(name)
+        if not self._files.exists(file):
+            return None
+        with closing(self._files.open(file)) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
-
-    def create_text(self, text: str) -> None:
-        """Create the file so that readers see all of it or nothing."""
-        draft = self._path.suffix(".draft")
-        stream = self._files.create(draft, True)
-        try:
+
+    def create_text(self, name: str, text: str) -> None:
+        """Create a file so that readers see all of it or nothing."""
+        draft, file = self._child(f"{name}.draft"), self._child(name)
+        with closing(self._files.create(draft, True)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
-        if self.exists() or not self._files.rename(draft, self._path):
-            raise FileExistsError(f"{self._path.toString()} was created by another writer")
+        if self._files.exists(file) or not self._files.rename(draft, file):
+            raise FileExistsError(f"{file.toString()} was created by another writer")
+
+    def _child(self, name: str):
+        return self._folder.suffix(f"/{name}")

@@ -1,13 +1,17 @@
-"""The five input tables. Each is a Parquet file or folder ``<data_dir>/<name>.parquet``."""
+"""The five input tables. Each is a Parquet file or folder ``<data_dir>/<name>.parquet``.
+
+Jobs that parse responses straight from the scan ask for them ``spread`` over the cores.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reeltally.sources import schemas
 
 
-def chart_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+def chart_payloads(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
     """Weekly chart responses as they landed. Rows with the same ``batch_seq`` are copies."""
-    return spark.read.schema(schemas.CHART_PAYLOADS).parquet(f"{data_dir}/chart_payloads.parquet")
+    responses = spark.read.schema(schemas.CHART_PAYLOADS).parquet(f"{data_dir}/chart_payloads.parquet")
+    return _spread(responses) if spread else responses
 
 
 def chart_entries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,9 +19,10 @@ def chart_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(schemas.CHART_ENTRIES).parquet(f"{data_dir}/chart_entries.parquet")
 
 
-def detail_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+def detail_payloads(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
     """Film detail responses as they landed. Rows with the same ``fetch_seq`` are copies."""
-    return spark.read.schema(schemas.DETAIL_PAYLOADS).parquet(f"{data_dir}/detail_payloads.parquet")
+    responses = spark.read.schema(schemas.DETAIL_PAYLOADS).parquet(f"{data_dir}/detail_payloads.parquet")
+    return _spread(responses) if spread else responses
 
 
 def film_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,3 +33,13 @@ def film_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarter totals left by earlier loads, one row per period and title."""
     return spark.read.schema(schemas.STORED_TOTALS).parquet(f"{data_dir}/stored_totals.parquet")
+
+
+def _spread(responses: DataFrame) -> DataFrame:
+    """Spread a table of responses over all cores if it is too small on disk to keep half of them busy.
+
+    JSON shrinks about tenfold in Parquet, so a few splits can hold a lot of parsing. A table of any real
+    size has enough splits already and is returned as it is.
+    """
+    cores = responses.sparkSession.sparkContext.defaultParallelism
+    return responses.repartition(cores) if 2 * responses.rdd.getNumPartitions() < cores else responses

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reeltally.sources.files import SharedPath
+from reeltally.sources.files import SharedFolder
 
 
 def publish(rows: DataFrame, path: str) -> DataFrame:
@@ -34,12 +34,13 @@ class PartitionedTable:
 
     def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
         """All rows, or those of some partitions. A table that was never written is empty."""
-        paths = [self.path] if SharedPath(self.spark, self.path).exists() else []
+        paths = [self.path] if self.has_partition() else []
         rows = self.spark.read.schema(self.schema).parquet(*paths)
         return rows if partitions is None else rows.where(F.col(self.partition_by).isin(list(partitions)))
 
-    def has_partitions(self) -> bool:
-        return SharedPath(self.spark, f"{self.path}/{self.partition_by}=*").count_matches() > 0
+    def has_partition(self, partition: int | str = "*") -> bool:
+        """Whether this partition, or by default any, has been written."""
+        return SharedFolder(self.spark, self.path).count(f"{self.partition_by}={partition}") > 0
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
@@ -49,10 +50,9 @@ class PartitionedTable:
         """Replace the partitions that occur in ``rows`` and leave the files of the others alone."""
         self._write(rows, "dynamic")
 
-    def replace_partition(self, partition: int, rows: DataFrame) -> None:
-        """Replace one partition by its share of ``rows``, even if that leaves it empty."""
-        own = rows.where(F.col(self.partition_by) == partition).drop(self.partition_by)
-        own.write.mode("overwrite").parquet(f"{self.path}/{self.partition_by}={partition:d}")
+    def replace_partition(self, partition: int, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the contents of one partition, even if there are none, and read them back."""
+        return publish(rows.drop(self.partition_by), f"{self.path}/{self.partition_by}={partition:d}")
 
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)

@@ -2,6 +2,8 @@
 
 from typing import NamedTuple
 
+MEASURES = ["audience", "audience_cum", "sales", "screens"]
+
 CHART_PAYLOADS = (
     "batch_seq BIGINT, area_id BIGINT, request_date DATE, fetched_at TIMESTAMP_NTZ, status INT, body STRING"
 )
@@ -48,4 +50,3 @@ DETAIL_DOCUMENT = DocumentFormat(
     element="STRUCT<genreNm: STRING>",
     list_path="movieInfoResult.movieInfo.genres",
 )
-MEASURE_FIELDS = {"audience": "audiCnt", "audience_cum": "audiAcc", "sales": "salesAmt", "screens": "scrnCnt"}

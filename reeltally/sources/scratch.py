@@ -21,11 +21,19 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     return out_dir or fresh_folder(spark, "output")
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute rows once and cut their lineage."""
+    context = rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(_shared_folder(rows.sparkSession))
+    return rows.checkpoint()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once and cut their lineage.
+    """Like ``checkpoint``, but as a Parquet table.
 
-    Unlike a plain checkpoint, a Parquet table lets later steps prune columns and gives Spark a true
-    size to choose join strategies by.
+    That costs a little more to set up. In return later steps can prune and filter while they read, and
+    Spark knows the true size when it chooses how to join.
     """
     spark = rows.sparkSession
     path = fresh_folder(spark, "step")

@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.operators.arrivals import CHART_PLACE
-from reeltally.sources.files import SharedPath
 from reeltally.sources.parquet import PartitionedTable
 from reeltally.sources.schemas import CHART_ENTRIES, column_names
 
@@ -27,7 +26,7 @@ class Ledger:
 
     def before(self, run: int) -> DataFrame:
         """The rows of the runs below ``run``, with their ``run``."""
-        return self._table().read().where(F.col("run") < run)
+        return self._table().read().where(f"run < {run}")
 
     def unseen(self, rows: DataFrame, run: int, scope: Column) -> DataFrame:
         """The rows whose key no earlier run has. ``scope`` says where in the ledger a match can lie."""
@@ -35,8 +34,7 @@ class Ledger:
 
     def record(self, rows: DataFrame, run: int) -> DataFrame:
         """Store a run's rows in place of any unfinished attempt's, and return them as read back."""
-        self._table().replace_partition(run, rows.select(*column_names(self.schema), F.lit(run).alias("run")))
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/run={run}")
+        return self._table().replace_partition(run, rows.selectExpr(column_names(self.schema)))
 
     def admit(self, rows: DataFrame, run: int, scope: Column) -> DataFrame:
         """Record and return the ``unseen`` ones among rows that are unique on the key."""
@@ -44,7 +42,7 @@ class Ledger:
 
     def record_nothing(self, run: int) -> None:
         """Make sure that a run which adds no rows doesn't inherit those of an unfinished attempt."""
-        if SharedPath(self.spark, f"{self.path}/run={run}").exists():
+        if self._table().has_partition(run):
             self.record(self.spark.createDataFrame([], self.schema), run)
 
     def _table(self) -> PartitionedTable:

@@ -4,7 +4,7 @@ import json
 
 from pyspark.sql import SparkSession
 
-from reeltally.sources.files import SharedPath
+from reeltally.sources.files import SharedFolder
 
 Notes = dict[str, int]
 
@@ -18,12 +18,11 @@ class RunLog:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        self._path = path
+        self._folder = SharedFolder(spark, path)
 
     def next_run(self) -> int:
         """The number of the first run that is not finished."""
-        return SharedPath(self._spark, f"{self._path}/*.finished.json").count_matches()
+        return self._folder.count("*.finished.json")
 
     def notes(self) -> Notes:
         """The notes of the last finished run."""
@@ -34,14 +33,15 @@ class RunLog:
         return self._read(run, "staged")
 
     def mark_staged(self, run: int, notes: Notes) -> None:
-        self._record(run, "staged").create_text(json.dumps(notes))
+        self._folder.create_text(_record(run, "staged"), json.dumps(notes))
 
     def mark_finished(self, run: int, notes: Notes | None = None) -> None:
-        self._record(run, "finished").create_text(json.dumps(notes or {}))
+        self._folder.create_text(_record(run, "finished"), json.dumps(notes or {}))
 
     def _read(self, run: int, stage: str) -> Notes | None:
-        record = self._record(run, stage)
-        return json.loads(record.read_text()) if record.exists() else None
+        text = self._folder.read_text(_record(run, stage))
+        return None if text is None else json.loads(text)
 
-    def _record(self, run: int, stage: str) -> SharedPath:
-        return SharedPath(self._spark, f"{self._path}/{run:08d}.{stage}.json")
+
+def _record(run: int, stage: str) -> str:
+    return f"{run:08d}.{stage}.json"

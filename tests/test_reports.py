@@ -1,11 +1,17 @@
+from urllib.parse import unquote
+
 import pytest
 
-from reeltally.operators.matrix import genre_column, genre_of_column
+from reeltally.operators.matrix import genre_column
 from reeltally.plans import genres
 from reeltally.plans.reports import run_reports
 from tests.support import detail_body, detail_response, stored, values, write_tables
 
 
+def genre_of_column(name):
+    return unquote(name.removeprefix("genre_"))
+
+
 @pytest.fixture
 def small_season(tmp_path):
     """Two quarters with equal genre counts, one with another genre and one with none."""

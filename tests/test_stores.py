@@ -34,7 +34,7 @@ def stop(*_):
 
 
 def stop_after_one_partition(table, rows):
-    table.replace_partition(20191, rows)
+    table.replace_partition(20191, rows.where("period = 20191"))
     raise Stop
 
 
