@@ -30,6 +30,7 @@ from reeltally.plans import (
 from reeltally.session import build_session
 from reeltally.streaming import charts as chart_streams
 from reeltally.streaming import genres as genre_streams
+from reeltally.streaming import weeks as week_streams
 
 _JOB_MODULES = (
     ingest,
@@ -45,6 +46,7 @@ _JOB_MODULES = (
     requests,
     chart_streams,
     genre_streams,
+    week_streams,
 )
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: job

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from reeltally.functions.dates import period_of_week
 from reeltally.functions.numbers import total, varies
 from reeltally.operators.arrivals import ARRIVAL, CHART_PLACE, first_arrivals, usable_entries
+from reeltally.operators.skew import join_aggregate
 from reeltally.operators.totals import SUMMED
 from reeltally.sources.scratch import materialize
 
@@ -76,3 +77,16 @@ def shared_titles(entries: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("films"), F.sort_array(F.collect_list("item_id")).alias("item_ids"))
         .where(F.col("films") > 1)
     )
+
+
+def title_spellings(totals: DataFrame) -> DataFrame:
+    """The stored rows whose title differs from another of the period only in case or outer spaces.
+
+    Adds the common ``folded_title``, the number of ``spellings`` and their ``combined_audience``.
+    """
+    folded = totals.selectExpr("period", "title", "item_id", "audience", "lower(trim(title)) AS folded_title")
+    groups = folded.groupBy("period", "folded_title").agg(
+        F.count("*").alias("spellings"), total("audience").alias("combined_audience")
+    )
+    respelled = join_aggregate(folded, groups.where("spellings > 1"), ["period", "folded_title"])
+    return respelled.select(*folded.columns, "spellings", "combined_audience")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.operators.arrivals import drop_copied_entries, usable_entries
+from reeltally.operators.skew import join_aggregate
 
 
 def returning_entries(entries: DataFrame, totals: DataFrame, key: str = "title") -> DataFrame:
@@ -62,4 +63,4 @@ def _against_stored(entries: DataFrame, totals: DataFrame, key: str, how: str) -
 
 
 def _unmatched(rows: DataFrame, other: DataFrame) -> DataFrame:
-    return rows.join(other.select("_shared").distinct(), "_shared", "left_anti")
+    return join_aggregate(rows, other.select("_shared").distinct(), ["_shared"], "left_anti")

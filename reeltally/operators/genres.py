@@ -25,9 +25,13 @@ def within_genres(rows: DataFrame, films: DataFrame) -> DataFrame:
 
 
 def count_genres(rows: DataFrame, films: DataFrame, *by: str) -> DataFrame:
-    """``n`` per group and genre. Each row adds 1 for every name in its film's list, repeats included."""
-    named = attach_genres(rows, films).where(F.isnotnull("genre"))
-    return named.groupBy(*by, "genre").agg(F.count("*").alias("n"))
+    """``n`` per group and genre. Each row adds 1 for every name in its film's list, repeats included.
+
+    Rows are counted per film before the join, so a code under very many titles is one row per group.
+    """
+    per_film = rows.groupBy(*by, "item_id").count()
+    named = attach_genres(per_film, films).where(F.isnotnull("genre"))
+    return named.groupBy(*by, "genre").agg(F.sum("count").alias("n"))
 
 
 def count_releases(totals: DataFrame, films: DataFrame) -> DataFrame:

@@ -10,8 +10,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reeltally.operators.skew import join_aggregate
 from reeltally.session import ship_with_tasks
-from reeltally.sources.scratch import materialize
+from reeltally.sources.scratch import checkpoint, materialize
 
 ship_with_tasks(__name__)
 
@@ -24,18 +25,20 @@ def film_identity_groups(namings: DataFrame, links_per_task: int = LINKS_PER_TAS
     ``namings`` holds ``item_id`` and ``title``. Every code is linked only to the smallest code of each of
     its titles, so a title with n codes makes n links and not n squared.
     """
-    pairs = namings.select("item_id", "title").dropna().distinct()
-    hubs = pairs.groupBy("title").agg(F.min("item_id").alias("hub"))
-    spokes = materialize(pairs.join(hubs, "title").drop("title"))
-    is_hub = F.col("item_id") == F.col("hub")
-
-    roots = connected_components(spokes.where(~is_hub).toDF("a", "b"), links_per_task)
-    codes = spokes.groupBy("item_id").agg(F.count_if(is_hub).alias("titles"))
-    members = _follow(codes.withColumn("group", F.col("item_id")), "group", roots)
+    pairs = materialize(namings.select("item_id", "title").dropna().distinct())
+    hubs = pairs.groupBy("title").agg(F.min("item_id").alias("hub"), F.count("*").alias("codes"))
+    shared = join_aggregate(pairs, hubs.where("codes > 1"), ["title"])
+    links = checkpoint(shared.where("item_id <> hub").selectExpr("item_id AS a", "hub AS b"))
+
+    # A shared title is counted at its hub alone, so every link takes one off its other code's titles.
+    tallies = pairs.selectExpr("item_id", "1 AS titles").union(links.selectExpr("a", "-1"))
+    codes = tallies.groupBy("item_id").agg(F.sum("titles").alias("titles"))
+    roots = connected_components(links, links_per_task)
+    members = checkpoint(_follow(codes.withColumn("group", F.col("item_id")), "group", roots))
     groups = members.groupBy("group").agg(
         F.min("item_id").alias("group_id"), F.count("*").alias("codes"), F.sum("titles").alias("titles")
     )
-    return members.drop("titles").join(groups, "group").drop("group")
+    return join_aggregate(members.drop("titles"), groups, ["group"]).drop("group")
 
 
 def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
@@ -49,7 +52,7 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     renamings = []
     for step in count():
         tasks = max(1, math.ceil(links.count() / links_per_task))
-        pieces = links.repartition(tasks, "a", "b").mapInArrow(
+        pieces = links.repartition(tasks).mapInArrow(
             partial(_piece_leaders, seed=step), "node STRING, root STRING, lot BINARY"
         )
         renaming = materialize(pieces.groupBy("node").agg(F.min_by("root", "lot").alias("root")))

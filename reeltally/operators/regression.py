@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from reeltally.functions.numbers import rescale, varies
 from reeltally.operators.ranking import number_rows, top_per_period
+from reeltally.operators.skew import join_aggregate
 from reeltally.sources.scratch import broadcast_if_small
 
 # The smallest and the largest marker of the scatter chart.
@@ -76,7 +77,7 @@ def rank_correlation(points: DataFrame, by: Sequence[str], x: str = "sales", y:
     positions = number_rows(values, ["value", "spread"], [*by, "axis"])
     for axis in (x, y):
         ranks = positions.where(F.col("axis") == axis).groupBy(*by, F.col("value").alias(axis))
-        ranked = ranked.join(ranks.agg(F.avg("pos").alias(f"{axis}_rank")), [*by, axis])
+        ranked = join_aggregate(ranked, ranks.agg(F.avg("pos").alias(f"{axis}_rank")), [*by, axis])
     return ranked.groupBy(*by).agg(F.count("*").alias("n"), pearson(f"{x}_rank", f"{y}_rank").alias("rho"))
 
 

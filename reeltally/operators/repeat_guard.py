@@ -7,7 +7,8 @@ after a newer one is therefore counted twice; new loads should use ``first_arriv
 The rule is sequential, so each area's history is cut into *stretches* of a bounded number of responses,
 and tasks replay stretches side by side. Nearly every history is a single stretch. In longer ones a stretch
 starts from the memory that the earlier stretches left in the pass before, and passes repeat until no
-memory changes. Each pass settles at least one more stretch, so the outcome is exactly the sequential one.
+memory changes. Each pass settles at least one more stretch, so the outcome is exactly the sequential one;
+in practice a wrong memory soon fades, and half a dozen passes settle hundreds of stretches.
 """
 
 from collections.abc import Iterator
@@ -16,13 +17,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reeltally.functions.numbers import totals_of
-from reeltally.operators.arrivals import ARRIVAL
+from reeltally.functions.numbers import total, totals_of
+from reeltally.operators.arrivals import ARRIVAL, CHART_PLACE, drop_copied_responses
 from reeltally.operators.combine import stack
 from reeltally.operators.ranking import number_rows
 from reeltally.operators.totals import SUMMED
 from reeltally.session import ship_with_tasks
-from reeltally.sources.scratch import materialize
+from reeltally.sources.charts import chart_lines, good_entries
+from reeltally.sources.schemas import MEASURES
+from reeltally.sources.scratch import broadcast_if_small, checkpoint, materialize
 
 ship_with_tasks(__name__)
 
@@ -38,11 +41,12 @@ def accepted_entries(
 ) -> DataFrame:
     """The entries that the guard lets through.
 
-    ``entries`` are the good entries of ``responses``, without copies. Both carry a ``period``. Of the
-    responses only the keys are read, to measure the histories without parsing anything.
+    ``entries`` are the ``requested_entries`` of ``responses``. Of the responses only the keys are read, to
+    measure the histories without parsing anything.
     """
     deliveries = responses.select(*_HISTORY, "batch_seq").distinct()
-    long_histories = deliveries.groupBy(*_HISTORY).count().where(F.col("count") > responses_per_stretch)
+    lengths = deliveries.groupBy(*_HISTORY).count()
+    long_histories = broadcast_if_small(lengths.where(F.col("count") > responses_per_stretch))
     if long_histories.isEmpty():
         return _replay(entries.withColumn("stretch", F.lit(0))).drop("stretch")
 
@@ -53,6 +57,23 @@ def accepted_entries(
     return _replay(stack([entries, memory])).drop("stretch")
 
 
+def requested_entries(responses: DataFrame) -> DataFrame:
+    """The good entries of responses that carry a ``period``, each once, as the guard takes them."""
+    entries = good_entries(chart_lines(drop_copied_responses(responses)))
+    return entries.select(*_HISTORY, *ARRIVAL, "show_range", "week_start", "title", "item_id", *MEASURES)
+
+
+def guard_drift(entries: DataFrame, accepted: DataFrame) -> DataFrame:
+    """The areas, weeks and titles for which the guard counted something else than the first arrival alone."""
+    verdicts = stack([entries, accepted.selectExpr(*CHART_PLACE, "audience AS accepted_audience")])
+    compared = verdicts.groupBy(*CHART_PLACE).agg(
+        F.count("accepted_audience").alias("times_counted"),
+        total("accepted_audience").alias("counted_audience"),
+        F.min_by("audience", F.when(F.isnotnull("batch_seq"), F.struct(*ARRIVAL))).alias("first_audience"),
+    )
+    return compared.where("times_counted <> 1 OR counted_audience <> first_audience")
+
+
 def guarded_totals(accepted: DataFrame) -> DataFrame:
     """Totals per area, period and title, in which "first" and "last" go by arrival alone."""
     last = F.max(F.struct(*ARRIVAL, "audience_cum", "show_range"))
@@ -65,22 +86,18 @@ def guarded_totals(accepted: DataFrame) -> DataFrame:
 
 
 def _settled_memory(entries: DataFrame) -> DataFrame:
-    """What the guard remembers as each stretch begins, as far as it could stop one of that stretch's entries."""
-    listed = materialize(entries.select(_MEMORY).distinct())
-    before = Window.partitionBy(*_HISTORY, "title").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    """What the guard remembers as each stretch begins, as far as it could stop one of its entries."""
+    listed = checkpoint(entries.select(_MEMORY).distinct())
+    history = Window.partitionBy(*_HISTORY, "title").orderBy("stretch")
+    inherited = F.last("left_week", ignorenulls=True).over(history.rangeBetween(Window.unboundedPreceding, -1))
+    left_week = F.max_by("show_range", F.struct(*ARRIVAL)).alias("left_week")
     memory = listed.limit(0)
     while True:
-        left_behind = _replay(stack([entries, memory])).groupBy(*_STRETCH, "title").agg(
-            F.max_by("show_range", F.struct(*ARRIVAL)).alias("show_range")
-        )
-        inherited = (
-            listed.drop("show_range")
-            .distinct()
-            .join(left_behind, [*_STRETCH, "title"], "left")
-            .withColumn("show_range", F.last("show_range", ignorenulls=True).over(before))
-        )
-        revised = materialize(inherited.join(listed, _MEMORY, "left_semi"))
-        if stack([memory, revised]).groupBy(*_MEMORY).count().where(F.col("count") == 1).isEmpty():
+        left_behind = _replay(stack([entries, memory])).groupBy(*_STRETCH, "title").agg(left_week)
+        recalled = stack([listed, left_behind]).withColumn("inherited", inherited)
+        revised = checkpoint(recalled.where("show_range = inherited").select(_MEMORY))
+        changes = memory.union(revised).groupBy(*_MEMORY).count().where("count = 1")
+        if changes.isEmpty():
             return revised
         memory = revised
 

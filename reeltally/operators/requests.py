@@ -39,11 +39,10 @@ def chart_request_plan(responses: DataFrame, entries: DataFrame, start: date, en
     A request is answered by a response with status 200, or by typed entries for its week. Each area is
     first reduced to the days and weeks it has answers for, which the length of the range bounds.
     """
-    answered_day = F.when((F.col("status") == HTTP_OK) & F.col("request_date").between(start, end), F.col("request_date"))
-    answered_week = F.when(F.col("week_start").between(monday_of(F.lit(start)), end), F.col("week_start"))
-    answers = stack(
-        [responses.select("area_id", answered_day.alias("day")), entries.select("area_id", answered_week.alias("week"))]
-    )
+    day, week = F.col("request_date"), F.col("week_start")
+    answered_day = F.when((F.col("status") == HTTP_OK) & day.between(start, end), day).alias("day")
+    answered_week = F.when(week.between(monday_of(F.lit(start)), end), week).alias("week")
+    answers = stack([responses.select("area_id", answered_day), entries.select("area_id", answered_week)])
     areas = answers.distinct().groupBy("area_id").agg(
         F.collect_list("day").alias("days"), F.collect_list("week").alias("weeks")
     )
@@ -59,6 +58,22 @@ def chart_request_plan(responses: DataFrame, entries: DataFrame, start: date, en
     )
 
 
+def missing_weeks(entries: DataFrame) -> DataFrame:
+    """The unbroken spans of weeks without an entry that lie between an area's first and last chart.
+
+    The window sees one row per week of an area.
+    """
+    charts = entries.select("area_id", monday_of("week_start").alias("monday")).dropna().distinct()
+    before = F.lag("monday").over(Window.partitionBy("area_id").orderBy("monday"))
+    spans = charts.withColumn("before", before).selectExpr(
+        "area_id",
+        "before + 7 AS first_week",
+        "monday - 7 AS last_week",
+        "datediff(monday, before) DIV 7 - 1 AS weeks",
+    )
+    return spans.where("weeks > 0")
+
+
 def detail_fetch_plan(totals: DataFrame, answers: DataFrame, calls_per_day: int = DAILY_CALL_LIMIT) -> DataFrame:
     """Queue one detail request per stored film: never answered first, then the stalest answer."""
     if calls_per_day < 1:

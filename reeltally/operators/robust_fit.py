@@ -120,4 +120,4 @@ def _fit_cells(cells: pd.DataFrame) -> pd.DataFrame:
         else:
             low = left
     floor, lift = deviation_and_median(residual - low * offset)
-    return pd.DataFrame([{"period": cells["period"].iloc[0], "error": error, "floor": floor, "tilt": low, "lift": lift}])
+    return cells[["period"]].head(1).assign(error=error, floor=floor, tilt=low, lift=lift)

@@ -8,9 +8,10 @@ and a first load, an upsert and a late backfill are all the same aggregation.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reeltally.functions.dates import period_label
 from reeltally.functions.numbers import totals_of
 from reeltally.operators.arrivals import first_arrivals
 from reeltally.sources.schemas import STORED_TOTALS, column_names
@@ -21,6 +22,7 @@ MERGEABLE_TOTALS = (
     f"{STORED_TOTALS}, entries BIGINT, "
     "first_week DATE, first_batch BIGINT, first_pos INT, last_batch BIGINT, last_pos INT"
 )
+DISPLAY_NAMES = {"title": "film_title", "open_date": "release_date", "audience": "admissions"}
 
 _DESCRIBED_BY = {"title": "item_id", "item_id": "title"}
 
@@ -56,15 +58,27 @@ def opening_totals(stored: DataFrame) -> DataFrame:
 def combine_totals(totals: DataFrame, key: str = "title", also_sum: Sequence[str] = ()) -> DataFrame:
     """Reduce mergeable totals to one row per period and ``key``."""
     summed = [*SUMMED, "entries", *also_sum]
-    combined = totals.groupBy(key, "period").agg(
-        F.expr(f"min(struct(first_week, first_batch, first_pos, {_DESCRIBED_BY[key]}, open_date)) AS first"),
-        F.expr("max(struct(last_week, last_batch, last_pos, audience_cum)) AS last"),
-        *totals_of(*summed),
-    )
+    combined = totals.groupBy(key, "period").agg(first_values(key), latest_values(), *totals_of(*summed))
     flat = combined.selectExpr("period", key, "first.*", "last.*", *summed)
     return flat.selectExpr(*column_names(MERGEABLE_TOTALS), *also_sum)
 
 
+def first_values(key: str) -> Column:
+    """Aggregate: how a film was described when it was first seen, nulls included."""
+    return F.expr(f"min(struct(first_week, first_batch, first_pos, {_DESCRIBED_BY[key]}, open_date)) AS first")
+
+
+def latest_values() -> Column:
+    """Aggregate: the lifetime audience as last reported, which need not be the largest."""
+    return F.expr("max(struct(last_week, last_batch, last_pos, audience_cum)) AS last")
+
+
+def report_columns(totals: DataFrame) -> DataFrame:
+    """The columns that a listing of totals shows, under their display names."""
+    label = period_label(F.col("period")).alias("period_label")
+    return totals.select("period", "title", label, "open_date", "audience").withColumnsRenamed(DISPLAY_NAMES)
+
+
 def with_merge_action(totals: DataFrame) -> DataFrame:
     """Tell what merging did to the opening totals: ``inserted``, ``updated`` or ``unchanged``."""
     action = F.when(F.isnotnull("first_week"), "inserted").when(F.col("entries") > 0, "updated")

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reeltally.operators import audits, combine, identity
+from reeltally.functions.dates import quarter_of
+from reeltally.operators import audits, combine, identity, repeat_guard
 from reeltally.sources import inputs
 from reeltally.sources.scratch import materialize
 
@@ -46,6 +47,24 @@ def shared_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.shared_titles(inputs.chart_entries(spark, data_dir))
 
 
+def title_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find stored titles that differ only in case or outer spaces, and so split one film's audience.
+
+    A database that compares text loosely would merge them.
+    """
+    return audits.title_spellings(inputs.stored_totals(spark, data_dir))
+
+
+def repeat_guard_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the weeks that the last-week repeat guard loses, doubles or takes from a revision.
+
+    These explain why a table loaded in arrival order differs from a fresh load of the same responses.
+    """
+    responses = inputs.chart_payloads(spark, data_dir).withColumn("period", quarter_of("request_date"))
+    entries = materialize(repeat_guard.requested_entries(responses))
+    return repeat_guard.guard_drift(entries, repeat_guard.accepted_entries(entries, responses))
+
+
 def film_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the film codes that share a title, directly or through a chain of renamings.
 

@@ -82,3 +82,12 @@ sizes AS (
 )
 SELECT item_id, group_id, codes, titles FROM members JOIN sizes USING (group_id)
 """
+
+TITLE_SPELLINGS = """
+SELECT period, title, item_id, audience, lower(trim(title, ' ')) AS folded_title,
+    count(*) OVER namesakes AS spellings,
+    CAST(sum(audience) OVER namesakes AS BIGINT) AS combined_audience
+FROM stored_totals
+WINDOW namesakes AS (PARTITION BY period, folded_title)
+QUALIFY spellings > 1
+"""

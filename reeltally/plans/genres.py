@@ -25,7 +25,8 @@ def wide_genre_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     Genres come from each film's newest usable detail response. Release dates play no role.
     """
     totals = inputs.stored_totals(spark, data_dir)
-    counts = genres.count_genres(totals, current_genres(inputs.detail_payloads(spark, data_dir, spread=True)), "period")
+    films = current_genres(inputs.detail_payloads(spark, data_dir, spread=True))
+    counts = genres.count_genres(totals, films, "period")
     return matrix.genre_matrix(matrix.with_every_period(counts, totals))
 
 
@@ -87,8 +88,9 @@ def area_genre_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payloads_to_genre_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Go from raw chart and detail responses to genre counts per quarter, in ``<out_dir>/genre_counts``."""
-    charted = first_codes(assign_period(good_entries(chart_lines(inputs.chart_payloads(spark, data_dir, spread=True)))))
-    counts = genres.count_genres(charted, current_genres(inputs.detail_payloads(spark, data_dir, spread=True)), "period")
+    entries = good_entries(chart_lines(inputs.chart_payloads(spark, data_dir, spread=True)))
+    films = current_genres(inputs.detail_payloads(spark, data_dir, spread=True))
+    counts = genres.count_genres(first_codes(assign_period(entries)), films, "period")
     return publish(counts, f"{output_folder(spark, out_dir)}/genre_counts")
 
 

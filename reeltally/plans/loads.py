@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from reeltally.functions.dates import quarter_of, week_starts_of
 from reeltally.operators import repeat_guard
-from reeltally.operators.arrivals import ARRIVAL, CHART_PLACE, drop_copied_responses, first_arrivals
+from reeltally.operators.arrivals import ARRIVAL, CHART_PLACE, first_arrivals
 from reeltally.operators.totals import TOTALS_COLUMNS, period_totals, with_merge_action
 from reeltally.sources import inputs
 from reeltally.sources.charts import ENTRY_COLUMNS, chart_lines, chart_rejects, good_entries
@@ -22,7 +22,7 @@ def load_quarter_totals(spark: SparkSession, data_dir: str, out_dir: str | None
     """Load chart responses into a table of totals per quarter and title.
 
     The table is ``<out_dir>/totals``. Bad input goes to ``<out_dir>/quarantine`` and never stops the rest.
-    A rerun leaves the same table.
+    The quarters that occur are replaced, so a rerun leaves the same table.
     """
     out_dir = output_folder(spark, out_dir)
     lines = chart_lines(inputs.chart_payloads(spark, data_dir, spread=True))
@@ -38,9 +38,7 @@ def load_in_arrival_order(spark: SparkSession, data_dir: str, out_dir: str | Non
     is stored in ``<out_dir>/area_totals``.
     """
     responses = inputs.chart_payloads(spark, data_dir).withColumn("period", quarter_of("request_date"))
-    entries = good_entries(chart_lines(drop_copied_responses(responses))).select(
-        "area_id", "period", *ARRIVAL, "show_range", "title", "item_id", *MEASURES
-    )
+    entries = repeat_guard.requested_entries(responses)
     totals = repeat_guard.guarded_totals(repeat_guard.accepted_entries(entries, responses))
     return publish_by_period(totals, f"{output_folder(spark, out_dir)}/area_totals")
 

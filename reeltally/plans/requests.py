@@ -5,8 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from reeltally.operators import requests
-from reeltally.operators.arrivals import ARRIVAL, CHART_PLACE, drop_copied_entries
+from reeltally.operators.arrivals import ARRIVAL, CHART_PLACE, drop_copied_entries, usable_entries
+from reeltally.operators.combine import stack
 from reeltally.sources import inputs
+from reeltally.sources.charts import chart_lines, good_entries
 from reeltally.sources.details import usable_answers
 
 SEASON_START = date(2019, 1, 1)
@@ -29,6 +31,16 @@ def sampled_weeks(
     return selected.select(*ARRIVAL, *CHART_PLACE, "audience", "requests", "date_key")
 
 
+def missing_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the weeks to request again: gaps in an area's charts that neither feed fills with a usable entry.
+
+    Unlike the request plan, this sees through responses that had status 200 but a useless body.
+    """
+    documents = good_entries(chart_lines(inputs.chart_payloads(spark, data_dir, spread=True)))
+    rows = usable_entries(inputs.chart_entries(spark, data_dir), "title")
+    return requests.missing_weeks(stack([documents, rows]))
+
+
 def detail_fetch_plan(spark: SparkSession, data_dir: str, calls_per_day: int = requests.DAILY_CALL_LIMIT) -> DataFrame:
     """Spread the film detail requests over days, within the daily call limit and most needed first."""
     answers = usable_answers(inputs.detail_payloads(spark, data_dir, spread=True))

@@ -1,6 +1,6 @@
 """What the jobs in ``requests`` return, in DuckDB SQL."""
 
-from reeltally.plans.shared_sql import DETAIL_RESPONSES
+from reeltally.plans.shared_sql import CHART_RESPONSES, DETAIL_RESPONSES
 
 _CALENDAR = """
 calendar AS (
@@ -37,6 +37,29 @@ FROM chart_entries JOIN calendar ON request_date BETWEEN week_start AND week_sta
 GROUP BY ALL
 """
 
+MISSING_WEEKS = f"""
+WITH {CHART_RESPONSES},
+charts AS (
+    SELECT area_id, date_trunc('week', week_start) AS monday FROM good
+    UNION
+    SELECT area_id, date_trunc('week', week_start) FROM chart_entries WHERE title IS NOT NULL
+),
+absent AS (
+    SELECT area_id, unnest(generate_series(min(monday), max(monday), INTERVAL 7 DAY)) AS monday
+    FROM charts
+    GROUP BY area_id
+    EXCEPT
+    SELECT * FROM charts
+)
+SELECT area_id, CAST(min(monday) AS DATE) AS first_week, CAST(max(monday) AS DATE) AS last_week,
+    count(*) AS weeks
+FROM (
+    SELECT *, monday - INTERVAL 7 DAY * row_number() OVER (PARTITION BY area_id ORDER BY monday) AS span
+    FROM absent
+)
+GROUP BY area_id, span
+"""
+
 DETAIL_FETCH_PLAN = f"""
 WITH {DETAIL_RESPONSES}
 SELECT *, (call_no + 2999) // 3000 AS day_no

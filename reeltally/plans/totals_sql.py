@@ -1,6 +1,6 @@
 """What the jobs in ``totals`` return, in DuckDB SQL."""
 
-from reeltally.plans.shared_sql import PERIOD, SUMS, WEEKLY
+from reeltally.plans.shared_sql import CHART_RESPONSES, FIRST_PER_PLACE, PERIOD, SUMS, TOTALS, WEEKLY
 
 SCAN_STORED_QUARTERS = """
 SELECT period, title AS film_title, format('{} Q{}', period // 10, period % 10) AS period_label,
@@ -29,6 +29,18 @@ FROM (
 )
 """
 
+COMBINED_QUARTER_TOTALS = f"""
+WITH {CHART_RESPONSES},
+weekly AS (
+    SELECT *
+    FROM (SELECT * FROM good UNION ALL BY NAME SELECT *, {PERIOD} AS period FROM chart_entries)
+    WHERE week_start IS NOT NULL AND title IS NOT NULL
+    QUALIFY {FIRST_PER_PLACE}
+),
+{TOTALS}
+SELECT * FROM totals
+"""
+
 RUNNING_QUARTER_TOTALS = f"""
 WITH {WEEKLY}, weeks AS (SELECT title, week_start, period, {SUMS} FROM weekly GROUP BY ALL)
 SELECT title, week_start, period, audience AS week_audience,

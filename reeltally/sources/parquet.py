@@ -17,9 +17,9 @@ def publish(rows: DataFrame, path: str) -> DataFrame:
 
 
 def publish_by_period(rows: DataFrame, path: str) -> DataFrame:
-    """Like ``publish``, with one partition per period."""
+    """Write rows to a table with one partition per period, in place of these periods, and read it back."""
     table = PartitionedTable(rows.sparkSession, path, rows.schema)
-    table.overwrite(rows)
+    table.replace_partitions(rows)
     return table.read().select(rows.columns)
 
 
@@ -42,18 +42,11 @@ class PartitionedTable:
         """Whether this partition, or by default any, has been written."""
         return SharedFolder(self.spark, self.path).count(f"{self.partition_by}={partition}") > 0
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table."""
-        self._write(rows, "static")
-
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in ``rows`` and leave the files of the others alone."""
-        self._write(rows, "dynamic")
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(self.partition_by).parquet(self.path)
 
     def replace_partition(self, partition: int, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the contents of one partition, even if there are none, and read them back."""
         return publish(rows.drop(self.partition_by), f"{self.path}/{self.partition_by}={partition:d}")
-
-    def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
-        writer.partitionBy(self.partition_by).parquet(self.path)

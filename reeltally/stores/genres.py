@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reeltally.functions.numbers import totals_of
 from reeltally.operators.arrivals import usable_entries
 from reeltally.operators.genres import count_genres, refresh_genres
-from reeltally.sources.details import current_genres, usable_answers
+from reeltally.sources.details import current_genres, newest_answer, usable_answers
 from reeltally.sources.parquet import PartitionedTable
 from reeltally.sources.schemas import FILM_CATALOG
 from reeltally.sources.scratch import materialize
@@ -85,10 +85,7 @@ class FilmGenreStore(_FilmTable):
         usable = usable_answers(responses).distinct()
         admitted = self.answers.admit(usable, run, span_of(responses, "fetch_seq"))
         known = self._shards_touched_by(admitted).unionByName(admitted.withColumn("answers", F.lit(1)))
-        newest = known.groupBy("item_id").agg(
-            F.max("fetch_seq").alias("fetch_seq"), F.max_by("genres", "fetch_seq").alias("genres"), *totals_of("answers")
-        )
-        self._commit(run, newest)
+        self._commit(run, known.groupBy("item_id").agg(*newest_answer(), *totals_of("answers")))
 
 
 class GenreCountStore:

@@ -31,7 +31,7 @@ class StagedTable:
     def seed(self, rows: DataFrame, **notes: int) -> None:
         """Give a new table its first contents. A table that has had a run is left as it is."""
         if self.begin() == 0:
-            self.table.overwrite(rows)
+            self.table.replace_partitions(rows)
             self.log.mark_finished(0, notes)
 
     def commit(self, run: int, partitions: DataFrame, **notes: int) -> None:

@@ -35,7 +35,8 @@ class TotalsStore:
 
     def seed(self, stored: DataFrame) -> None:
         """Start a new store from totals that were loaded elsewhere."""
-        self.totals.seed(opening_totals(stored).withColumns({name: F.lit(0).cast("bigint") for name in self.extra_sums}))
+        zeros = {name: F.lit(0).cast("bigint") for name in self.extra_sums}
+        self.totals.seed(opening_totals(stored).withColumns(zeros))
 
     def load(self, entries: DataFrame, **notes: int) -> None:
         """Count delivered entries, as one run. Between runs, the earlier one's delivery wins."""

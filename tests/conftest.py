@@ -17,17 +17,24 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture
-def many_partitions(spark):
-    """Keep tiny inputs spread over several tasks and shuffle their joins, as happens with large ones."""
-    settings = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    for name, value in settings.items():
+def settings(spark):
+    """A function that changes Spark settings for the length of one test."""
+    original = {}
+
+    def change(values):
+        for name, value in values.items():
+            original.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in original.items():
         spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+
+
+@pytest.fixture
+def many_partitions(settings):
+    """Keep tiny inputs spread over several tasks and shuffle their joins, as happens with large ones."""
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
 
 
 @pytest.fixture(scope="session", params=["sample", "odd", "empty"])

@@ -37,7 +37,8 @@ def test_each_quarter_is_scored_by_the_plane_of_all_earlier_ones(spark, many_par
     rng = random.Random(6)
     periods = [[(rng.randrange(10**n), rng.randrange(9), rng.randrange(10**9)) for _ in range(40)] for n in (2, 3, 4)]
     for period, n_train, n_test, *plane, rmse in values(walk_forward(sales_cases(spark, *periods))):
-        train, test = (np.insert(cases, 0, 1, axis=1) for cases in (sum(periods[: period - 1], []), periods[period - 1]))
+        train = np.insert(np.concatenate(periods[: period - 1]), 0, 1, axis=1)
+        test = np.insert(periods[period - 1], 0, 1, axis=1)
         best = np.linalg.lstsq(train[:, :3], train[:, 3], rcond=None)[0]
         assert (n_train, n_test) == (len(train), len(test))
         assert plane == pytest.approx(best)

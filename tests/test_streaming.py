@@ -10,7 +10,7 @@ from reeltally.operators.totals import TOTALS_COLUMNS, period_totals
 from reeltally.sources.landing import LandingFolder
 from reeltally.sources.schemas import CHART_ENTRIES, CHART_PAYLOADS, DETAIL_PAYLOADS
 from reeltally.stores.totals import TotalsStore
-from reeltally.streaming import charts, genres
+from reeltally.streaming import charts, genres, weeks
 from tests.odd_tables import odd_tables
 from tests.support import (
     chart_body,
@@ -127,3 +127,18 @@ def test_an_older_or_failed_answer_never_replaces_a_newer_one(deliver):
         detail_response(8, "B", detail_body()),
     ]
     assert values(deliver(genres.stream_film_genres, later, DETAIL_PAYLOADS)) == [("A", 5, ["SF"], 2), ("B", 8, [], 2)]
+
+
+def test_a_week_is_published_once_and_only_when_it_cannot_change(deliver):
+    misdated = entry(3, 1, 50, "A", fetched_at=LAST_MOMENT_FOR_WEEK_1)
+    assert deliver(weeks.stream_closed_weeks, [entry(1, 1, 1, "A", 1), entry(2, 1, 2, "A", 2), misdated]).isEmpty()
+    just_in_time = {"fetched_at": LAST_MOMENT_FOR_WEEK_1}
+    later = [
+        entry(4, 1, 1, "A", 4, **just_in_time),
+        entry(5, 1, 1, "A", 8, area_id=2, **just_in_time),
+        entry(6, 1, 1, "A", 16, area_id=3, fetched_at=TOO_LATE_FOR_WEEK_1),
+        entry(7, 1, 4, "A"),
+    ]
+    assert values(deliver(weeks.stream_closed_weeks, later), "week_start", "audience") == [(week(1), 9)]
+    closed = deliver(weeks.stream_closed_weeks, [entry(8, 1, 5, "A")])
+    assert values(closed, "week_start", "audience", "areas") == [(week(1), 9, 2), (week(2), 2, 1)]
