@@ -57,9 +57,7 @@ def pool_distinct(totals: DataFrame) -> DataFrame:
 
 
 def _against_stored(entries: DataFrame, totals: DataFrame, key: str, how: str) -> DataFrame:
-    # The join comes last, so that adaptive execution is free to split a hot title's partition.
-    delivered = drop_copied_entries(usable_entries(entries, key))
-    return delivered.join(totals.select("period", key), ["period", key], how)
+    return drop_copied_entries(usable_entries(entries, key).join(totals.select("period", key), ["period", key], how))
 
 
 def _unmatched(rows: DataFrame, other: DataFrame) -> DataFrame:

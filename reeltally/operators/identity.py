@@ -16,7 +16,7 @@ from reeltally.sources.scratch import checkpoint, materialize
 
 ship_with_tasks(__name__)
 
-LINKS_PER_TASK = 500_000
+LINKS_PER_TASK = 200_000
 
 
 def film_identity_groups(namings: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:

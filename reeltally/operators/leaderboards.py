@@ -33,8 +33,12 @@ def title_leaderboard(totals: DataFrame, k: int = 10) -> DataFrame:
 
 
 def pooled_leaderboard(totals: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` best single-quarter results. A title can appear once for each quarter it ran in."""
-    return _as_report(top_overall(pool_distinct(totals), pool_order(), k), "pos", "title", "open_date")
+    """The ``k`` best single-quarter results. A title can appear once for each quarter it ran in.
+
+    Results within a quarter are all different, so only each quarter's own top ``k`` need to be pooled.
+    """
+    pool = pool_distinct(top_per_group(totals, ["period"], pool_order(), k))
+    return _as_report(top_overall(pool, pool_order(), k), "pos", "title", "open_date")
 
 
 def summed_leaderboard(totals: DataFrame, k: int = 10) -> DataFrame:

@@ -1,11 +1,9 @@
 """The quarter-by-genre matrix, in wide form and as cells. An absent genre is null, never 0."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from reeltally.session import run_side_by_side
 from reeltally.sources.scratch import checkpoint
 
 COLUMN_PREFIX = "genre_"
@@ -58,24 +56,3 @@ def matrix_cells(matrix: DataFrame) -> DataFrame:
         return matrix.sparkSession.createDataFrame([], "period INT, genre STRING, n BIGINT")
     cells = matrix.unpivot("period", None, "name", "n")
     return cells.selectExpr("period", f"url_decode(substr(name, {len(COLUMN_PREFIX) + 1})) AS genre", "n")
-
-
-def write_period_tables(counts: DataFrame, folder: str) -> list[str]:
-    """Write each period's matrix row as a table of its own, with only its own genres. Returns the paths."""
-    wide = checkpoint(genre_matrix(counts))
-
-    def write(row: Row) -> str:
-        path = f"{folder}/genres_{row.period}"
-        absent = [name for name, count in row.asDict().items() if count is None]
-        wide.where(F.col("period") == row.period).drop(*absent).write.mode("overwrite").parquet(path)
-        return path
-
-    # The matrix has one row per quarter, and its width has been checked.
-    return run_side_by_side(counts.sparkSession, write, wide.collect())
-
-
-def stack_period_tables(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """One wide matrix from tables with different genre columns, which are matched by name."""
-    if not paths:
-        return spark.createDataFrame([], "period INT")
-    return spark.read.option("mergeSchema", True).parquet(*paths)

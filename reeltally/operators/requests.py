@@ -1,6 +1,6 @@
 """Planning the requests that a fetcher has to make. Nothing here calls the chart service."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,8 +29,9 @@ def sampled_weeks(entries: DataFrame, start: date, end: date, step: int = 7) ->
         .groupBy("week_start")
         .agg(F.count("*").cast("int").alias("requests"), date_key(F.min("day")).alias("date_key"))
     )
+    in_range = entries.where(F.col("week_start").between(start - timedelta(MONDAY_TO_SUNDAY), end))
     # At most one row per day of the range, whatever the size of the feed.
-    return entries.join(F.broadcast(reached), "week_start")
+    return in_range.join(F.broadcast(reached), "week_start")
 
 
 def chart_request_plan(responses: DataFrame, entries: DataFrame, start: date, end: date) -> DataFrame:

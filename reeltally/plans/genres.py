@@ -12,7 +12,7 @@ from reeltally.operators.totals import first_codes
 from reeltally.sources import inputs
 from reeltally.sources.charts import chart_lines, good_entries
 from reeltally.sources.details import current_genres
-from reeltally.sources.parquet import publish
+from reeltally.sources.parquet import publish, stack_period_tables, write_period_tables
 from reeltally.sources.scratch import output_folder
 from reeltally.stores.genres import DEFAULT_SHARDS, CatalogStore
 
@@ -51,8 +51,9 @@ def stack_genre_tables(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     totals = inputs.stored_totals(spark, data_dir)
     counts = genres.count_genres(totals, inputs.film_catalog(spark, data_dir), "period")
-    paths = matrix.write_period_tables(matrix.with_every_period(counts, totals), output_folder(spark, out_dir))
-    return matrix.matrix_cells(matrix.stack_period_tables(spark, paths))
+    wide = matrix.genre_matrix(matrix.with_every_period(counts, totals))
+    paths = write_period_tables(wide, f"{output_folder(spark, out_dir)}/genres_")
+    return matrix.matrix_cells(stack_period_tables(spark, paths))
 
 
 def attach_genres(spark: SparkSession, data_dir: str) -> DataFrame:

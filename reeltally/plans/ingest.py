@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.operators.arrivals import drop_copied_responses
+from reeltally.operators.audits import detail_rejects
 from reeltally.sources import charts, details, inputs
 from reeltally.sources.landing import LandingFolder
 from reeltally.sources.parquet import publish
@@ -51,4 +52,4 @@ def rejected_detail_payloads(spark: SparkSession, data_dir: str, out_dir: str |
     rejected_body = F.when(F.isnotnull("reason"), F.col("body")).alias("body")
     verdicts = materialize(answers.select("fetch_seq", "item_id", "reason", rejected_body))
     quarantine = f"{output_folder(spark, out_dir)}/detail_quarantine"
-    return publish(details.detail_rejects(verdicts), quarantine).drop("body")
+    return publish(detail_rejects(verdicts), quarantine).drop("body")

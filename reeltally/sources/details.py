@@ -1,9 +1,8 @@
-"""From film detail responses to genre lists and rejects."""
+"""From film detail responses to genre lists."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.operators.skew import join_aggregate
 from reeltally.sources.documents import decode
 from reeltally.sources.schemas import DETAIL_DOCUMENT
 
@@ -34,12 +33,3 @@ def current_genres(responses: DataFrame) -> DataFrame:
 def newest_answer() -> list[Column]:
     """Aggregates: the highest ``fetch_seq`` and its ``genres``."""
     return [F.max("fetch_seq").alias("fetch_seq"), F.max_by("genres", "fetch_seq").alias("genres")]
-
-
-def detail_rejects(answers: DataFrame) -> DataFrame:
-    """The unusable ``detail_answers``, each once; ``covered`` tells whether the film has a usable one."""
-    answered = answers.where("reason IS NULL").select("item_id").distinct().withColumn("covered", F.lit(True))
-    rejects = answers.where("reason IS NOT NULL").select("fetch_seq", "item_id", "reason", "body").distinct()
-    return join_aggregate(rejects, answered, ["item_id"], "left").select(
-        "fetch_seq", "item_id", "reason", F.isnotnull("covered").alias("covered"), "body"
-    )

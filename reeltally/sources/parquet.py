@@ -1,13 +1,15 @@
 """Parquet outputs: whole reports, and tables that are replaced partition by partition."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reeltally.session import run_side_by_side
 from reeltally.sources.files import SharedFolder
+from reeltally.sources.scratch import checkpoint
 
 
 def publish(rows: DataFrame, path: str) -> DataFrame:
@@ -23,6 +25,27 @@ def publish_by_period(rows: DataFrame, path: str) -> DataFrame:
     return table.read().select(rows.columns)
 
 
+def write_period_tables(matrix: DataFrame, prefix: str) -> list[str]:
+    """Write each row of a matrix as the table ``<prefix><period>``, without its null columns. Returns the paths."""
+    matrix = checkpoint(matrix)
+
+    def write(row: Row) -> str:
+        path = f"{prefix}{row.period}"
+        absent = [name for name, value in row.asDict().items() if value is None]
+        matrix.where(F.col("period") == row.period).drop(*absent).write.mode("overwrite").parquet(path)
+        return path
+
+    # A matrix has one row per quarter.
+    return run_side_by_side(matrix.sparkSession, write, matrix.collect())
+
+
+def stack_period_tables(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """One matrix from tables with different columns, which are matched by name."""
+    if not paths:
+        return spark.createDataFrame([], "period INT")
+    return spark.read.option("mergeSchema", True).parquet(*paths)
+
+
 @dataclass(frozen=True)
 class PartitionedTable:
     """A plain Parquet folder with one subfolder for each value of a column."""

@@ -46,10 +46,16 @@ def broadcast_if_small(summary: DataFrame, max_rows: int = 100_000) -> DataFrame
 
     Up to ``max_rows`` it is computed once and broadcast. A larger one is left to a shuffle join.
     """
-    head = summary.limit(max_rows + 1).toArrow()
+    small = try_broadcast(summary, max_rows)
+    return materialize(summary) if small is None else small
+
+
+def try_broadcast(rows: DataFrame, max_rows: int) -> DataFrame | None:
+    """Narrow rows, computed and marked for broadcast, or None if there are more than ``max_rows``."""
+    head = rows.limit(max_rows + 1).toArrow()
     if head.num_rows > max_rows:
-        return materialize(summary)
-    return F.broadcast(summary.sparkSession.createDataFrame(head, summary.schema))
+        return None
+    return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
 
 
 def _shared_folder(spark: SparkSession) -> str:

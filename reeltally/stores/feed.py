@@ -5,17 +5,14 @@ from pyspark.sql import functions as F
 
 from reeltally.functions.dates import GRACE_DAYS, is_late
 from reeltally.functions.numbers import total
-from reeltally.operators.arrivals import ARRIVAL, drop_copied_responses, first_arrivals
+from reeltally.operators.arrivals import drop_copied_responses, first_arrivals
 from reeltally.operators.combine import stack
 from reeltally.sources.charts import WHOLE_RESPONSE, chart_lines, good_entries
-from reeltally.stores.ledger import Ledger, span_of, weekly_ledger
+from reeltally.sources.schemas import CHART_ENTRIES
+from reeltally.stores.ledger import Ledger, RunTable, weekly_ledger
 from reeltally.stores.runs import RunLog
 
 _RECEIPTS = "batch_seq BIGINT, accepted BOOLEAN, week_start DATE"
-_ENTRIES = (
-    "batch_seq BIGINT, entry_pos INT, area_id BIGINT, fetched_at TIMESTAMP_NTZ, week_start DATE, week_end DATE, "
-    "item_id STRING, title STRING, open_date DATE, audience BIGINT, audience_cum BIGINT, sales BIGINT, screens BIGINT"
-)
 _REJECTS = "batch_seq BIGINT, entry_pos INT, area_id BIGINT, reason STRING, raw_text STRING"
 
 
@@ -27,14 +24,14 @@ class ResponseStore:
 
     def __init__(self, spark: SparkSession, root: str):
         self.log = RunLog(spark, f"{root}/runs")
-        self.receipts = Ledger(spark, f"{root}/receipts", _RECEIPTS, ["batch_seq"])
-        self.entries = Ledger(spark, f"{root}/entries", _ENTRIES, ARRIVAL)
-        self.quarantine = Ledger(spark, f"{root}/quarantine", _REJECTS, ARRIVAL)
+        self.receipts = Ledger(spark, f"{root}/receipts", _RECEIPTS, key=["batch_seq"], locator=["batch_seq"])
+        self.entries = RunTable(spark, f"{root}/entries", f"{CHART_ENTRIES}, week_end DATE")
+        self.quarantine = RunTable(spark, f"{root}/quarantine", _REJECTS)
 
     def load(self, responses: DataFrame) -> None:
         """Take in the responses that have no receipt yet, as one run."""
         run = self.log.next_run()
-        fresh = self.receipts.unseen(drop_copied_responses(responses), run, span_of(responses, "batch_seq"))
+        fresh = self.receipts.unseen(drop_copied_responses(responses), run, responses)
         lines = chart_lines(fresh).persist()
         try:
             self.entries.record(good_entries(lines), run)
@@ -80,7 +77,7 @@ class OnTimeEntryStore:
         """Append the on-time entries that are the first for their area, week and title, as one run."""
         run = self.log.next_run()
         on_time = entries.where(~self._is_late)
-        self.weekly.admit(first_arrivals(on_time), run, span_of(on_time, "week_start"))
+        self.weekly.admit(first_arrivals(on_time), run, on_time)
         self.log.mark_finished(run)
 
     def read(self) -> DataFrame:

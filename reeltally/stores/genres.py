@@ -10,12 +10,14 @@ from reeltally.sources.details import current_genres, newest_answer, usable_answ
 from reeltally.sources.parquet import PartitionedTable
 from reeltally.sources.schemas import FILM_CATALOG
 from reeltally.sources.scratch import materialize
-from reeltally.stores.ledger import Ledger, span_of
+from reeltally.stores.ledger import Ledger
 from reeltally.stores.staged import StagedTable
 
 DEFAULT_SHARDS = 8
 
 _ANSWERS = "item_id STRING, fetch_seq BIGINT, genres ARRAY<STRING>"
+_CHARTED = "period INT, item_id STRING"
+_COUNTS = "period INT, genre STRING, n BIGINT"
 
 
 class _FilmTable:
@@ -77,13 +79,13 @@ class FilmGenreStore(_FilmTable):
 
     def __init__(self, spark: SparkSession, root: str, shards: int = DEFAULT_SHARDS):
         super().__init__(spark, root, f"{_ANSWERS}, answers BIGINT", shards)
-        self.answers = Ledger(spark, f"{root}/answers", _ANSWERS, ["fetch_seq"])
+        self.answers = Ledger(spark, f"{root}/answers", _ANSWERS, key=["fetch_seq"], locator=["fetch_seq"])
 
     def load(self, responses: DataFrame) -> None:
         """Take in detail responses, as one run."""
         run = self.films.begin()
         usable = usable_answers(responses).distinct()
-        admitted = self.answers.admit(usable, run, span_of(responses, "fetch_seq"))
+        admitted = self.answers.admit(usable, run, responses)
         known = self._shards_touched_by(admitted).unionByName(admitted.withColumn("answers", F.lit(1)))
         self._commit(run, known.groupBy("item_id").agg(*newest_answer(), *totals_of("answers")))
 
@@ -92,14 +94,14 @@ class GenreCountStore:
     """Films per period and genre in ``<root>/counts``. A film counts once a quarter, however often it charts."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.counts = StagedTable(PartitionedTable(spark, f"{root}/counts", "period INT, genre STRING, n BIGINT"), root)
-        self.charted = Ledger(spark, f"{root}/charted", "period INT, item_id STRING", ["period", "item_id"])
+        self.counts = StagedTable(PartitionedTable(spark, f"{root}/counts", _COUNTS), root)
+        self.charted = Ledger(spark, f"{root}/charted", _CHARTED, key=["period", "item_id"], locator=["period"])
 
     def load(self, entries: DataFrame, films: DataFrame) -> None:
         """Count the films that chart in a period for the first time, by their genres in ``films``."""
         run = self.counts.begin()
         charted = usable_entries(entries, "item_id").select("period", "item_id")
-        admitted = self.charted.admit(charted.distinct(), run, span_of(charted, "period"))
+        admitted = self.charted.admit(charted.distinct(), run, charted)
         current = self.counts.table.read(self.counts.partitions_touched_by(admitted))
         counts = current.unionByName(count_genres(admitted, films, "period"))
         self.counts.commit(run, counts.groupBy("period", "genre").agg(*totals_of("n")))

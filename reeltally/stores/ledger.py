@@ -3,43 +3,36 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.operators.arrivals import CHART_PLACE
 from reeltally.sources.parquet import PartitionedTable
 from reeltally.sources.schemas import CHART_ENTRIES, column_names
+from reeltally.sources.scratch import try_broadcast
 
+WEEKLY = f"{CHART_ENTRIES}, period INT"
 
-@dataclass(frozen=True)
-class Ledger:
-    """An append-only table with one row per ``key`` and one partition per run.
+# A locator is one or two numbers, so this many of them are a few megabytes.
+_MAX_BROADCAST_LOCATORS = 500_000
 
-    It does the job of streaming deduplication state without a watermark: a repeat is recognised however
-    late it comes and whether a stream or a batch brings it, and the memory lies in Parquet, not in executors.
-    """
+
+@dataclass(frozen=True)
+class RunTable:
+    """An append-only table with one partition per run."""
 
     spark: SparkSession
     path: str
     schema: str
-    key: Sequence[str]
 
     def before(self, run: int) -> DataFrame:
         """The rows of the runs below ``run``, with their ``run``."""
         return self._table().read().where(f"run < {run}")
 
-    def unseen(self, rows: DataFrame, run: int, scope: Column) -> DataFrame:
-        """The rows whose key no earlier run has. ``scope`` says where in the ledger a match can lie."""
-        return rows.join(self.before(run).where(scope).select(*self.key), list(self.key), "left_anti")
-
     def record(self, rows: DataFrame, run: int) -> DataFrame:
         """Store a run's rows in place of any unfinished attempt's, and return them as read back."""
         return self._table().replace_partition(run, rows.selectExpr(column_names(self.schema)))
 
-    def admit(self, rows: DataFrame, run: int, scope: Column) -> DataFrame:
-        """Record and return the ``unseen`` ones among rows that are unique on the key."""
-        return self.record(self.unseen(rows, run, scope), run)
-
     def record_nothing(self, run: int) -> None:
         """Make sure that a run which adds no rows doesn't inherit those of an unfinished attempt."""
         if self._table().has_partition(run):
@@ -49,12 +42,43 @@ class Ledger:
         return PartitionedTable(self.spark, self.path, f"{self.schema}, run INT", "run")
 
 
-def weekly_ledger(spark: SparkSession, path: str) -> Ledger:
-    """A ledger of chart entries, one per area, week and title."""
-    return Ledger(spark, path, f"{CHART_ENTRIES}, period INT", CHART_PLACE)
+@dataclass(frozen=True)
+class Ledger(RunTable):
+    """A run table with one row per ``key``.
 
+    It does the job of streaming deduplication state without a watermark: a repeat is recognised however
+    late it comes and whether a stream or a batch brings it, and the memory lies in Parquet, not in executors.
+
+    ``locator`` is the numeric part of the key that narrows down where a repeat can lie. Its first column
+    should rise with time, so that its range rules out whole files.
+    """
+
+    key: Sequence[str]
+    locator: Sequence[str]
+
+    def unseen(self, rows: DataFrame, run: int, delivered: DataFrame) -> DataFrame:
+        """The rows whose key no earlier run has.
+
+        ``delivered`` is the raw input that the rows were made from, where locators are cheaper to read.
+        """
+        if not self._table().has_partition():
+            return rows
+        return rows.join(self._near(delivered, run).select(*self.key), list(self.key), "left_anti")
 
-def span_of(rows: DataFrame, column: str) -> Column:
-    """The range of a column in ``rows`` as a filter, by which Parquet skips the files of other times."""
-    least, greatest = rows.agg(F.min(column), F.max(column)).first()
-    return F.col(column).between(F.lit(least), F.lit(greatest))
+    def admit(self, rows: DataFrame, run: int, delivered: DataFrame) -> DataFrame:
+        """Record and return the ``unseen`` ones among rows that are unique on the key."""
+        return self.record(self.unseen(rows, run, delivered), run)
+
+    def _near(self, delivered: DataFrame, run: int) -> DataFrame:
+        """Thin the ledger while it is scanned, so that a small run doesn't shuffle months of history."""
+        known, clock = self.before(run), self.locator[0]
+        locators = try_broadcast(delivered.select(*self.locator).distinct(), _MAX_BROADCAST_LOCATORS)
+        if locators is not None:
+            known, delivered = known.join(locators, list(self.locator), "left_semi"), locators
+        least, greatest = delivered.agg(F.min(clock), F.max(clock)).first()
+        return known.where(F.col(clock).between(F.lit(least), F.lit(greatest)))
+
+
+def weekly_ledger(spark: SparkSession, path: str) -> Ledger:
+    """A ledger of chart entries, one per area, week and title."""
+    return Ledger(spark, path, WEEKLY, key=CHART_PLACE, locator=["week_start", "area_id"])

@@ -9,7 +9,7 @@ from reeltally.operators.leaderboards import title_leaderboard
 from reeltally.operators.totals import MERGEABLE_TOTALS, merge_totals, opening_totals
 from reeltally.sources.parquet import PartitionedTable
 from reeltally.sources.schemas import column_names
-from reeltally.stores.ledger import span_of, weekly_ledger
+from reeltally.stores.ledger import WEEKLY, RunTable, weekly_ledger
 from reeltally.stores.staged import StagedTable
 
 _LEADERBOARD = "period INT, pos INT, title STRING, audience BIGINT, audience_text STRING"
@@ -41,7 +41,7 @@ class TotalsStore:
     def load(self, entries: DataFrame, **notes: int) -> None:
         """Count delivered entries, as one run. Between runs, the earlier one's delivery wins."""
         run = self.totals.begin()
-        admitted = self.weekly.admit(first_arrivals(entries), run, span_of(entries, "week_start"))
+        admitted = self.weekly.admit(first_arrivals(entries), run, entries)
         self._add(run, self._due_now(admitted, run), **notes)
 
     def load_next(self, feed: DataFrame, through: int | None = None) -> None:
@@ -74,7 +74,7 @@ class BackfilledTotalsStore(TotalsStore):
 
     def __init__(self, spark: SparkSession, root: str, grace_days: int = GRACE_DAYS):
         super().__init__(spark, root)
-        self.late = weekly_ledger(spark, f"{root}/late")
+        self.late = RunTable(spark, f"{root}/late", WEEKLY)
         self._is_late = is_late(grace_days)
 
     def backfill(self) -> None:

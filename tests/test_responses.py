@@ -2,9 +2,10 @@
 
 import json
 
+from reeltally.operators.audits import detail_rejects
 from reeltally.plans import ingest, loads
 from reeltally.sources.charts import ENTRY_COLUMNS, chart_lines, chart_rejects, good_entries, leading_entries
-from reeltally.sources.details import current_genres, detail_answers, detail_rejects
+from reeltally.sources.details import current_genres, detail_answers
 from reeltally.sources.landing import LandingFolder
 from reeltally.sources.schemas import CHART_PAYLOADS, DETAIL_PAYLOADS
 from tests.odd_tables import odd_tables

@@ -5,10 +5,12 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
+from reeltally.operators.arrivals import first_arrivals
 from reeltally.operators.totals import period_totals
 from reeltally.plans import loads
 from reeltally.sources.parquet import PartitionedTable
 from reeltally.sources.schemas import CHART_ENTRIES, DETAIL_PAYLOADS, FILM_CATALOG
+from reeltally.stores import ledger
 from reeltally.stores.genres import CatalogStore
 from reeltally.stores.runs import RunLog
 from reeltally.stores.totals import BackfilledTotalsStore, LeaderboardStore, TotalsStore
@@ -79,6 +81,16 @@ def test_a_run_takes_only_deliveries_not_yet_loaded(spark, tmp_path):
     assert data_files(tmp_path) == files
 
 
+@pytest.mark.parametrize("broadcast_limit", [0, 100])
+def test_repeats_are_recognised_by_small_and_large_runs_alike(spark, tmp_path, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(ledger, "_MAX_BROADCAST_LOCATORS", broadcast_limit)
+    weekly = ledger.weekly_ledger(spark, str(tmp_path))
+    weekly.record(first_arrivals(frame(spark, FEED, CHART_ENTRIES)), 0)
+    again = [entry(6, 1, 1, "A"), entry(6, 2, 1, "B"), entry(7, 1, 15, "A"), entry(8, 1, 2, "A", area_id=2)]
+    delivered = frame(spark, again, CHART_ENTRIES)
+    assert values(weekly.unseen(delivered, 1, delivered), "batch_seq", "title") == [(6, "B"), (8, "A")]
+
+
 def test_merging_spares_other_quarters_and_can_be_repeated(spark, tmp_path):
     opening = [stored(20184, "Old"), stored(20191, "A", open_date=None), stored(20191, "B", last_week=week(9))]
     quiet = write_tables(tmp_path / "quiet", stored_totals=opening)
