@@ -68,13 +68,16 @@ WITH RECURSIVE pairs AS (
     FROM (SELECT item_id, title FROM chart_entries UNION SELECT item_id, title FROM stored_totals)
     WHERE item_id IS NOT NULL AND title IS NOT NULL
 ),
-reach(item_id, other) AS (
-    SELECT item_id, item_id FROM pairs
-    UNION
-    SELECT reach.item_id, namesake.item_id
-    FROM reach JOIN pairs ON pairs.item_id = reach.other JOIN pairs namesake USING (title)
+members(item_id, group_id) USING KEY (item_id) AS (
+    SELECT DISTINCT item_id, item_id FROM pairs
+    UNION ALL
+    SELECT pairs.item_id, min(offered)
+    FROM (SELECT title, min(group_id) AS offered FROM members JOIN pairs USING (item_id) GROUP BY title)
+    JOIN pairs USING (title)
+    JOIN recurring.members so_far ON so_far.item_id = pairs.item_id
+    WHERE offered < so_far.group_id
+    GROUP BY pairs.item_id
 ),
-members AS (SELECT item_id, min(other) AS group_id FROM reach GROUP BY item_id),
 sizes AS (
     SELECT group_id, count(DISTINCT item_id) AS codes, count(DISTINCT title) AS titles
     FROM members JOIN pairs USING (item_id)
