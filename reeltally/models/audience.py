@@ -14,6 +14,8 @@ _SEGMENT = ["trend", "crowding"]
 # Holdovers are tallied in steps of half a percent, up to a fourfold rise.
 _HOLD_STEPS = 200
 _MAX_HOLD = 4.0
+# A case weighs at most this much, so that one absurd audience cannot decide a median alone.
+_MAX_WEIGHT = 1_000_000
 
 
 def forecast_cases(weekly: DataFrame) -> DataFrame:
@@ -49,7 +51,7 @@ def forecast_next_week(weekly: DataFrame, train_before: date) -> DataFrame:
     tally = checkpoint(
         cases.where(is_past & (F.col("audience") > 0))
         .groupBy(*_SEGMENT, (F.rint(hold * _HOLD_STEPS) / _HOLD_STEPS).alias("hold"))
-        .agg(F.sum("audience").alias("weight"), F.count("*").alias("cases"))
+        .agg(F.sum(F.least("audience", F.lit(_MAX_WEIGHT))).alias("weight"), F.count("*").alias("cases"))
     )
     median = F.percentile("hold", 0.5, F.col("weight"))
     overall = tally.agg(F.coalesce(median, F.lit(1.0))).scalar()

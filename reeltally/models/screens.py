@@ -10,8 +10,6 @@ from reeltally.operators.genres import within_genres
 from reeltally.sources.scratch import checkpoint
 
 _RIDGE = 1e-4
-# Sums differ in their last bits with the partitioning; cutting weights short keeps predictions identical.
-_WEIGHT_DIGITS = 6
 
 
 def predict_newest_period(totals: DataFrame, films: DataFrame, genres: int = 24) -> DataFrame:
@@ -65,7 +63,7 @@ def _best_predictor(training: DataFrame) -> Column:
     ).first()
     if summary.n == 0:
         return F.lit(None).cast("double")
-    line = F.greatest(summary.intercept + summary.slope * F.col("sales"), F.lit(0.0))
+    line = F.expr(f"greatest({_literal(summary.intercept)} + {_literal(summary.slope)} * sales, 0)")
     curve = _fit_curve(training)
     line_error, curve_error = training.agg(*(F.avg(F.abs(p - F.col("screens"))) for p in (line, curve))).first()
     return curve if curve_error < line_error else line
@@ -81,10 +79,15 @@ def _fit_curve(training: DataFrame) -> Column:
     model = LinearRegression(solver="normal", regParam=_RIDGE, weightCol="weight").fit(examples)
     factors = ["1", *(f"features[{index}]" for index in range(model.numFeatures))]
     weights = [model.intercept, *model.coefficients]
-    log_screens = " + ".join(f"{weight:.{_WEIGHT_DIGITS}f}D * {factor}" for weight, factor in zip(weights, factors))
+    log_screens = " + ".join(f"{_literal(weight)} * {factor}" for weight, factor in zip(weights, factors))
     return F.expr(f"least(expm1(greatest({log_screens}, 0)), pow(2, 63))")
 
 
+def _literal(weight: float) -> str:
+    """Sums differ in their last bits with the partitioning; cutting weights short keeps predictions identical."""
+    return f"{weight:.5e}"
+
+
 def _log(value: str) -> str:
     """SQL for ``log(1 + value)``, with negative and missing values counting 0."""
     return f"log1p(greatest({value}, 0))"

@@ -12,9 +12,9 @@ from reeltally.sources.files import SharedFolder
 from reeltally.sources.scratch import checkpoint
 
 
-def publish(rows: DataFrame, path: str) -> DataFrame:
+def publish(rows: DataFrame, path: str, split_by: Sequence[str] = ()) -> DataFrame:
     """Write rows to a folder in place of an earlier version, and return them as read back."""
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*split_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -70,6 +70,6 @@ class PartitionedTable:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(self.partition_by).parquet(self.path)
 
-    def replace_partition(self, partition: int, rows: DataFrame) -> DataFrame:
+    def replace_partition(self, partition: int, rows: DataFrame, split_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the contents of one partition, even if there are none, and read them back."""
-        return publish(rows.drop(self.partition_by), f"{self.path}/{self.partition_by}={partition:d}")
+        return publish(rows.drop(self.partition_by), f"{self.path}/{self.partition_by}={partition:d}", split_by)

@@ -6,60 +6,58 @@ from pyspark.sql import functions as F
 from reeltally.functions.dates import GRACE_DAYS, is_late
 from reeltally.functions.numbers import total
 from reeltally.operators.arrivals import drop_copied_responses, first_arrivals
-from reeltally.operators.combine import stack
-from reeltally.sources.charts import WHOLE_RESPONSE, chart_lines, good_entries
+from reeltally.sources.charts import WHOLE_RESPONSE, chart_lines, chart_rejects, good_entries
 from reeltally.sources.schemas import CHART_ENTRIES
-from reeltally.stores.ledger import Ledger, RunTable, weekly_ledger
+from reeltally.stores.ledger import Ledger, weekly_ledger
 from reeltally.stores.runs import RunLog
 
-_RECEIPTS = "batch_seq BIGINT, accepted BOOLEAN, week_start DATE"
-_REJECTS = "batch_seq BIGINT, entry_pos INT, area_id BIGINT, reason STRING, raw_text STRING"
+_LINES = f"{CHART_ENTRIES}, week_end DATE, reason STRING, raw_text STRING, outcome STRING"
+_IS_ENTRY = f"entry_pos <> {WHOLE_RESPONSE}"
 
 
 class ResponseStore:
-    """Validated chart responses under ``root``: good ``entries``, a ``quarantine``, and ``receipts``.
+    """Validated chart responses in ``<root>/lines``.
 
-    Every response leaves one receipt, by which its copies are recognised before they are parsed.
+    A run parses its responses once and sorts the lines into three folders in the same write:
+    ``outcome=entries`` for typed good entries, ``outcome=quarantine`` for rejects with their reason and raw
+    text, and ``outcome=empty`` for accepted responses without entries. So every response leaves a line, by
+    which its copies are recognised before they are parsed.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.log = RunLog(spark, f"{root}/runs")
-        self.receipts = Ledger(spark, f"{root}/receipts", _RECEIPTS, key=["batch_seq"], locator=["batch_seq"])
-        self.entries = RunTable(spark, f"{root}/entries", f"{CHART_ENTRIES}, week_end DATE")
-        self.quarantine = RunTable(spark, f"{root}/quarantine", _REJECTS)
+        self.lines = Ledger(spark, f"{root}/lines", _LINES, ["outcome"], key=["batch_seq"], locator=["batch_seq"])
 
     def load(self, responses: DataFrame) -> None:
-        """Take in the responses that have no receipt yet, as one run."""
+        """Take in the responses that are not stored yet, as one run."""
         run = self.log.next_run()
-        fresh = self.receipts.unseen(drop_copied_responses(responses), run, responses)
-        lines = chart_lines(fresh).persist()
-        try:
-            self.entries.record(good_entries(lines), run)
-            self.quarantine.record(lines.where(F.isnotnull("reason")), run)
-            self.receipts.record(_receipts(lines), run)
-        finally:
-            lines.unpersist()
+        fresh = self.lines.unseen(drop_copied_responses(responses), run, responses)
+        outcome = F.when(F.isnotnull("reason"), "quarantine").when(F.expr(_IS_ENTRY), "entries").otherwise("empty")
+        self.lines.record(chart_lines(fresh).withColumn("outcome", outcome), run)
         self.log.mark_finished(run)
 
+    def entries(self) -> DataFrame:
+        """The good entries of all finished runs."""
+        return good_entries(self._finished().where("outcome = 'entries'")).drop("outcome", "run")
+
+    def quarantine(self) -> DataFrame:
+        """The rejected responses and entries of all finished runs."""
+        return chart_rejects(self._finished().where("outcome = 'quarantine'"))
+
     def summary(self) -> DataFrame:
         """Per response: whether it was accepted, and how many of its entries were stored and quarantined."""
-        run = self.log.next_run()
-        bad_entries = self.quarantine.before(run).where(F.col("entry_pos") != WHOLE_RESPONSE)
-        written = stack(
-            [
-                self.receipts.before(run),
-                self.entries.before(run).select("batch_seq", "audience", F.col("entry_pos").alias("good")),
-                bad_entries.select("batch_seq", F.col("entry_pos").alias("bad")),
-            ]
-        )
-        return written.groupBy("batch_seq").agg(
-            F.max("accepted").alias("accepted"),
-            F.max("week_start").alias("week_start"),
-            F.count("good").alias("good_entries"),
-            F.count("bad").alias("bad_entries"),
-            total("audience").alias("audience"),
+        accepted = F.expr(f"every({_IS_ENTRY} OR outcome = 'empty')")
+        return self._finished().groupBy("batch_seq").agg(
+            accepted.alias("accepted"),
+            F.when(accepted, F.max("week_start")).alias("week_start"),
+            F.expr("count_if(outcome = 'entries') AS good_entries"),
+            F.expr(f"count_if(outcome = 'quarantine' AND {_IS_ENTRY}) AS bad_entries"),
+            total("IF(outcome = 'entries', audience, 0)").alias("audience"),
         )
 
+    def _finished(self) -> DataFrame:
+        return self.lines.before(self.log.next_run())
+
 
 class OnTimeEntryStore:
     """The clean weekly table in ``<root>/weekly``, of the entries that landed within ``grace_days``.
@@ -83,11 +81,3 @@ class OnTimeEntryStore:
     def read(self) -> DataFrame:
         """The entries of all finished runs."""
         return self.weekly.before(self.log.next_run()).drop("run")
-
-
-def _receipts(lines: DataFrame) -> DataFrame:
-    """A response has either a line for the whole or a first entry, never both."""
-    accepted = (F.col("entry_pos") != WHOLE_RESPONSE) | F.isnull("reason")
-    return lines.where(F.col("entry_pos") <= 1).select(
-        "batch_seq", accepted.alias("accepted"), F.when(accepted, F.col("week_start")).alias("week_start")
-    )

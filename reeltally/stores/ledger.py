@@ -19,11 +19,12 @@ _MAX_BROADCAST_LOCATORS = 500_000
 
 @dataclass(frozen=True)
 class RunTable:
-    """An append-only table with one partition per run."""
+    """An append-only table with one partition per run, which the columns in ``split_by`` divide further."""
 
     spark: SparkSession
     path: str
     schema: str
+    split_by: Sequence[str] = ()
 
     def before(self, run: int) -> DataFrame:
         """The rows of the runs below ``run``, with their ``run``."""
@@ -31,7 +32,7 @@ class RunTable:
 
     def record(self, rows: DataFrame, run: int) -> DataFrame:
         """Store a run's rows in place of any unfinished attempt's, and return them as read back."""
-        return self._table().replace_partition(run, rows.selectExpr(column_names(self.schema)))
+        return self._table().replace_partition(run, rows.selectExpr(column_names(self.schema)), self.split_by)
 
     def record_nothing(self, run: int) -> None:
         """Make sure that a run which adds no rows doesn't inherit those of an unfinished attempt."""
@@ -42,7 +43,7 @@ class RunTable:
         return PartitionedTable(self.spark, self.path, f"{self.schema}, run INT", "run")
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, kw_only=True)
 class Ledger(RunTable):
     """A run table with one row per ``key``.
 

@@ -7,6 +7,7 @@ from reeltally.functions.dates import GRACE_DAYS, is_late
 from reeltally.functions.numbers import total
 from reeltally.operators.arrivals import ARRIVAL
 from reeltally.operators.totals import SUMMED
+from reeltally.session import shuffle_partitions
 from reeltally.sources.landing import LandingFolder
 from reeltally.sources.schemas import CHART_ENTRIES
 from reeltally.streaming.runner import checkpointed
@@ -20,16 +21,22 @@ def stream_closed_weeks(
     out_dir: str,
     every: str | None = None,
     grace_days: int = GRACE_DAYS,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Append each title's numbers over all areas to ``<out_dir>/closed_weeks`` once they cannot change.
 
     Only on-time entries count, so a week is closed as soon as a chart shows up for a week that began after
     its grace had run out. Spark then drops the week's state, which so never spans more than a few weeks.
     Files must be read in the order in which their entries were fetched.
+
+    The first run fixes the number of ``state_partitions`` for good. Each is saved with every batch however
+    little it holds, so the default is one per core.
     """
     weeks = _weekly_sums(landing.stream(spark, CHART_ENTRIES), grace_days)
     path = f"{out_dir}/closed_weeks"
-    checkpointed(weeks, out_dir, every).start(path, "parquet", outputMode="append").awaitTermination()
+    with shuffle_partitions(spark, state_partitions or spark.sparkContext.defaultParallelism):
+        query = checkpointed(weeks, out_dir, every).start(path, "parquet", outputMode="append")
+    query.awaitTermination()
     return spark.read.schema(weeks.schema).parquet(path)
 
 

@@ -12,8 +12,8 @@ from reeltally.operators.arrivals import first_arrivals
 from reeltally.plans import forecasts
 from reeltally.plans.shared_sql import WEEKLY
 from reeltally.sources import inputs
-from reeltally.sources.schemas import FILM_CATALOG, STORED_TOTALS
-from tests.support import frame, query, sample_dir, stored, values
+from reeltally.sources.schemas import CHART_ENTRIES, FILM_CATALOG, STORED_TOTALS
+from tests.support import entry, frame, query, sample_dir, stored, values
 
 CASES = f"""
 WITH {WEEKLY}
@@ -91,6 +91,12 @@ def test_audience_is_forecast_better_than_by_one_ratio(spark, data_dir):
         assert np.abs(predicted - following).mean() < np.abs(ratio * audience - following).mean()
 
 
+def test_absurd_audiences_do_not_break_the_forecast(spark):
+    rows = [entry(number, 1, number, "A", 2**62) for number in range(50, 56)]
+    forecast = forecast_next_week(frame(spark, rows, CHART_ENTRIES), date(2020, 1, 1))
+    assert values(forecast, "predicted_audience") == [(2.0**62,)]
+
+
 def test_forecasts_do_not_look_ahead(spark):
     weekly = first_arrivals(inputs.chart_entries(spark, sample_dir("sf0.01")))
     known = F.col("week_start") <= date(2020, 3, 2)

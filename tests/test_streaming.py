@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from reeltally.operators.totals import TOTALS_COLUMNS, period_totals
 from reeltally.sources.landing import LandingFolder
 from reeltally.sources.schemas import CHART_ENTRIES, CHART_PAYLOADS, DETAIL_PAYLOADS
+from reeltally.stores.feed import ResponseStore
 from reeltally.stores.totals import TotalsStore
 from reeltally.streaming import charts, genres, weeks
 from tests.odd_tables import odd_tables
@@ -75,7 +76,9 @@ def test_ingest_stores_each_response_once(spark, deliver, tmp_path):
         (3, True, week(3), 0, 0, 0),
         (4, True, week(2), 1, 2, 7),
     ]
-    quarantine = spark.read.parquet(str(tmp_path / "out" / "quarantine")).where("batch_seq < 4")
+    store = ResponseStore(spark, str(tmp_path / "out"))
+    assert values(store.entries(), "batch_seq", "entry_pos", "audience") == [(1, 2, 7), (4, 2, 7)]
+    quarantine = store.quarantine().where("batch_seq < 4")
     assert values(quarantine, "batch_seq", "reason") == [(1, "bad_measure"), (1, "no_film"), (2, "bad_status")]
 
 
