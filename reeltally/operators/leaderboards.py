@@ -73,7 +73,8 @@ def leaderboard_moves(totals: DataFrame, k: int = 10) -> DataFrame:
     """Each quarter's top ``k`` with their position and audience in the quarter before, however low.
 
     A position is the number of rows that rank no lower, so the few that are needed are counted during a
-    scan and the table is neither sorted nor shuffled.
+    scan and the table is neither sorted nor shuffled. That takes ``k`` comparisons per row; to follow
+    thousands of titles, join the full ranking from ``number_rows`` instead.
     """
     leaders = top_per_period(totals, k).select("period", "pos", "title", "audience")
     leaders = broadcast_if_small(leaders.join(period_steps(totals), "period", "left"))

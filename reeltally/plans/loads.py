@@ -72,7 +72,8 @@ def reload_one_quarter(
 ) -> DataFrame:
     """Total one quarter afresh from the feed and replace only that quarter in a stored table.
 
-    If there is no table in ``table_dir`` yet, it starts as a copy of the stored totals.
+    If there is no table in ``table_dir`` yet, it starts as a copy of the stored totals. The totals of a
+    store are not such a table, since they must stay in step with the entries that the store has counted.
     """
     entries = inputs.chart_entries(spark, data_dir).where(F.col("week_start").between(*week_starts_of(period)))
     table = PartitionedTable(spark, output_folder(spark, table_dir), STORED_TOTALS)

@@ -31,8 +31,9 @@ def film_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarter totals left by earlier loads, one row per period and title."""
-    return spark.read.schema(schemas.STORED_TOTALS).parquet(f"{data_dir}/stored_totals.parquet")
+    """Quarter totals left by earlier loads, one row per period and title. They may be partitioned by period."""
+    totals = spark.read.schema(schemas.STORED_TOTALS).parquet(f"{data_dir}/stored_totals.parquet")
+    return totals.selectExpr("period", "* EXCEPT (period)")
 
 
 def _spread(responses: DataFrame) -> DataFrame:

@@ -4,11 +4,19 @@ from reeltally.session import build_session
 from tests.odd_tables import odd_tables
 from tests.support import sample_dir, write_tables
 
+TEST_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.ui.showConsoleProgress": "false",
+    # With thousands of tiny queries, the time goes into compiling code and claiming memory pages.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.buffer.pageSize": "1m",
+}
+
 
 @pytest.fixture(scope="session", autouse=True)
 def spark(tmp_path_factory):
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"}
-    session = build_session("local[*]", settings)
+    session = build_session("local[*]", TEST_SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     derby_log = tmp_path_factory.mktemp("derby") / "derby.log"
     session._jvm.System.setProperty("derby.stream.error.file", str(derby_log))
