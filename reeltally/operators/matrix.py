@@ -4,6 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
+from reeltally.sources.schemas import no_rows
 from reeltally.sources.scratch import checkpoint
 
 COLUMN_PREFIX = "genre_"
@@ -53,6 +54,6 @@ def genre_matrix(counts: DataFrame) -> DataFrame:
 def matrix_cells(matrix: DataFrame) -> DataFrame:
     """A wide matrix as one ``(period, genre, n)`` row per cell, empty cells included."""
     if matrix.columns == ["period"]:
-        return matrix.sparkSession.createDataFrame([], "period INT, genre STRING, n BIGINT")
+        return no_rows(matrix.sparkSession, "period INT, genre STRING, n BIGINT")
     cells = matrix.unpivot("period", None, "name", "n")
     return cells.selectExpr("period", f"url_decode(substr(name, {len(COLUMN_PREFIX) + 1})) AS genre", "n")

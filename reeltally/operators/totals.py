@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from reeltally.functions.dates import period_label
 from reeltally.functions.numbers import totals_of
 from reeltally.operators.arrivals import first_arrivals
-from reeltally.sources.schemas import STORED_TOTALS, column_names
+from reeltally.sources.schemas import STORED_TOTALS, column_names, no_rows
 
 SUMMED = ["audience", "sales", "screens"]
 TOTALS_COLUMNS = column_names(STORED_TOTALS)
@@ -51,7 +51,7 @@ def opening_totals(stored: DataFrame) -> DataFrame:
     Nulls sort first, so such a row keeps its description against any entry, and keeps its lifetime
     audience only against entries of an earlier week than its ``last_week``.
     """
-    unknown = stored.sparkSession.read.schema(MERGEABLE_TOTALS).parquet()
+    unknown = no_rows(stored.sparkSession, MERGEABLE_TOTALS)
     return unknown.unionByName(stored, allowMissingColumns=True).fillna({"entries": 0})
 
 

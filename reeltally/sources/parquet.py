@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from reeltally.session import run_side_by_side
 from reeltally.sources.files import SharedFolder
+from reeltally.sources.schemas import no_rows
 from reeltally.sources.scratch import checkpoint
 
 
@@ -42,7 +43,7 @@ def write_period_tables(matrix: DataFrame, prefix: str) -> list[str]:
 def stack_period_tables(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """One matrix from tables with different columns, which are matched by name."""
     if not paths:
-        return spark.createDataFrame([], "period INT")
+        return no_rows(spark, "period INT")
     return spark.read.option("mergeSchema", True).parquet(*paths)
 
 
@@ -57,8 +58,9 @@ class PartitionedTable:
 
     def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
         """All rows, or those of some partitions. A table that was never written is empty."""
-        paths = [self.path] if self.has_partition() else []
-        rows = self.spark.read.schema(self.schema).parquet(*paths)
+        if not self.has_partition():
+            return no_rows(self.spark, self.schema)
+        rows = self.spark.read.schema(self.schema).parquet(self.path)
         return rows if partitions is None else rows.where(F.col(self.partition_by).isin(list(partitions)))
 
     def has_partition(self, partition: int | str = "*") -> bool:

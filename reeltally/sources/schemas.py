@@ -2,6 +2,9 @@
 
 from typing import NamedTuple
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
 MEASURES = ["audience", "audience_cum", "sales", "screens"]
 
 CHART_PAYLOADS = (
@@ -25,6 +28,11 @@ def column_names(schema: str) -> list[str]:
     return [column.split()[0] for column in schema.split(",")]
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty table. The limit tells the optimiser so, which then drops it from plans."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 class DocumentFormat(NamedTuple):
     """A JSON document whose payload is one list of objects.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from reeltally.operators.arrivals import CHART_PLACE
 from reeltally.sources.parquet import PartitionedTable
-from reeltally.sources.schemas import CHART_ENTRIES, column_names
+from reeltally.sources.schemas import CHART_ENTRIES, column_names, no_rows
 from reeltally.sources.scratch import try_broadcast
 
 WEEKLY = f"{CHART_ENTRIES}, period INT"
@@ -37,7 +37,7 @@ class RunTable:
     def record_nothing(self, run: int) -> None:
         """Make sure that a run which adds no rows doesn't inherit those of an unfinished attempt."""
         if self._table().has_partition(run):
-            self.record(self.spark.createDataFrame([], self.schema), run)
+            self.record(no_rows(self.spark, self.schema), run)
 
     def _table(self) -> PartitionedTable:
         return PartitionedTable(self.spark, self.path, f"{self.schema}, run INT", "run")

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 from reeltally.operators import sketches
 from reeltally.plans import estimates
 from reeltally.plans.shared_sql import PERIOD, WEEKLY
-from tests.support import query, values, week
+from tests.support import entry, query, values, week, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -61,6 +61,14 @@ def test_quantiles_are_values_within_half_a_percent_of_their_place(spark, data_d
         assert sum(amount <= estimate for amount in found) >= n * (pct - 0.5) / 100
 
 
+def test_quarters_in_which_a_column_is_always_null(spark, tmp_path):
+    entries = [entry(1, 1, 1, None, item_id=None), entry(2, 1, 14, "A", None, item_id=None, sales=None)]
+    data_dir = write_tables(tmp_path, chart_entries=entries)
+    assert values(estimates.approx_quarter_reach(spark, data_dir)) == [(0, 0, 1, 0), (20191, 0, 0, 0), (20192, 0, 1, 0)]
+    assert values(estimates.approx_measure_quantiles(spark, data_dir, [50])) == [(20192, "screens", 50, 1, 2)]
+    assert values(estimates.approx_leading_titles(spark, data_dir)) == [(20192, "A", 1, 1)]
+
+
 def test_leading_titles(spark, data_dir):
     exact = query(
         f"""SELECT {PERIOD}, title, count(*) FROM chart_entries
