@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from reeltally.functions.dates import quarter_of, week_starts_of
 from reeltally.operators import repeat_guard
-from reeltally.operators.arrivals import ARRIVAL, CHART_PLACE, first_arrivals
+from reeltally.operators.arrivals import ARRIVAL, CHART_PLACE, first_arrivals, usable_entries
 from reeltally.operators.totals import TOTALS_COLUMNS, period_totals, with_merge_action
 from reeltally.sources import inputs
 from reeltally.sources.charts import ENTRY_COLUMNS, chart_lines, chart_rejects, good_entries
@@ -79,7 +79,12 @@ def reload_one_quarter(
     table = PartitionedTable(spark, output_folder(spark, table_dir), STORED_TOTALS)
     if not table.has_partition():
         table.replace_partitions(inputs.stored_totals(spark, data_dir))
-    table.replace_partition(period, period_totals(entries).select(TOTALS_COLUMNS))
+    totals = period_totals(entries).select(TOTALS_COLUMNS)
+    # Replacing by contents keeps the old quarter until the new one is complete, but cannot leave it empty.
+    if usable_entries(entries, "title").isEmpty():
+        table.replace_partition(period, totals)
+    else:
+        table.replace_partitions(totals)
     return table.read().select(TOTALS_COLUMNS)
 
 

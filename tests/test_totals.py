@@ -86,6 +86,14 @@ def test_reloading_a_quarter_without_entries_empties_only_that_quarter(spark, tm
     assert untouched <= data_files(table)
 
 
+def test_a_reload_that_fails_keeps_the_old_quarter(spark, tmp_path, many_partitions):
+    too_large = [entry(area, 1, 14, "A", 2**60, area_id=area) for area in range(8)]
+    data_dir = write_tables(tmp_path / "in", stored_totals=[stored(20192, "Old")], chart_entries=too_large)
+    with pytest.raises(Exception, match="ARITHMETIC_OVERFLOW"):
+        loads.reload_one_quarter(spark, data_dir, 20192, str(tmp_path / "totals"))
+    assert values(spark.read.parquet(str(tmp_path / "totals")), "title") == [("Old",)]
+
+
 def test_lookup_takes_the_title_literally(spark, tmp_path):
     rows = [stored(20191, "100%"), stored(20192, "100%", open_date=date(2019, 4, 1)), stored(20191, "100% sure")]
     data_dir = write_tables(tmp_path, stored_totals=rows)
