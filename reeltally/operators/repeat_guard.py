@@ -64,7 +64,7 @@ def requested_entries(responses: DataFrame) -> DataFrame:
 
 
 def guard_drift(entries: DataFrame, accepted: DataFrame) -> DataFrame:
-    """The areas, weeks and titles for which the guard counted something else than the first arrival alone."""
+    """The areas, weeks and titles for which the guard counted anything other than the first arrival alone."""
     verdicts = stack([entries, accepted.selectExpr(*CHART_PLACE, "audience AS accepted_audience")])
     compared = verdicts.groupBy(*CHART_PLACE).agg(
         F.count("accepted_audience").alias("times_counted"),

@@ -48,13 +48,13 @@ def least_absolute_fit(
             F.lit(None).cast("double").alias("mean_abs_error"),
         )
     )
-    unfinished = "slope IS NOT NULL AND mean_abs_error IS NULL"
+    is_open = F.isnotnull("slope") & F.isnull("mean_abs_error")
     for _ in range(MAX_PASSES):
-        if state.where(unfinished).isEmpty():
+        lines = state.where(is_open)
+        if lines.isEmpty():
             return state.select("period", "n", "slope", "intercept", "mean_abs_error")
-        cells = _merge_into_cells(points.join(state.where(unfinished), "period"))
-        steps = cells.groupBy("period").applyInPandas(_fit_cells, _STEP)
-        state = broadcast_if_small(_advance(steps.join(state, "period", "right"), tolerance))
+        steps = _merge_into_cells(points.join(lines, "period")).groupBy("period").applyInPandas(_fit_cells, _STEP)
+        state = broadcast_if_small(_advance(steps.join(lines, "period"), tolerance).union(state.where(~is_open)))
     raise RuntimeError(f"The fit did not reach a tolerance of {tolerance} in {MAX_PASSES} passes")
 
 
@@ -91,7 +91,7 @@ def _advance(stepped: DataFrame, tolerance: float) -> DataFrame:
         "IF(moves, slope + tilt, slope) AS slope",
         "IF(moves, intercept + lift - tilt * centre, intercept) AS intercept",
         "IF(moves, array_append(tried, struct(slope, intercept)), tried) AS tried",
-        "IF(NOT moves, error, mean_abs_error) AS mean_abs_error",
+        "IF(moves, NULL, error) AS mean_abs_error",
     )
 
 

@@ -1,5 +1,7 @@
 """Each call of a job is a restart from its saved progress."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from unittest import mock
 
@@ -65,6 +67,25 @@ def test_a_backlog_can_be_taken_file_by_file(spark, tmp_path):
     assert TotalsStore(spark, str(tmp_path)).totals.log.next_run() == 2
 
 
+def test_with_an_interval_a_stream_follows_its_folder_until_stopped(spark, tmp_path):
+    landing, store = LandingFolder(str(tmp_path / "landing")), TotalsStore(spark, str(tmp_path))
+    (tmp_path / "landing").mkdir()
+    with ThreadPoolExecutor(1) as background:
+        running = background.submit(charts.stream_quarter_totals, spark, landing, str(tmp_path), "1 second")
+        try:
+            for number in (1, 2):
+                landing.land(frame(spark, [entry(number, 1, number, "A")], CHART_ENTRIES).coalesce(1))
+                deadline = time.monotonic() + 300
+                while not (tmp_path / "progress" / "commits" / str(number - 1)).exists():
+                    assert not running.done() and time.monotonic() < deadline
+                    time.sleep(0.2)
+                assert values(store.read(), "audience") == [(10 * number,)]
+        finally:
+            for stream in spark.streams.active:
+                stream.stop()
+        assert values(running.result(), "audience") == [(20,)]
+
+
 def test_ingest_stores_each_response_once(spark, deliver, tmp_path):
     mixed = chart_response(1, chart_body(2, [listing(None), listing("A", "7"), listing("B", "n/a")]))
     failed = chart_response(2, chart_body(2, [listing("A")]), status=500)
