@@ -60,8 +60,7 @@ class Ragged(NamedTuple):
 
     def to_binary(self) -> pa.Array:
         """Each row's numbers as one blob."""
-        buffers = [None, pa.py_buffer(self.offsets * self.values.itemsize), pa.py_buffer(self.values)]
-        return pa.Array.from_buffers(pa.large_binary(), len(self.offsets) - 1, buffers).cast(pa.binary())
+        return self._blobs().cast(pa.binary())
 
     @property
     def lengths(self) -> np.ndarray:
@@ -69,12 +68,7 @@ class Ragged(NamedTuple):
 
     def take(self, rows: np.ndarray) -> "Ragged":
         """The given rows, in the given order."""
-        starts = self.offsets[:-1].take(rows)
-        lengths = self.offsets[1:].take(rows) - starts
-        offsets = offsets_of(lengths)
-        sources = np.repeat(starts - offsets[:-1], lengths)
-        sources += np.arange(len(sources))
-        return Ragged(self.values.take(sources), offsets)
+        return Ragged.from_binary(self._blobs().take(rows), self.values.dtype)
 
     def join_rows(self, bounds: np.ndarray) -> "Ragged":
         """Concatenate the rows between each two consecutive ``bounds`` into one."""
@@ -83,3 +77,7 @@ class Ragged(NamedTuple):
     def followed_by(self, other: "Ragged") -> "Ragged":
         offsets = np.concatenate([self.offsets, other.offsets[1:] + self.offsets[-1]])
         return Ragged(np.concatenate([self.values, other.values]), offsets)
+
+    def _blobs(self) -> pa.Array:
+        buffers = [None, pa.py_buffer(self.offsets * self.values.itemsize), pa.py_buffer(self.values)]
+        return pa.Array.from_buffers(pa.large_binary(), len(self.offsets) - 1, buffers)

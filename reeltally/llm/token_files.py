@@ -31,7 +31,7 @@ from reeltally.llm.tokenizing import TokenizerSpec
 from reeltally.sources.files import SharedFolder
 from reeltally.sources.scratch import materialize
 
-SHARD_BYTES = 256 << 20
+DOCUMENTS_PER_FILE = 100_000
 SEGMENT_BYTES = 4 << 20
 
 _SEGMENTS = "shard INT, file STRING, offset BIGINT, tokens BIGINT, doc_ids ARRAY<BIGINT>, lengths ARRAY<BIGINT>"
@@ -43,20 +43,19 @@ def write_token_files(
     folder: str,
     tokenizer: TokenizerSpec,
     end_id: int,
-    shard_bytes: int = SHARD_BYTES,
+    documents_per_file: int = DOCUMENTS_PER_FILE,
     segment_bytes: int = SEGMENT_BYTES,
 ) -> None:
     """Write the ids of all whole texts, each followed by ``end_id``, in ascending order of ``doc_id``.
 
-    ``folder`` is an absolute path or a URI and must have no index yet. A file holds about ``shard_bytes`` of text.
+    ``folder`` is an absolute path or a URI and must have no index yet. A segment holds ``segment_bytes`` of text.
     A null or empty text is the end id alone. Null ids come first, and rows with the same id are all written, in
     the order of their texts. No documents give an empty index.
     """
     spark, texts = documents.sparkSession, id_and_text(documents)
     if SharedFolder(spark, folder).count("index/_SUCCESS"):
         raise FileExistsError(f"{folder} already holds token files")
-    size = texts.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0
-    shards = max(math.ceil(size / shard_bytes), spark.sparkContext.defaultParallelism)
+    shards = max(math.ceil(texts.count() / documents_per_file), spark.sparkContext.defaultParallelism)
     ordered = texts.repartitionByRange(shards, "doc_id").sortWithinPartitions("doc_id", "text")
     write = partial(_write_shard, folder=folder, tokenizer=tokenizer, end_id=end_id, segment_bytes=segment_bytes)
     _with_starts(materialize(ordered.mapInArrow(write, _SEGMENTS))).write.parquet(f"{folder}/index")

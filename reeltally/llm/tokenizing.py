@@ -1,7 +1,8 @@
 """Turning texts into ids with a tokenizer file of the ``tokenizers`` library."""
 
+import json
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 from pathlib import Path
@@ -9,13 +10,18 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
+import regex
+from tokenizers import Tokenizer, normalizers
 
 from reeltally.llm.batches import TOKEN_ID, Ragged, bounded_slices
 
+Encoder = Callable[[pa.Array], Ragged]
+
 # The library keeps about a hundred bytes of bookkeeping for each byte of a call.
-_BYTES_PER_CALL = 1 << 16
+_BYTES_PER_CALL = 1 << 15
 _SPACING_PROBE = "One two,  three\n\tfour 5"
+# Printable Latin, Greek and Cyrillic characters, on whose classes all regular expression engines agree.
+_FAMILIAR_WORD = r"^[\x{21}-\x{7e}\x{a1}-\x{4ff}]+$"
 
 
 @dataclass(frozen=True)
@@ -35,57 +41,121 @@ class TokenizerSpec:
         return cls(Path(path).read_text(encoding="utf-8"), remembered_words)
 
     def __post_init__(self):
-        if self.remembered_words and not _drops_white_space(Tokenizer.from_str(self.definition)):
-            raise ValueError("This tokenizer encodes white space, so it cannot be applied word by word")
+        if self.remembered_words:
+            expected = Tokenizer.from_str(self.definition).encode(_SPACING_PROBE, add_special_tokens=False).ids
+            if self.encoder()(pa.array([_SPACING_PROBE])).values.tolist() != expected:
+                raise ValueError("This tokenizer encodes white space, so it cannot be applied word by word")
 
-    def encoder(self) -> Callable[[pa.Array], Ragged]:
+    def encoder(self) -> Encoder:
         """A function from texts to their ids, for use within one task. It adds no special tokens."""
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        encode = partial(_encode, Tokenizer.from_str(self.definition))
-        return _WordMemo(encode, self.remembered_words) if self.remembered_words else encode
+        tokenizer = Tokenizer.from_str(self.definition)
+        if not self.remembered_words:
+            return partial(_encode_texts, tokenizer)
+        encode_words = _Memo(_word_encoder(tokenizer, self.remembered_words), self.remembered_words)
+
+        def encode(texts: pa.Array) -> Ragged:
+            words = pc.ascii_split_whitespace(texts)
+            return encode_words(words.flatten()).join_rows(words.offsets.to_numpy())
+
+        return encode
 
 
-class _WordMemo:
-    def __init__(self, encode: Callable[[pa.Array], Ragged], capacity: int):
+class _Memo:
+    """An encoder that passes on only the strings it has not seen. It starts afresh when it is over ``capacity``."""
+
+    def __init__(self, encode: Encoder, capacity: int):
         self._encode, self._capacity = encode, capacity
         self._forget()
 
-    def __call__(self, texts: pa.Array) -> Ragged:
-        if len(self._words) > self._capacity:
+    def __call__(self, strings: pa.Array) -> Ragged:
+        if len(self._known) > self._capacity:
             self._forget()
-        words = pc.ascii_split_whitespace(texts)
-        coded = words.flatten().dictionary_encode()
+        coded = strings.dictionary_encode()
         rows = self._learn(coded.dictionary)
-        return self._ids.take(rows).take(coded.indices.to_numpy()).join_rows(words.offsets.to_numpy())
+        return self._ids.take(rows).take(coded.indices.to_numpy())
 
     def _learn(self, distinct: pa.Array) -> np.ndarray:
-        """The row of each word in the memo, after adding the new ones. The smaller side is the one hashed."""
-        places = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
+        """The row of each string in the memo, after adding the new ones. The smaller side is the one hashed."""
+        places = pc.index_in(self._known, distinct)
         rows = np.full(len(distinct), -1)
-        rows[places[places >= 0]] = np.flatnonzero(places >= 0)
+        rows[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
         new = np.flatnonzero(rows < 0)
-        rows[new] = len(self._words) + np.arange(len(new))
+        rows[new] = len(self._known) + np.arange(len(new))
         self._ids = self._ids.followed_by(self._encode(distinct.take(new)))
-        self._words = pa.concat_arrays([self._words, distinct.take(new)])
+        self._known = pa.concat_arrays([self._known, distinct.take(new)])
         return rows
 
     def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.string()), Ragged.from_lists([], TOKEN_ID)
+        self._known, self._ids = pa.array([], pa.string()), Ragged.from_lists([], TOKEN_ID)
+
+
+def _word_encoder(tokenizer: Tokenizer, capacity: int) -> Encoder:
+    """Most of a library call on one word goes into tracking offsets, which are not needed here.
+
+    So for a tokenizer that splits by a pattern and then spells out bytes, familiar words take its steps one by one,
+    and "Word", "word" and "word," share the work on their common piece. All else takes the whole call.
+    """
+    pattern = _split_pattern(tokenizer)
+    if pattern is None:
+        return partial(_encode_texts, tokenizer)
+    piece_or_space = regex.compile(f"{pattern}| ")
+    encode_pieces = _Memo(partial(_encode_pieces, tokenizer), capacity)
+
+    def encode(words: pa.Array) -> Ragged:
+        familiar = pc.match_substring_regex(words, _FAMILIAR_WORD)
+        for added in tokenizer.get_added_tokens_decoder().values():
+            familiar = pc.and_not(familiar, pc.match_substring(words, added.content))
+        pieces = [" "]
+        for some in _in_calls(words.filter(familiar)):
+            pieces += piece_or_space.findall(tokenizer.normalizer.normalize_str(" ".join(some)) + " ")
+        pieces = pa.array(pieces, pa.string())
+        spaces = pc.indices_nonzero(pc.equal(pieces, " ")).to_numpy().astype(np.int64)
+        stepwise = encode_pieces(pieces.filter(pc.not_equal(pieces, " "))).join_rows(spaces - np.arange(len(spaces)))
+
+        others = pc.invert(familiar)
+        both = stepwise.followed_by(_encode_texts(tokenizer, words.filter(others)))
+        return both.take(pc.rank(others, tiebreaker="first").to_numpy().astype(np.int64) - 1)
+
+    return encode
+
+
+def _split_pattern(tokenizer: Tokenizer) -> str | None:
+    """The pattern of a tokenizer that normalises, keeps the matches and spells them as bytes. None for any other."""
+    if tokenizer.normalizer is None or tokenizer.pre_tokenizer is None:
+        return None
+    if any(added.normalized for added in tokenizer.get_added_tokens_decoder().values()):
+        return None
+    match json.loads(tokenizer.pre_tokenizer.__getstate__()).get("pretokenizers"):
+        case [
+            {"type": "Split", "pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True},
+            {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
+        ]:
+            return pattern
+    return None
+
+
+def _encode_pieces(tokenizer: Tokenizer, pieces: pa.Array) -> Ragged:
+    spell, merge = normalizers.ByteLevel().normalize_str, tokenizer.model.tokenize
+
+    def encode(some: list[str]) -> list[list[int]]:
+        return [[token.id for token in merge(piece)] for piece in spell(" ".join(some)).split(spell(" "))]
+
+    return _call_by_call(encode, pieces)
 
 
-def _encode(tokenizer: Tokenizer, texts: pa.Array) -> Ragged:
-    calls = (texts[rows].to_pylist() for rows in bounded_slices(texts, _BYTES_PER_CALL))
-    return reduce(Ragged.followed_by, (_ids(tokenizer, call) for call in calls), _ids(tokenizer, []))
+def _encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> Ragged:
+    def encode(some: list[str]) -> list[list[int]]:
+        return [encoding.ids for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False)]
 
+    return _call_by_call(encode, texts)
 
-def _ids(tokenizer: Tokenizer, texts: Sequence[str]) -> Ragged:
-    encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-    return Ragged.from_lists([encoding.ids for encoding in encodings], TOKEN_ID)
 
+def _call_by_call(encode: Callable[[list[str]], list[list[int]]], strings: pa.Array) -> Ragged:
+    results = (Ragged.from_lists(encode(some), TOKEN_ID) for some in _in_calls(strings))
+    return reduce(Ragged.followed_by, results, Ragged.from_lists([], TOKEN_ID))
 
-def _drops_white_space(tokenizer: Tokenizer) -> bool:
-    def ids(text: str) -> list[int]:
-        return tokenizer.encode(text, add_special_tokens=False).ids
 
-    return ids(_SPACING_PROBE) == [token for word in _SPACING_PROBE.split() for token in ids(word)]
+def _in_calls(strings: pa.Array) -> Iterator[list[str]]:
+    return (strings[rows].to_numpy(zero_copy_only=False).tolist() for rows in bounded_slices(strings, _BYTES_PER_CALL))
