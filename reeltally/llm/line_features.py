@@ -22,22 +22,22 @@ _SHORT_WORD = 3
 
 
 class Lines(NamedTuple):
-    """The non-blank lines of some texts, in order: the ``text`` each is in, its ``length`` and its ``features``."""
+    """The non-blank lines of some texts, in order: the ``text`` each is in, its ``length`` and its ``traits``."""
 
     text: np.ndarray
     length: np.ndarray
-    features: np.ndarray
+    traits: np.ndarray
 
 
 def describe_lines(texts: pa.Array) -> Lines:
-    """A line's features are its own shape, and how the shapes of the lines before and after it differ from that."""
+    """A line's traits: its length, whether its text had it before, its mix of characters, and how its words repeat."""
     split = pc.split_pattern(texts, "\n")
     lines = pc.ascii_trim_whitespace(split.flatten())
     filled = pc.not_equal(lines, "")
     lines, text = lines.filter(filled), pc.list_parent_indices(split).filter(filled).to_numpy()
     length = pc.utf8_length(lines).to_numpy()
 
-    own = np.column_stack(
+    traits = np.column_stack(
         [
             np.log1p(length) / 5,
             ~_is_first(text, lines.dictionary_encode().indices.to_numpy()),
@@ -45,9 +45,14 @@ def describe_lines(texts: pa.Array) -> Lines:
             *_word_features(lines),
         ]
     ).astype(np.float32)
-    each = np.arange(len(text))
-    before, after = each - (np.diff(text, prepend=-1) == 0), each + (np.diff(text, append=-1) == 0)
-    return Lines(text, length, np.hstack([own, own[before] - own, own[after] - own]))
+    return Lines(text, length, traits)
+
+
+def with_neighbours(traits: np.ndarray, chains: np.ndarray) -> np.ndarray:
+    """Each line's traits, and how those of the lines before and after it in the same chain differ from them."""
+    each = np.arange(len(chains))
+    before, after = each - (np.diff(chains, prepend=-1) == 0), each + (np.diff(chains, append=-1) == 0)
+    return np.hstack([traits, traits[before] - traits, traits[after] - traits])
 
 
 def _character_features(lines: pa.Array) -> list[np.ndarray]:

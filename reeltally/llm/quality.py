@@ -1,6 +1,6 @@
 """Judging documents line by line with a conditional random field.
 
-Every non-blank line is labelled good or bad from its own shape and that of its neighbours, and neighbouring
+Every non-blank line is labelled good or bad from its own traits and those of its neighbours, and neighbouring
 labels tend to agree. A document's score is the mean of its lines' probabilities of being good, weighted by their
 lengths: the share of its text that is expected to be good.
 
@@ -17,14 +17,14 @@ from pyspark.sql import functions as F
 from reeltally.llm.batches import bounded_batches, bounded_slices, offsets_of
 from reeltally.llm.columns import id_and_text, whole_text
 from reeltally.llm.crf import ChainModel, fit_chain_model
-from reeltally.llm.line_features import Lines, describe_lines
+from reeltally.llm.line_features import Lines, describe_lines, with_neighbours
 from reeltally.sources.scratch import materialize
 
 MAX_TRAINING_DOCUMENTS = 6_000
 MAX_TRAINING_LINES = 80_000
 THRESHOLD = 0.5
 
-_TRAINING_CHAIN = 16
+_LINES_PER_RUN = 8
 
 
 def fit_quality_model(
@@ -37,8 +37,8 @@ def fit_quality_model(
     """Learn from ``labels`` of ``doc_id`` and ``quality`` (0 or 1). Only the text is ever an input of the model.
 
     The sample is the ``max_documents`` labelled documents with the smallest hashes of their ids, up to ``max_lines``
-    lines in all. Lines inherit their document's label. They are strung together across documents and cut into
-    chains, so that the model also sees text turn from good to bad and back.
+    lines in all. Lines inherit their document's label. A training chain is two short runs of lines from
+    different places, so that the model also sees text turn from good to bad and back.
 
     Null ids, other labels and ids labelled both ways are ignored, and repeated rows count once. With nothing to
     learn from, every line gets the probability 0.5.
@@ -49,14 +49,15 @@ def fit_quality_model(
     chosen = agreed.join(texts.select("doc_id"), "doc_id", "left_semi").orderBy(*lot).limit(max_documents)
     sample = texts.join(F.broadcast(chosen), "doc_id").distinct()
 
-    schema = "doc_id BIGINT, line BIGINT, quality DOUBLE, features ARRAY<FLOAT>"
+    schema = "doc_id BIGINT, line BIGINT, quality DOUBLE, traits ARRAY<FLOAT>"
     lines = materialize(sample.mapInArrow(_labelled_lines, schema))
-    table = lines.orderBy(*lot, "line", "features").limit(max_lines).toArrow()
+    table = lines.orderBy(*lot, "line", "traits").limit(max_lines).toArrow()
 
-    feature_count = describe_lines(pa.array([], pa.string())).features.shape[1]
-    features = table["features"].combine_chunks().flatten().to_numpy().reshape(-1, feature_count)
-    chain_lengths = np.bincount(np.arange(len(features)) // _TRAINING_CHAIN)
-    return fit_chain_model(features, table["quality"].to_numpy(), chain_lengths, penalty)
+    runs = np.arange(len(table)) // _LINES_PER_RUN
+    table = table.take(np.argsort(np.random.default_rng(0).permutation(len(table))[runs], kind="stable"))
+    width = describe_lines(pa.array([], pa.string())).traits.shape[1]
+    traits, chains = table["traits"].combine_chunks().flatten().to_numpy().reshape(-1, width), runs // 2
+    return fit_chain_model(with_neighbours(traits, chains), table["quality"].to_numpy(), np.bincount(chains), penalty)
 
 
 def quality_score(text: Column, model: ChainModel) -> Column:
@@ -93,18 +94,18 @@ def _judge_lines(texts: pa.Array, model: ChainModel) -> Iterator[tuple[Lines, np
     for rows in bounded_slices(texts):
         lines = describe_lines(texts[rows])
         line_counts = np.bincount(lines.text, minlength=rows.stop - rows.start)
-        yield lines, line_counts, model.marginals(lines.features, line_counts)
+        yield lines, line_counts, model.marginals(with_neighbours(lines.traits, lines.text), line_counts)
 
 
 def _labelled_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in bounded_batches(batches, "text"):
         lines = describe_lines(batch["text"])
-        count, width = lines.features.shape
+        count, width = lines.traits.shape
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"].take(lines.text),
                 "line": np.arange(count) - np.searchsorted(lines.text, lines.text),
                 "quality": batch["quality"].take(lines.text),
-                "features": pa.ListArray.from_arrays(np.arange(count + 1) * width, lines.features.ravel()),
+                "traits": pa.ListArray.from_arrays(np.arange(count + 1) * width, lines.traits.ravel()),
             }
         )
