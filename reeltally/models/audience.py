@@ -2,20 +2,17 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltally.sources.scratch import checkpoint, materialize
 
-MIN_SEGMENT_CASES = 200
-
 _CASE = ["area_id", "week_start", "title", "audience", "next_audience"]
 _SEGMENT = ["trend", "crowding"]
-# Holdovers are tallied in steps of half a percent, up to a fourfold rise.
-_HOLD_STEPS = 200
-_MAX_HOLD = 4.0
-# A case weighs at most this much, so that one absurd audience cannot decide a median alone.
-_MAX_WEIGHT = 1_000_000
+# Holdovers are tallied in steps of about half a percent, however large they are.
+_STEPS_PER_DOUBLING = 128
+# In every segment, the overall holdover has as much say as this many of the segment's own cases.
+_PRIOR_CASES = 20
 
 
 def forecast_cases(weekly: DataFrame) -> DataFrame:
@@ -40,25 +37,51 @@ def forecast_cases(weekly: DataFrame) -> DataFrame:
 def forecast_next_week(weekly: DataFrame, train_before: date) -> DataFrame:
     """``predicted_audience`` for the cases from ``train_before`` on, learnt from the earlier ones.
 
-    The forecast is this week's audience times the usual *holdover* of the case's segment: the median
-    ratio of next week to this, weighted by audience, which minimises the absolute error. Thin segments
-    take the overall holdover. Medians come from whole-number tallies, so they are exactly repeatable.
+    The forecast is this week's audience times the usual *holdover* of the case's segment: the median ratio of
+    next week to this, weighted by audience, which minimises the absolute error. The thinner a segment, the
+    closer it stays to the overall median. Should one ratio for all cases do as well on the training cases,
+    that is used instead. All sums are exact, so predictions are repeatable.
     """
     cases = materialize(forecast_cases(weekly))
     is_past = F.col("week_start") < train_before
-    hold = F.least(F.greatest(F.col("next_audience") / F.col("audience"), F.lit(0.0)), F.lit(_MAX_HOLD))
-    # Bins and steps are clamped, so the tally has a fixed greatest size and all that follows is small.
+    step = F.expr(f"rint(log2(next_audience / audience) * {_STEPS_PER_DOUBLING}) AS step")
+    # Ratios of 64-bit numbers span 126 doublings, so the tally has a fixed greatest size.
     tally = checkpoint(
         cases.where(is_past & (F.col("audience") > 0))
-        .groupBy(*_SEGMENT, (F.rint(hold * _HOLD_STEPS) / _HOLD_STEPS).alias("hold"))
-        .agg(F.sum(F.least("audience", F.lit(_MAX_WEIGHT))).alias("weight"), F.count("*").alias("cases"))
+        .groupBy(*_SEGMENT, step)
+        .agg(*_exact_sums(), F.count("*").alias("cases"))
     )
-    median = F.percentile("hold", 0.5, F.col("weight"))
-    overall = tally.agg(F.coalesce(median, F.lit(1.0))).scalar()
-    segments = tally.groupBy(*_SEGMENT).agg(F.when(F.sum("cases") >= MIN_SEGMENT_CASES, median).alias("hold"))
-    predicted = F.greatest("audience", F.lit(0)) * F.coalesce("hold", overall)
-    scored = cases.where(~is_past).join(F.broadcast(segments), _SEGMENT, "left")
-    return scored.select(*_CASE, predicted.alias("predicted_audience"))
+    overall = _median_holds(tally).first()
+    usual = overall.hold if overall else 1.0
+    blended = usual + (F.col("hold") - usual) * F.col("cases") / (F.col("cases") + _PRIOR_CASES)
+    cases = cases.join(F.broadcast(_median_holds(tally, *_SEGMENT)), _SEGMENT, "left")
+    by_segment = F.greatest("audience", F.lit(0)) * F.coalesce(blended, F.lit(usual))
+
+    admitted, followed = cases.where(is_past).agg(*_exact_sums()).first()
+    by_one_ratio = F.greatest(F.col("audience") * float(followed / admitted if admitted else 1), F.lit(0.0))
+    segment_error, ratio_error = cases.where(is_past).agg(_total_error(by_segment), _total_error(by_one_ratio)).first()
+    predicted = by_segment if segment_error < ratio_error else by_one_ratio
+    return cases.where(~is_past).select(*_CASE, predicted.alias("predicted_audience"))
+
+
+def _exact_sums() -> list[Column]:
+    return [F.sum(F.col(name).cast("decimal(38)")).alias(name) for name in ("audience", "next_audience")]
+
+
+def _median_holds(tally: DataFrame, *by: str) -> DataFrame:
+    """Per group: its ``cases``, and the ``hold`` of the step at which half of its audience is reached."""
+    steps = tally.groupBy(*by, "step").agg(*_exact_sums(), F.sum("cases").alias("cases"))
+    group = Window.partitionBy(*by)
+    past_half = F.sum("audience").over(group.orderBy("step")) * 2 >= F.sum("audience").over(group)
+    hold = F.expr("greatest(double(next_audience) / double(audience), 0) AS hold")
+    marked = steps.withColumn("upper", F.when(past_half, F.struct("step", hold)))
+    return marked.groupBy(*by).agg(F.min("upper")["hold"].alias("hold"), F.sum("cases").alias("cases"))
+
+
+def _total_error(predicted: Column) -> Column:
+    """Summed in thousandths, so that it doesn't depend on the order. Infinite if it is too large for that."""
+    error = F.abs(predicted - F.col("next_audience")).try_cast("decimal(38, 3)")
+    return F.coalesce(F.when(F.count(error) == F.count("*"), F.try_sum(error)).cast("double"), F.lit(float("inf")))
 
 
 def _log_bin(ratio: str, per_doubling: int, low: int, high: int) -> Column:

@@ -1,42 +1,41 @@
 """How many screen-weeks go with a title's audience, sales, run and genres."""
 
+from fractions import Fraction
+from itertools import product
+
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.operators import regression
-from reeltally.operators.genres import within_genres
 from reeltally.sources.scratch import checkpoint
 
 _RIDGE = 1e-4
+_GENRE_BUCKETS = 512
 
 
-def predict_newest_period(totals: DataFrame, films: DataFrame, genres: int = 24) -> DataFrame:
+def predict_newest_period(totals: DataFrame, films: DataFrame) -> DataFrame:
     """``predicted_screens`` for every row of the highest period, learnt from the lower periods.
 
-    Screens grow more slowly than audience, so the model is a ridge regression between logarithms, with an
-    indicator for each of the most common ``genres``. Should a straight line on sales do better on the
-    training rows, that line is used instead.
+    Screens grow more slowly than audience, so the model is a ridge regression between logarithms. Every genre
+    name is hashed to an indicator, so all count, however many there are. Should a straight line on sales do as
+    well on the training rows, that line is used instead.
     """
     newest = totals.agg(F.max("period")).first()[0]
     is_past = F.col("period") < F.lit(newest)
-    common = _common_genres(totals.where(is_past), films, genres)
+    bucket_of = f"genre -> pmod(hash(genre), {_GENRE_BUCKETS})"
+    buckets = F.expr(f"array_distinct(transform(array_compact(coalesce(genres, array())), {bucket_of})) AS buckets")
     rows = checkpoint(
         totals.join(films, "item_id", "left").select(
-            "period", "title", "screens", "sales", "audience", _features(common).alias("features")
+            "period", "title", "screens", "sales", "audience", _measured().alias("measured"), buckets
         )
     )
     predicted = _best_predictor(rows.where(is_past))
     return rows.where(~is_past).select("period", "title", "screens", predicted.alias("predicted_screens"))
 
 
-def _common_genres(totals: DataFrame, films: DataFrame, limit: int) -> list[str]:
-    counts = within_genres(totals, films).groupBy("genre").count()
-    return [row.genre for row in counts.orderBy(F.desc("count"), "genre").take(limit)]
-
-
-def _features(genres: list[str]) -> Column:
+def _measured() -> Column:
     age = "datediff(last_week, open_date)"
     days_on_chart = f"least({age} + 6, datediff(last_week + 3, trunc(last_week + 3, 'quarter')))"
     measured = [
@@ -48,44 +47,59 @@ def _features(genres: list[str]) -> Column:
         _log(f"{age} / 7"),
         "double(open_date IS NULL)",
     ]
-    indicators = F.transform(
-        F.lit(genres).cast("array<string>"),
-        lambda genre: F.array_contains("genres", genre).eqNullSafe(True).cast("double"),
-    )
-    return F.concat(F.expr(f"array({', '.join(measured)})"), indicators)
+    return F.expr(f"array({', '.join(measured)})")
 
 
 def _best_predictor(training: DataFrame) -> Column:
-    summary = training.agg(
-        F.count("*").alias("n"),
-        F.coalesce(regression.slope("sales", "screens"), F.lit(0.0)).alias("slope"),
-        F.coalesce(regression.intercept("sales", "screens"), F.avg("screens")).alias("intercept"),
-    ).first()
-    if summary.n == 0:
+    line = _fit_line(training)
+    if line is None:
         return F.lit(None).cast("double")
-    line = F.expr(f"greatest({_literal(summary.intercept)} + {_literal(summary.slope)} * sales, 0)")
     curve = _fit_curve(training)
     line_error, curve_error = training.agg(*(F.avg(F.abs(p - F.col("screens"))) for p in (line, curve))).first()
     return curve if curve_error < line_error else line
 
 
+def _fit_line(training: DataFrame) -> Column | None:
+    """The least-squares line from exact sums, which makes it repeatable without any rounding. None without rows."""
+    terms = [("sales", "1L"), ("screens", "1L"), ("sales", "sales"), ("sales", "screens")]
+    n, *parts = training.agg(F.count("*"), *(_product_sums(*term) for term in terms)).first()
+    if n == 0:
+        return None
+    x, y, xx, xy = (sum(int(part) << shift for part, shift in zip(sums, (64, 32, 32, 0))) for sums in parts)
+    slope = Fraction(n * xy - x * y, n * xx - x * x or 1)
+    return F.greatest(float((y - slope * x) / n) + float(slope) * F.col("sales"), F.lit(0.0))
+
+
+def _product_sums(a: str, b: str) -> Column:
+    """The sum of ``a * b`` in four parts, by 32-bit halves, since whole products could overflow a DECIMAL."""
+    halves = ([f"decimal(shiftright({name}, 32))", f"decimal({name} & {2**32 - 1})"] for name in (a, b))
+    return F.array(*(F.expr(f"sum(CAST({left} * {right} AS DECIMAL(38)))") for left, right in product(*halves)))
+
+
 def _fit_curve(training: DataFrame) -> Column:
     # A relative error costs more screens on a wide release, so these weigh more.
     examples = training.select(
-        array_to_vector(F.col("features")).alias("features"),
+        array_to_vector(F.col("measured")).alias("measured"),
+        F.col("buckets").cast("array<string>"),
         F.expr(f"{_log('screens')} AS label"),
         F.expr("sqrt(greatest(audience, 1)) AS weight"),
     )
-    model = LinearRegression(solver="normal", regParam=_RIDGE, weightCol="weight").fit(examples)
-    factors = ["1", *(f"features[{index}]" for index in range(model.numFeatures))]
-    weights = [model.intercept, *model.coefficients]
-    log_screens = " + ".join(f"{_literal(weight)} * {factor}" for weight, factor in zip(weights, factors))
-    return F.expr(f"least(expm1(greatest({log_screens}, 0)), pow(2, 63))")
+    indicators = CountVectorizerModel.from_vocabulary([str(n) for n in range(_GENRE_BUCKETS)], "buckets", "genres")
+    assembler = VectorAssembler(inputCols=["genres", "measured"], outputCol="features")
+    ridge = LinearRegression(solver="normal", regParam=_RIDGE, weightCol="weight")
+    model = ridge.fit(assembler.transform(indicators.transform(examples)))
+
+    weights = [_shortened(weight) for weight in model.coefficients.toArray()]
+    of_bucket = F.expr(f"array({', '.join(f'{weight:e}' for weight in weights[:_GENRE_BUCKETS])})")
+    log_screens = F.aggregate("buckets", F.lit(_shortened(model.intercept)), lambda so_far, n: so_far + of_bucket[n])
+    for index, weight in enumerate(weights[_GENRE_BUCKETS:]):
+        log_screens += weight * F.col("measured")[index]
+    return F.least(F.expm1(F.greatest(log_screens, F.lit(0.0))), F.lit(2.0**63))
 
 
-def _literal(weight: float) -> str:
+def _shortened(weight: float) -> float:
     """Sums differ in their last bits with the partitioning; cutting weights short keeps predictions identical."""
-    return f"{weight:.5e}"
+    return float(f"{weight:.5e}")
 
 
 def _log(value: str) -> str:

@@ -103,3 +103,55 @@ def test_forecasts_do_not_look_ahead(spark):
     other_future = weekly.withColumn("audience", F.col("audience") * F.when(known, 1).otherwise(3))
     first, second = (forecast_next_week(rows, date(2020, 1, 1)).where(known) for rows in (weekly, other_future))
     assert values(first.drop("next_audience")) == values(second.drop("next_audience"))
+
+
+def two_week_runs(spark, past, scored):
+    """Cases of (audience, screens, next audience) in 2019 and in 2020, each in an area of its own."""
+    rows = [
+        entry(area, 1, first_week + later, "A", audience, area_id=area, screens=screens)
+        for first_week, cases in ((10, past), (60, scored))
+        for area, (now, screens, following) in enumerate(cases)
+        for later, audience in enumerate((now, following))
+    ]
+    forecast = forecast_next_week(frame(spark, rows, CHART_ENTRIES), date(2020, 1, 1))
+    return [predicted for _, predicted in values(forecast, "area_id", "predicted_audience")]
+
+
+def test_sixfold_growth_is_learnt(spark):
+    assert two_week_runs(spark, [(n, 2, 6 * n) for n in range(1, 1201)], [(350, 2, 2100)]) == [2100]
+
+
+def test_hits_weigh_as_much_as_their_audience(spark):
+    halving_hits = [(10**9, 10**7, 10**9 // 2)] * 30
+    doubling_others = [(2 * 10**6, 2 * 10**4, 4 * 10**6)] * 300
+    assert two_week_runs(spark, halving_hits + doubling_others, [(1000, 10, 0)]) == [500]
+
+
+def test_a_thin_segment_moves_smoothly_from_the_overall_holdover_to_its_own(spark):
+    steady = [(1000, 10, 1000)] * 500
+    twenty_crowded, sixty_empty = [(1000, 1, 3000)] * 20, [(1000, 100, 200)] * 60
+    scored = [(1000, 10, 0), (1000, 1, 0), (1000, 100, 0)]
+    assert two_week_runs(spark, steady + twenty_crowded + sixty_empty, scored) == pytest.approx([1000, 2000, 400])
+
+
+def test_screens_on_a_straight_line_are_predicted_without_loss(spark):
+    rows = [
+        stored(20191 + (n >= 1200), f"Film {n}", sales=7001 * n + 2**40, screens=13 * n + 5) for n in range(1250)
+    ]
+    result = predict_newest_period(frame(spark, rows, STORED_TOTALS), frame(spark, [], FILM_CATALOG))
+    assert max(abs(row.predicted_screens - row.screens) for row in result.collect()) < 1e-6
+
+
+def test_rare_genres_inform_the_screens_as_well_as_common_ones(spark):
+    def screens(genre):
+        return 1000 if genre >= 30 else 10
+
+    films = [{"item_id": str(genre), "genres": [f"Genre {genre}"]} for genre in range(36)]
+    rows = [
+        stored(20192 - bool(copy), f"{genre}-{copy}", item_id=str(genre), screens=screens(genre))
+        for genre in range(36)
+        for copy in range(5 if genre >= 30 else 40)
+    ]
+    result = predict_newest_period(frame(spark, rows, STORED_TOTALS), frame(spark, films, FILM_CATALOG))
+    rare = [row.predicted_screens for row in result.collect() if row.screens == 1000]
+    assert np.median(rare) == pytest.approx(1000, rel=0.01)
