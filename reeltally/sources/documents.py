@@ -21,21 +21,24 @@ def decode(responses: DataFrame, document: DocumentFormat) -> DataFrame:
     A body that fits the declared schema is parsed once. Only the others are looked at again, to tell
     broken JSON from sound JSON of another shape.
     """
-    typed = _parse_enclosed(document.layout.format(element=document.element))
+    layout = document.layout.format(element=document.element).replace("STRUCT<", "STRUCT<seal: STRING, ", 1)
+    typed = _parse_sealed(layout, """'{"seal":"', seal, '"}'""")
+    untyped = _parse_sealed("STRING", """'"', seal, '"'""")
+    sealed = responses.selectExpr("*", "md5(body) AS seal")
     # Later filters would be pushed through a plain projection and parse again; a generator stops them.
-    parsed = responses.selectExpr("*", f"explode(array(IF(status = {HTTP_OK}, {typed}, NULL))) AS parsed")
+    parsed = sealed.selectExpr("*", f"explode(array(IF(status = {HTTP_OK}, {typed}, NULL))) AS parsed")
     judged = parsed.selectExpr(
         "*",
-        "get(parsed.bodies, 0) AS document",
+        "get(parsed.bodies, 1) AS document",
         f"""CASE
             WHEN status IS DISTINCT FROM {HTTP_OK} THEN 'bad_status'
-            WHEN {_is_whole("parsed")} THEN NULL
-            WHEN exists(array({_parse_enclosed("STRING")}), untyped -> {_is_whole("untyped")}) THEN NULL
+            WHEN {_is_whole("parsed", ".seal")} THEN NULL
+            WHEN exists(array({untyped}), untyped -> {_is_whole("untyped")}) THEN NULL
             ELSE 'bad_json'
         END AS failure""",
     )
     return judged.selectExpr(
-        "* EXCEPT (parsed)",
+        "* EXCEPT (parsed, seal)",
         f"""CASE
             WHEN failure IS NOT NULL THEN NULL
             WHEN parsed.misfit IS NULL THEN document.{document.list_path}
@@ -49,11 +52,16 @@ def raw_elements(document: DocumentFormat) -> str:
     return f"from_json(body, '{document.layout.format(element='STRING')}').{document.list_path}"
 
 
-def _parse_enclosed(body_type: str) -> str:
-    """Parse ``body`` inside an enclosing object, since ``from_json`` ignores text after a first value."""
-    enclosed = """concat('{"bodies":[', body, '],"closed":true}')"""
-    return f"from_json({enclosed}, 'bodies ARRAY<{body_type}>, closed BOOLEAN, misfit STRING', {_STRICT_JSON})"
+def _parse_sealed(body_type: str, seal: str) -> str:
+    """Parse ``body`` as the middle one of three array elements, since ``from_json`` ignores text after a first value.
+
+    Its neighbours hold the body's own digest, which the body cannot contain. So if both come back in one array,
+    the body has not closed that array itself.
+    """
+    enclosed = f"""concat('{{"bodies":[', {seal}, ',', body, ',', {seal}, ']}}')"""
+    return f"from_json({enclosed}, 'bodies ARRAY<{body_type}>, misfit STRING', {_STRICT_JSON})"
 
 
-def _is_whole(parsed: str) -> str:
-    return f"{parsed}.misfit IS NULL AND {parsed}.closed AND size({parsed}.bodies) = 1"
+def _is_whole(parsed: str, seal_field: str = "") -> str:
+    seals = (f"get({parsed}.bodies, {place}){seal_field} = seal" for place in (0, 2))
+    return f"{parsed}.misfit IS NULL AND size({parsed}.bodies) = 3 AND {' AND '.join(seals)}"

@@ -22,6 +22,9 @@ from tests.support import (
 
 SOUND = chart_body(1, [listing("Winter's End")])
 
+ENDINGS = ['],"x":[1', '],"closed":true} <html>junk', "]}", ',{"seal":"guess"}]}']
+CLOSING_THEIR_WRAPPER = [*(SOUND + ending for ending in ENDINGS), f'1],"bodies":[{{}},{SOUND}']
+
 
 def lines_of(spark, *bodies):
     return chart_lines(frame(spark, [chart_response(n, body) for n, body in enumerate(bodies)], CHART_PAYLOADS))
@@ -31,6 +34,7 @@ def test_broken_json_is_told_from_json_of_another_shape(spark):
     broken = [None, "", "  ", "<html>", SOUND[:-1], SOUND + "}", SOUND + "]", SOUND + " x", SOUND + SOUND]
     broken += [f"{SOUND},{SOUND}", SOUND.replace('"openDt"', "'openDt'"), SOUND.replace('"900"', "NaN")]
     broken += [chart_body(1, "none")[:-1], SOUND.replace("Winter", "Win\tter")]
+    broken += CLOSING_THEIR_WRAPPER
     other_shape = ["null", "12", '"text"', "[]", f"[{SOUND}]", "{}", '{"boxOfficeResult": 1}']
     other_shape += [chart_body(1, None), chart_body(1, "[]"), chart_body(1, listing("A"))]
     expected = dict.fromkeys(broken, "bad_json") | dict.fromkeys(other_shape, "no_list")
@@ -40,6 +44,16 @@ def test_broken_json_is_told_from_json_of_another_shape(spark):
     assert dict(values(rejects, "raw_text", "reason")) == expected
 
 
+def test_a_body_that_closes_its_wrapper_is_rejected_and_never_loaded(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path,
+        chart_payloads=[chart_response(n, body) for n, body in enumerate(CLOSING_THEIR_WRAPPER)],
+        detail_payloads=[detail_response(n, "A", detail_body("SF") + ending) for n, ending in enumerate(ENDINGS)],
+    )
+    assert values(ingest.rejected_detail_payloads(spark, data_dir), "reason") == [("bad_json",)] * len(ENDINGS)
+    assert loads.load_quarter_totals(spark, data_dir).isEmpty()
+
+
 def test_a_failed_status_rejects_a_sound_body(spark):
     responses = [chart_response(1, SOUND, status=500), chart_response(2, SOUND, status=None)]
     lines = chart_lines(frame(spark, responses, CHART_PAYLOADS))
