@@ -59,20 +59,28 @@ def chart_request_plan(responses: DataFrame, entries: DataFrame, start: date, en
     )
 
 
-def missing_weeks(entries: DataFrame) -> DataFrame:
-    """The unbroken spans of weeks without an entry that lie between an area's first and last chart.
+def missing_weeks(deliveries: DataFrame, start: date | None = None, end: date | None = None) -> DataFrame:
+    """The unbroken spans of weeks for which an area has no ``usable`` one among its ``deliveries``.
 
-    The window sees one row per week of an area.
+    An area is due from its first to its last delivered ``week_start``, usable or not, or from the week of
+    ``start`` and to the week of ``end`` where these are given. An area is reduced to one date per week first.
     """
-    charts = entries.select("area_id", monday_of("week_start").alias("monday")).dropna().distinct()
+    weeks = deliveries.groupBy("area_id", monday_of("week_start").alias("monday")).agg(F.max("usable").alias("usable"))
+    areas = weeks.groupBy("area_id").agg(
+        F.coalesce(monday_of(F.lit(start).cast("date")), F.min("monday")).alias("first_due"),
+        F.coalesce(monday_of(F.lit(end).cast("date")), F.max("monday")).alias("last_due"),
+        F.collect_list(F.when(F.col("usable"), F.col("monday"))).alias("charted"),
+    )
+    # A post just outside either end turns leading and trailing gaps into gaps between two posts.
+    posts = "array(first_due - 7, last_due + 7) || filter(charted, monday -> monday BETWEEN first_due AND last_due)"
     before = F.lag("monday").over(Window.partitionBy("area_id").orderBy("monday"))
-    spans = charts.withColumn("before", before).selectExpr(
+    spans = areas.selectExpr("area_id", f"explode({posts}) AS monday").withColumn("before", before)
+    return spans.where("monday > before + 7").selectExpr(
         "area_id",
         "before + 7 AS first_week",
         "monday - 7 AS last_week",
         "datediff(monday, before) DIV 7 - 1 AS weeks",
     )
-    return spans.where("weeks > 0")
 
 
 def detail_fetch_plan(totals: DataFrame, answers: DataFrame, calls_per_day: int = DAILY_CALL_LIMIT) -> DataFrame:

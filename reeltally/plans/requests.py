@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from reeltally.operators import requests
-from reeltally.operators.arrivals import ARRIVAL, CHART_PLACE, drop_copied_entries, usable_entries
+from reeltally.operators.arrivals import ARRIVAL, CHART_PLACE, drop_copied_entries
 from reeltally.operators.combine import stack
 from reeltally.sources import inputs
 from reeltally.sources.charts import chart_lines, good_entries
@@ -31,14 +31,18 @@ def sampled_weeks(
     return selected.select(*ARRIVAL, *CHART_PLACE, "audience", "requests", "date_key")
 
 
-def missing_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the weeks to request again: gaps in an area's charts that neither feed fills with a usable entry.
+def missing_weeks(spark: SparkSession, data_dir: str, start: date | None = None, end: date | None = None) -> DataFrame:
+    """Find the weeks to request again: those in which neither feed has a usable entry for an area.
 
-    Unlike the request plan, this sees through responses that had status 200 but a useless body.
+    Unless ``start`` or ``end`` is given, an area is checked from the first to the last week that was requested or
+    delivered for it, failed responses included. Unlike the request plan, this sees through responses that had
+    status 200 but a useless body.
     """
+    requested = inputs.chart_payloads(spark, data_dir).selectExpr("area_id", "request_date AS week_start")
     documents = good_entries(chart_lines(inputs.chart_payloads(spark, data_dir, spread=True)))
-    rows = usable_entries(inputs.chart_entries(spark, data_dir), "title")
-    return requests.missing_weeks(stack([documents, rows]))
+    entries = stack([documents, inputs.chart_entries(spark, data_dir)])
+    delivered = entries.selectExpr("area_id", "week_start", "title IS NOT NULL AS usable")
+    return requests.missing_weeks(stack([requested, delivered]), start, end)
 
 
 def detail_fetch_plan(spark: SparkSession, data_dir: str, calls_per_day: int = requests.DAILY_CALL_LIMIT) -> DataFrame:

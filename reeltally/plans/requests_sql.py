@@ -44,9 +44,14 @@ charts AS (
     UNION
     SELECT area_id, date_trunc('week', week_start) FROM chart_entries WHERE title IS NOT NULL
 ),
+due AS (
+    SELECT * FROM charts
+    UNION SELECT area_id, date_trunc('week', request_date) FROM chart_payloads
+    UNION SELECT area_id, date_trunc('week', week_start) FROM chart_entries
+),
 absent AS (
     SELECT area_id, unnest(generate_series(min(monday), max(monday), INTERVAL 7 DAY)) AS monday
-    FROM charts
+    FROM due
     GROUP BY area_id
     EXCEPT
     SELECT * FROM charts
