@@ -6,12 +6,13 @@ after a newer one is therefore counted twice; new loads should use ``first_arriv
 
 The rule is sequential, so each area's history is cut into *stretches* of a bounded number of responses,
 and tasks replay stretches side by side. Nearly every history is a single stretch. In longer ones a stretch
-starts from the memory that the earlier stretches left in the pass before, and passes repeat until no
-memory changes. Each pass settles at least one more stretch, so the outcome is exactly the sequential one;
-in practice a wrong memory soon fades, and half a dozen passes settle hundreds of stretches.
+starts from the memory that the earlier stretches have left so far, and is replayed only if that memory changes.
+Each pass settles at least one more stretch, so the outcome is exactly the sequential one; in practice a wrong
+memory soon fades, and half a dozen shrinking passes settle hundreds of stretches.
 """
 
 from collections.abc import Iterator
+from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -24,8 +25,9 @@ from reeltally.operators.ranking import number_rows
 from reeltally.operators.totals import SUMMED
 from reeltally.session import ship_with_tasks
 from reeltally.sources.charts import chart_lines, good_entries
+from reeltally.sources.parquet import publish
 from reeltally.sources.schemas import MEASURES
-from reeltally.sources.scratch import broadcast_if_small, checkpoint, materialize
+from reeltally.sources.scratch import broadcast_if_small, checkpoint, fresh_folder, materialize
 
 ship_with_tasks(__name__)
 
@@ -53,8 +55,7 @@ def accepted_entries(
     numbered = number_rows(deliveries.join(long_histories, _HISTORY, "left_semi"), ["batch_seq"], _HISTORY)
     stretches = numbered.select("batch_seq", F.ceil(F.col("pos") / responses_per_stretch).alias("stretch"))
     entries = materialize(entries.join(stretches, "batch_seq", "left").fillna({"stretch": 0}))
-    memory = _settled_memory(entries.where(F.col("stretch") > 0).select(*_MEMORY, *ARRIVAL))
-    return _replay(stack([entries, memory])).drop("stretch")
+    return stack([_replay(entries.where("stretch = 0")), _settle(entries.where("stretch > 0"))]).drop("stretch")
 
 
 def requested_entries(responses: DataFrame) -> DataFrame:
@@ -64,14 +65,22 @@ def requested_entries(responses: DataFrame) -> DataFrame:
 
 
 def guard_drift(entries: DataFrame, accepted: DataFrame) -> DataFrame:
-    """The areas, weeks and titles for which the guard counted anything other than the first arrival alone."""
-    verdicts = stack([entries, accepted.selectExpr(*CHART_PLACE, "audience AS accepted_audience")])
-    compared = verdicts.groupBy(*CHART_PLACE).agg(
-        F.count("accepted_audience").alias("times_counted"),
-        total("accepted_audience").alias("counted_audience"),
-        F.min_by("audience", F.when(F.isnotnull("batch_seq"), F.struct(*ARRIVAL))).alias("first_audience"),
-    )
-    return compared.where("times_counted <> 1 OR counted_audience <> first_audience")
+    """The areas, weeks and titles for which the guard counted anything other than the first arrival alone.
+
+    Each measure is given as ``counted_<measure>`` and ``first_<measure>``. As in the totals, the counted lifetime
+    audience is the last one accepted, and the other three are sums.
+    """
+    verdicts = stack([entries.withColumn("accepted", F.lit(False)), accepted.withColumn("accepted", F.lit(True))])
+    arrival = F.struct(*ARRIVAL)
+    counted = {name: total(f"IF(accepted, {name}, 0)") for name in SUMMED}
+    counted["audience_cum"] = F.max_by("audience_cum", F.when(F.col("accepted"), arrival))
+    sides = [
+        value.alias(f"{side}_{name}")
+        for name in MEASURES
+        for side, value in (("counted", counted[name]), ("first", F.min_by(name, arrival)))
+    ]
+    compared = verdicts.groupBy(*CHART_PLACE).agg(F.count_if("accepted").alias("times_counted"), *sides)
+    return compared.where(" OR ".join(["times_counted <> 1", *(f"counted_{name} <> first_{name}" for name in MEASURES)]))
 
 
 def guarded_totals(accepted: DataFrame) -> DataFrame:
@@ -85,21 +94,33 @@ def guarded_totals(accepted: DataFrame) -> DataFrame:
     )
 
 
-def _settled_memory(entries: DataFrame) -> DataFrame:
-    """What the guard remembers as each stretch begins, as far as it could stop one of its entries."""
+def _settle(entries: DataFrame) -> DataFrame:
+    """The accepted entries of histories with several stretches. Each stretch's last replay stands."""
+    spark = entries.sparkSession
+    folder = fresh_folder(spark, "replays")
     listed = checkpoint(entries.select(_MEMORY).distinct())
-    history = Window.partitionBy(*_HISTORY, "title").orderBy("stretch")
-    inherited = F.last("left_week", ignorenulls=True).over(history.rangeBetween(Window.unboundedPreceding, -1))
     left_week = F.max_by("show_range", F.struct(*ARRIVAL)).alias("left_week")
-    memory = listed.limit(0)
-    while True:
-        left_behind = _replay(stack([entries, memory])).groupBy(*_STRETCH, "title").agg(left_week)
-        recalled = stack([listed, left_behind]).withColumn("inherited", inherited)
-        revised = checkpoint(recalled.where("show_range = inherited").select(_MEMORY))
+    memory, due, standing = listed.limit(0), entries, []
+    for replay in count():
+        accepted = publish(_replay(due), f"{folder}/replay={replay}").withColumn("replay", F.lit(replay))
+        left_behind = checkpoint(stack([*standing, accepted.groupBy(*_STRETCH, "replay", "title").agg(left_week)]))
+        revised = checkpoint(_inherited_memory(listed, left_behind))
         changes = memory.union(revised).groupBy(*_MEMORY).count().where("count = 1")
-        if changes.isEmpty():
-            return revised
-        memory = revised
+        unsettled = materialize(changes.select(_STRETCH).distinct())
+        if unsettled.isEmpty():
+            replays = spark.read.schema(accepted.schema).parquet(folder)
+            latest = left_behind.select(*_STRETCH, "replay").distinct()
+            return replays.join(latest, latest.columns, "left_semi").select(entries.columns)
+        memory, standing = revised, [left_behind.join(unsettled, _STRETCH, "left_anti")]
+        due = stack([entries, memory]).join(unsettled, _STRETCH, "left_semi")
+
+
+def _inherited_memory(listed: DataFrame, left_behind: DataFrame) -> DataFrame:
+    """What the guard remembers as each stretch begins, as far as it could stop one of its entries."""
+    history = Window.partitionBy(*_HISTORY, "title").orderBy("stretch")
+    inherited = F.last("left_week", ignorenulls=True).over(history.rangeBetween(Window.unboundedPreceding, -1))
+    recalled = stack([listed, left_behind]).withColumn("inherited", inherited)
+    return recalled.where("show_range = inherited").select(_MEMORY)
 
 
 def _replay(rows: DataFrame) -> DataFrame:
