@@ -48,6 +48,9 @@ _JOB_MODULES = (
     genre_streams,
     week_streams,
 )
+# From Python these have defaults for trying a job out. A command must name what it looks up, writes or replaces.
+_ALWAYS_ASKED = {"out_dir", "table_dir", "title"}
+
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: job
     for module in _JOB_MODULES
@@ -87,11 +90,12 @@ def _add_options(command: argparse.ArgumentParser, target: Callable, prefix: str
             _add_options(command, parameter.annotation, f"{name}_")
             continue
         has_plain_default = isinstance(parameter.default, (int, float, str, date, tuple))
+        is_asked = name in _ALWAYS_ASKED or name == "period" and has_plain_default
         command.add_argument(
             "--" + name.replace("_", "-"),
-            required=parameter.default is parameter.empty,
+            required=parameter.default is parameter.empty or is_asked,
             default=argparse.SUPPRESS,
-            help=f"default: {parameter.default}" if has_plain_default else None,
+            help=f"default: {parameter.default}" if has_plain_default and not is_asked else None,
             **_value_reader(parameter.annotation),
         )
 

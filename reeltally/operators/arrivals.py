@@ -5,6 +5,7 @@ area, week and film under a later ``batch_seq``, possibly with other numbers; th
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reeltally.functions.dates import period_of_week
 from reeltally.operators.ranking import top_per_group
@@ -44,6 +45,19 @@ def first_arrivals(entries: DataFrame, key: str = "title") -> DataFrame:
     return assign_period(top_per_group(usable, [*CHART, key], ARRIVAL, 1).drop("pos"))
 
 
+def in_instalments(deliveries: DataFrame, count: int) -> list[DataFrame]:
+    """All deliveries in ``count`` rising ranges of ``batch_seq``, of about equal size."""
+    if count < 1:
+        raise ValueError(f"Cannot make {count} instalments")
+    shares = [number / count for number in range(1, count)]
+    cuts = shares and deliveries.agg(F.percentile_approx("batch_seq", shares)).first()[0]
+    instalments = []
+    for cut in cuts or []:
+        instalments.append(deliveries.where(F.col("batch_seq") <= cut))
+        deliveries = deliveries.where(F.col("batch_seq") > cut)
+    return [*instalments, deliveries]
+
+
 def _all_present(*columns: str) -> str:
     """Unlike ``dropna``, this condition is pushed down to the scan."""
     return " AND ".join(f"{name} IS NOT NULL" for name in columns)

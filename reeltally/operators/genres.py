@@ -62,10 +62,8 @@ def audience_share(weekly: DataFrame, films: DataFrame) -> DataFrame:
     return shares.where(F.isnotnull("genre")).drop("counted_once")
 
 
-def refresh_genres(catalog: DataFrame, fresh: DataFrame) -> DataFrame:
-    """Upsert fresh genre lists into a catalog; ``action`` is ``inserted``, ``updated`` or ``unchanged``."""
-    stored = catalog.select("item_id", F.col("genres").alias("stored"), F.lit(True).alias("known"))
-    both = stored.join(fresh.select("item_id", F.col("genres").alias("fresh")), "item_id", "full_outer")
-    genres = F.coalesce("fresh", "stored")
-    action = F.when(F.isnull("known"), "inserted").when(genres.eqNullSafe(F.col("stored")), "unchanged")
-    return both.select("item_id", genres.alias("genres"), action.otherwise("updated").alias("action"))
+def changed_genres(catalog: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The fresh genre lists that differ from the catalog's, with the ``action`` ``inserted`` or ``updated``."""
+    stored = catalog.select("item_id", F.col("genres").alias("stored"), F.lit("updated").alias("action"))
+    changed = fresh.join(stored, "item_id", "left").where("genres IS DISTINCT FROM stored")
+    return changed.select("item_id", "genres", "action").fillna({"action": "inserted"})

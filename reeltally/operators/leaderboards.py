@@ -14,7 +14,7 @@ from reeltally.operators.ranking import (
     top_per_group,
     top_per_period,
 )
-from reeltally.sources.scratch import broadcast_if_small
+from reeltally.sources.scratch import broadcast_if_small, materialize
 
 
 def pool_order() -> Order:
@@ -94,5 +94,30 @@ def leaderboard_moves(totals: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
+def chart_history(weekly: DataFrame) -> DataFrame:
+    """One row per title over all its weeks, whatever quarter they lie in.
+
+    A week's titles are ranked by their audience over all areas, ties by title. A *run* is a stretch of a title's
+    successive weeks that are seven days apart. Areas are summed first, so a window holds one row per week.
+    """
+    sums = materialize(weekly.groupBy("week_start", "title").agg(*totals_of("audience")))
+    ranked = number_rows(sums, by_audience("title"), ["week_start"])
+    life = Window.partitionBy("title").orderBy("week_start")
+    goes_on = F.datediff("week_start", F.lag("week_start").over(life)).eqNullSafe(7)
+    runs = ranked.withColumn("run_start", F.when(~goes_on, F.col("week_start")))
+    runs = runs.withColumn("run_start", F.max("run_start").over(life))
+    return runs.groupBy("title").agg(
+        F.min("week_start").alias("first_week"),
+        F.max("week_start").alias("last_week"),
+        F.count("*").alias("weeks"),
+        F.expr("max(datediff(week_start, run_start) DIV 7 + 1) AS longest_run"),
+        *totals_of("audience"),
+        F.min_by("audience", "week_start").alias("opening_audience"),
+        F.min("pos").alias("best_pos"),
+        F.min_by("week_start", F.struct("pos", "week_start")).alias("best_week"),
+        F.count_if(F.col("pos") <= 10).alias("top_ten_weeks"),
+    )
+
+
 def _as_report(leaders: DataFrame, *columns: str) -> DataFrame:
     return leaders.select(*columns, "audience", format_thousands("audience").alias("audience_text"))

@@ -4,6 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
+from reeltally.operators.genres import count_genres
 from reeltally.sources.schemas import no_rows
 from reeltally.sources.scratch import checkpoint
 
@@ -51,6 +52,11 @@ def genre_matrix(counts: DataFrame) -> DataFrame:
     return pivot_genres(counts, {genre: genre_column(genre) for genre in sorted(genres_in(counts))})
 
 
+def films_by_genre(totals: DataFrame, films: DataFrame) -> DataFrame:
+    """The matrix of each stored quarter's films, by their genre lists in ``films``."""
+    return genre_matrix(with_every_period(count_genres(totals, films, "period"), totals))
+
+
 def matrix_cells(matrix: DataFrame) -> DataFrame:
     """A wide matrix as one ``(period, genre, n)`` row per cell, empty cells included."""
     if matrix.columns == ["period"]:

@@ -15,6 +15,7 @@ from reeltally.functions.dates import period_label
 from reeltally.functions.numbers import totals_of
 from reeltally.operators.arrivals import first_arrivals
 from reeltally.sources.schemas import STORED_TOTALS, column_names, no_rows
+from reeltally.sources.scratch import try_broadcast
 
 SUMMED = ["audience", "sales", "screens"]
 TOTALS_COLUMNS = column_names(STORED_TOTALS)
@@ -25,6 +26,7 @@ MERGEABLE_TOTALS = (
 DISPLAY_NAMES = {"title": "film_title", "open_date": "release_date", "audience": "admissions"}
 
 _DESCRIBED_BY = {"title": "item_id", "item_id": "title"}
+_MAX_BROADCAST_TITLES = 500_000
 
 
 def period_totals(entries: DataFrame, key: str = "title") -> DataFrame:
@@ -33,9 +35,18 @@ def period_totals(entries: DataFrame, key: str = "title") -> DataFrame:
 
 
 def merge_totals(totals: DataFrame, weekly: DataFrame, also_sum: Sequence[str] = ()) -> DataFrame:
-    """Upsert weekly entries that were not counted yet: insert new titles and add to known ones."""
+    """Upsert weekly entries that were not counted yet: insert new titles and add to known ones.
+
+    If the entries have few enough titles to broadcast their hashes, only the stored rows with these are combined
+    with them, and all others pass through without a sort or a shuffle.
+    """
     added = entry_totals(weekly).selectExpr(totals.columns)
-    return combine_totals(totals.unionByName(added), also_sum=also_sum)
+    row_hash = F.xxhash64("period", "title")
+    touched = try_broadcast(weekly.select(row_hash.alias("touched")).distinct(), _MAX_BROADCAST_TITLES)
+    if touched is None:
+        return combine_totals(totals.unionByName(added), also_sum=also_sum)
+    matched, others = (totals.join(touched, row_hash == F.col("touched"), how) for how in ("left_semi", "left_anti"))
+    return combine_totals(matched.unionByName(added), also_sum=also_sum).unionByName(others)
 
 
 def entry_totals(weekly: DataFrame) -> DataFrame:

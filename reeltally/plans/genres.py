@@ -14,7 +14,7 @@ from reeltally.sources.charts import chart_lines, good_entries
 from reeltally.sources.details import current_genres
 from reeltally.sources.parquet import publish, stack_period_tables, write_period_tables
 from reeltally.sources.scratch import output_folder
-from reeltally.stores.genres import DEFAULT_SHARDS, CatalogStore
+from reeltally.stores.genres import CatalogStore
 
 PIVOT_GENRES = ("Action", "Animation", "Comedy", "Drama", "SF", "Western")
 
@@ -24,10 +24,8 @@ def wide_genre_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Genres come from each film's newest usable detail response. Release dates play no role.
     """
-    totals = inputs.stored_totals(spark, data_dir)
     films = current_genres(inputs.detail_payloads(spark, data_dir, spread=True))
-    counts = genres.count_genres(totals, films, "period")
-    return matrix.genre_matrix(matrix.with_every_period(counts, totals))
+    return matrix.films_by_genre(inputs.stored_totals(spark, data_dir), films)
 
 
 def genre_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -49,9 +47,7 @@ def stack_genre_tables(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     The tables are ``<out_dir>/genres_<period>``. The matrix is returned cell by cell.
     """
-    totals = inputs.stored_totals(spark, data_dir)
-    counts = genres.count_genres(totals, inputs.film_catalog(spark, data_dir), "period")
-    wide = matrix.genre_matrix(matrix.with_every_period(counts, totals))
+    wide = matrix.films_by_genre(inputs.stored_totals(spark, data_dir), inputs.film_catalog(spark, data_dir))
     paths = write_period_tables(wide, f"{output_folder(spark, out_dir)}/genres_")
     return matrix.matrix_cells(stack_period_tables(spark, paths))
 
@@ -95,14 +91,13 @@ def payloads_to_genre_counts(spark: SparkSession, data_dir: str, out_dir: str |
     return publish(counts, f"{output_folder(spark, out_dir)}/genre_counts")
 
 
-def refresh_film_catalog(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, shards: int = DEFAULT_SHARDS
-) -> DataFrame:
+def refresh_film_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Upsert landed film details into the stored genre catalog, so that reports need not fetch them again.
 
     The store in ``out_dir`` starts as a copy of the film catalog. A rerun leaves the same genres.
     """
-    store = CatalogStore(spark, output_folder(spark, out_dir), shards)
-    store.seed(inputs.film_catalog(spark, data_dir))
+    store = CatalogStore(spark, output_folder(spark, out_dir))
+    if store.films.log.next_run() == 0:
+        store.seed(inputs.film_catalog(spark, data_dir))
     store.refresh(inputs.detail_payloads(spark, data_dir, spread=True))
     return store.read()

@@ -8,21 +8,22 @@ from pyspark.sql import functions as F
 
 from reeltally.functions.dates import quarter_of, week_starts_of
 from reeltally.operators import repeat_guard
-from reeltally.operators.arrivals import ARRIVAL, CHART_PLACE, first_arrivals, usable_entries
+from reeltally.operators.arrivals import ARRIVAL, CHART_PLACE, first_arrivals, in_instalments, usable_entries
 from reeltally.operators.totals import TOTALS_COLUMNS, period_totals, with_merge_action
 from reeltally.sources import inputs
 from reeltally.sources.charts import ENTRY_COLUMNS, chart_lines, chart_rejects, good_entries
 from reeltally.sources.parquet import PartitionedTable, publish, publish_by_period
 from reeltally.sources.schemas import MEASURES, STORED_TOTALS
 from reeltally.sources.scratch import materialize, output_folder
-from reeltally.stores.totals import TotalsStore
+from reeltally.stores.totals import ResponseTotalsStore, TotalsStore
 
 
 def load_quarter_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load chart responses into a table of totals per quarter and title.
 
     The table is ``<out_dir>/totals``. Bad input goes to ``<out_dir>/quarantine`` and never stops the rest.
-    The quarters that occur are replaced, so a rerun leaves the same table.
+    The quarters that occur are replaced, so a rerun leaves the same table. To add a few more weeks to a quarter,
+    use ``upsert_chart_responses`` instead.
     """
     out_dir = output_folder(spark, out_dir)
     lines = chart_lines(inputs.chart_payloads(spark, data_dir, spread=True))
@@ -55,6 +56,23 @@ def merge_quarter_totals(spark: SparkSession, data_dir: str, out_dir: str | None
     return with_merge_action(store.read())
 
 
+def upsert_chart_responses(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, instalments: int = 2
+) -> DataFrame:
+    """Upsert chart responses into existing quarter totals, counting no week twice.
+
+    The store in ``out_dir`` starts as a copy of the stored totals, and its table is ``<out_dir>/totals``. Responses
+    are applied in ``instalments`` runs over rising ranges of ``batch_seq``, so a stop undoes at most one. Rejects
+    gather in ``<out_dir>/quarantine``. Responses that the store has had before change nothing.
+    """
+    store = ResponseTotalsStore(spark, output_folder(spark, out_dir))
+    if store.totals.begin() == 0:
+        store.seed(inputs.stored_totals(spark, data_dir))
+    for responses in in_instalments(inputs.chart_payloads(spark, data_dir, spread=True), instalments):
+        store.load_responses(responses)
+    return store.read().select(TOTALS_COLUMNS)
+
+
 def resume_quarter_load(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, through: int | None = None
 ) -> DataFrame:

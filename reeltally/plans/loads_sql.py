@@ -6,8 +6,7 @@ LOAD_QUARTER_TOTALS = f"WITH {WEEKLY_FROM_RESPONSES}, {TOTALS} SELECT * FROM tot
 
 RESUME_QUARTER_LOAD = f"WITH {WEEKLY}, {TOTALS} SELECT * FROM totals"
 
-MERGE_QUARTER_TOTALS = f"""
-WITH {WEEKLY}, {TOTALS}
+_MERGED = """
 SELECT period, title,
     CASE WHEN s.title IS NULL THEN t.item_id ELSE s.item_id END AS item_id,
     CASE WHEN s.title IS NULL THEN t.open_date ELSE s.open_date END AS open_date,
@@ -22,6 +21,10 @@ SELECT period, title,
 FROM stored_totals s FULL JOIN totals t USING (period, title)
 """
 
+MERGE_QUARTER_TOTALS = f"WITH {WEEKLY}, {TOTALS} {_MERGED}"
+
+UPSERT_CHART_RESPONSES = f"WITH {WEEKLY_FROM_RESPONSES}, {TOTALS} SELECT * EXCLUDE (action) FROM ({_MERGED})"
+
 RELOAD_ONE_QUARTER = f"""
 WITH {WEEKLY}, {TOTALS}
 SELECT * FROM stored_totals WHERE period <> 20192

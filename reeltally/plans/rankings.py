@@ -13,19 +13,19 @@ from reeltally.sources.parquet import publish
 from reeltally.sources.scratch import output_folder
 
 
-def quarter_leaderboard(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def quarter_leaderboard(spark: SparkSession, data_dir: str, k: int = 10, totals_dir: str | None = None) -> DataFrame:
     """Report the ``k`` titles with the largest audience in each stored quarter."""
-    return leaderboards.period_leaderboard(inputs.stored_totals(spark, data_dir), k)
+    return leaderboards.period_leaderboard(inputs.stored_totals(spark, data_dir, totals_dir), k)
 
 
-def pooled_leaderboard(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def pooled_leaderboard(spark: SparkSession, data_dir: str, k: int = 10, totals_dir: str | None = None) -> DataFrame:
     """Report the ``k`` best single-quarter audiences over all stored quarters."""
-    return leaderboards.pooled_leaderboard(inputs.stored_totals(spark, data_dir), k)
+    return leaderboards.pooled_leaderboard(inputs.stored_totals(spark, data_dir, totals_dir), k)
 
 
-def summed_leaderboard(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def summed_leaderboard(spark: SparkSession, data_dir: str, k: int = 10, totals_dir: str | None = None) -> DataFrame:
     """Report the ``k`` titles with the largest audience added up over all stored quarters."""
-    return leaderboards.summed_leaderboard(inputs.stored_totals(spark, data_dir), k)
+    return leaderboards.summed_leaderboard(inputs.stored_totals(spark, data_dir, totals_dir), k)
 
 
 def rank_positions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,3 +69,8 @@ def weekly_leaderboard(spark: SparkSession, data_dir: str, k: int = 10) -> DataF
     sums = sum_measures(first_arrivals(inputs.chart_entries(spark, data_dir)), "week_start", "title")
     leaders = top_per_group(sums, ["week_start"], by_audience("title"), k)
     return leaders.select("week_start", "pos", "title", *SUMMED, leaders["entries"].alias("areas"))
+
+
+def title_chart_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum up each title's whole life on the weekly charts: its opening, best position and how long it stayed."""
+    return leaderboards.chart_history(first_arrivals(inputs.chart_entries(spark, data_dir)))

@@ -79,3 +79,21 @@ SELECT week_start,
 FROM (SELECT week_start, title, {SUMS}, count(*) AS areas FROM weekly GROUP BY week_start, title)
 QUALIFY pos <= 10
 """
+
+TITLE_CHART_HISTORY = f"""
+WITH {WEEKLY},
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY week_start ORDER BY audience DESC, title) AS pos,
+        week_start - lag(week_start) OVER (PARTITION BY title ORDER BY week_start) AS days_since
+    FROM (SELECT week_start, title, {SUMS} FROM weekly GROUP BY ALL)
+),
+runs AS (
+    SELECT *, count(*) FILTER (days_since <> 7) OVER (PARTITION BY title ORDER BY week_start) AS run FROM ranked
+)
+SELECT title, min(week_start) AS first_week, max(week_start) AS last_week, count(*) AS weeks,
+    max(run_weeks) AS longest_run, CAST(sum(audience) AS BIGINT) AS audience,
+    first(audience ORDER BY week_start) AS opening_audience, min(pos) AS best_pos,
+    first(week_start ORDER BY pos, week_start) AS best_week, count(*) FILTER (pos <= 10) AS top_ten_weeks
+FROM (SELECT *, count(*) OVER (PARTITION BY title, run) AS run_weeks FROM runs)
+GROUP BY title
+"""

@@ -10,48 +10,108 @@ from pyspark.sql import functions as F
 
 from reeltally.functions.numbers import total
 from reeltally.operators.combine import stack
-from reeltally.operators.matrix import COLUMN_PREFIX
-from reeltally.plans.genres import wide_genre_matrix
-from reeltally.plans.rankings import pooled_leaderboard, quarter_leaderboard
-from reeltally.plans.statistics import sales_screens_report
+from reeltally.operators.leaderboards import period_leaderboard, pooled_leaderboard
+from reeltally.operators.matrix import COLUMN_PREFIX, films_by_genre, matrix_cells
+from reeltally.operators.regression import sales_screens_report
+from reeltally.plans.genres import refresh_film_catalog
+from reeltally.plans.loads import upsert_chart_responses
 from reeltally.session import run_side_by_side
+from reeltally.sources import inputs
+from reeltally.sources.details import current_genres
 from reeltally.sources.parquet import publish
 from reeltally.sources.scratch import output_folder
+from reeltally.stores.genres import CatalogStore
 
 
 class Report(NamedTuple):
-    """A report, and a pattern for the columns that add up to its control total."""
+    """A report from totals and film genres, and a pattern for the columns that add up to its control total."""
 
     name: str
-    build: Callable[[SparkSession, str], DataFrame]
+    build: Callable[[DataFrame, DataFrame], DataFrame]
     totalled: str
 
 
+GENRE_REPORT = 4
 REPORTS = {
-    1: Report("quarter_leaderboard", quarter_leaderboard, "audience"),
-    2: Report("pooled_leaderboard", pooled_leaderboard, "audience"),
-    3: Report("sales_screens_report", sales_screens_report, "screens"),
-    4: Report("genre_matrix", wide_genre_matrix, f"{COLUMN_PREFIX}*"),
+    1: Report("quarter_leaderboard", lambda totals, _: period_leaderboard(totals), "audience"),
+    2: Report("pooled_leaderboard", lambda totals, _: pooled_leaderboard(totals), "audience"),
+    3: Report("sales_screens_report", lambda totals, _: sales_screens_report(totals), "screens"),
+    GENRE_REPORT: Report("genre_matrix", films_by_genre, f"{COLUMN_PREFIX}*"),
 }
 
 
 def run_reports(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, numbers: Sequence[int] = tuple(REPORTS)
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    numbers: Sequence[int] = tuple(REPORTS),
+    totals_dir: str | None = None,
+    catalog_dir: str | None = None,
 ) -> DataFrame:
     """Run reports by number and write each to ``<out_dir>/<name>``, in place of an earlier one.
 
     1 is the top ten of each quarter, 2 the top ten of all quarters pooled, 3 sales against screens and 4 the
     genre matrix. If a number is unknown, nothing runs. Returns the size and control total of what was written.
+
+    ``totals_dir`` and ``catalog_dir`` are the folders that a load and a catalog refresh wrote to. Without them,
+    the stored totals and the detail responses in ``data_dir`` are used.
     """
     if not numbers or not set(numbers) <= REPORTS.keys():
         raise ValueError(f"Choose reports among {list(REPORTS)}, not {list(numbers)}")
-    write = partial(_write_report, spark, data_dir, output_folder(spark, out_dir))
-    return stack(run_side_by_side(spark, write, sorted(set(numbers))))
+    films = _film_genres(spark, data_dir, catalog_dir) if GENRE_REPORT in numbers else None
+    written = _write_reports(inputs.stored_totals(spark, data_dir, totals_dir), films, out_dir, sorted(set(numbers)))
+    return stack([_control_total(number, rows) for number, rows in written.items()])
+
+
+def load_and_report(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    totals_dir: str | None = None,
+    catalog_dir: str | None = None,
+) -> DataFrame:
+    """Upsert chart and detail responses into the totals and the catalog, then run all four reports on these.
+
+    The reports go to ``<out_dir>/<name>``, and the two stores to ``<out_dir>/totals_store`` and
+    ``<out_dir>/catalog_store`` unless their folders are given. Returns all written rows in one table, the genre
+    matrix cell by cell. Where a report has no ``period``, ``pos`` or ``genre``, these are 0 or empty.
+    """
+    out_dir = output_folder(spark, out_dir)
+    loads = [
+        partial(upsert_chart_responses, out_dir=totals_dir or f"{out_dir}/totals_store", instalments=1),
+        partial(refresh_film_catalog, out_dir=catalog_dir or f"{out_dir}/catalog_store"),
+    ]
+    totals, films = run_side_by_side(spark, lambda load: load(spark, data_dir), loads)
+    written = _write_reports(totals, films, out_dir, list(REPORTS))
+    written[GENRE_REPORT] = matrix_cells(written[GENRE_REPORT])
+    lines = stack([rows.withColumn("report", F.lit(number)) for number, rows in written.items()])
+    keys = ["report", "period", "pos", "genre"]
+    return lines.fillna({"period": 0, "pos": 0, "genre": ""}).select(*keys, *lines.drop(*keys).columns)
+
+
+def _film_genres(spark: SparkSession, data_dir: str, catalog_dir: str | None) -> DataFrame:
+    if catalog_dir is None:
+        return current_genres(inputs.detail_payloads(spark, data_dir, spread=True))
+    store = CatalogStore(spark, catalog_dir)
+    if store.films.log.next_run() == 0:
+        raise FileNotFoundError(f"No catalog has been stored in {catalog_dir}")
+    return store.read()
+
+
+def _write_reports(
+    totals: DataFrame, films: DataFrame | None, out_dir: str | None, numbers: Sequence[int]
+) -> dict[int, DataFrame]:
+    """The reports as read back from their folders."""
+    out_dir = output_folder(totals.sparkSession, out_dir)
+
+    def write(report: Report) -> DataFrame:
+        return publish(report.build(totals, films), f"{out_dir}/{report.name}")
+
+    return dict(zip(numbers, run_side_by_side(totals.sparkSession, write, [REPORTS[number] for number in numbers])))
 
 
-def _write_report(spark: SparkSession, data_dir: str, out_dir: str, number: int) -> DataFrame:
+def _control_total(number: int, written: DataFrame) -> DataFrame:
     report = REPORTS[number]
-    written = publish(report.build(spark, data_dir), f"{out_dir}/{report.name}")
     values = ", ".join(["0", *(f"`{name}`" for name in fnmatch.filter(written.columns, report.totalled))])
     row_total = f"aggregate(array({values}), 0L, (so_far, value) -> so_far + coalesce(value, 0))"
     return written.select(

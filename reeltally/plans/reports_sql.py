@@ -1,6 +1,7 @@
-"""What ``run_reports`` returns for all four reports, in DuckDB SQL."""
+"""What the jobs in ``reports`` return for all four reports, in DuckDB SQL."""
 
-from reeltally.plans.genres_sql import GENRE_MATRIX
+from reeltally.plans.genres_sql import GENRE_MATRIX, REFRESH_FILM_CATALOG, STACK_GENRE_TABLES
+from reeltally.plans.loads_sql import UPSERT_CHART_RESPONSES
 from reeltally.plans.rankings_sql import POOLED_LEADERBOARD, QUARTER_LEADERBOARD
 from reeltally.plans.statistics_sql import SALES_SCREENS_REPORT
 
@@ -14,3 +15,20 @@ FROM (
         FROM ({GENRE_MATRIX})
 ) written(report, name, row_count, total)
 """
+
+
+def _after_loading(report: str) -> str:
+    return report.replace("stored_totals", "merged_totals").replace("film_catalog", "refreshed_catalog")
+
+
+LOAD_AND_REPORT = f"""
+WITH merged_totals AS MATERIALIZED ({UPSERT_CHART_RESPONSES}), refreshed_catalog AS ({REFRESH_FILM_CATALOG})
+SELECT report, coalesce(period, 0) AS period, coalesce(pos, 0) AS pos, coalesce(genre, '') AS genre,
+    title, open_date, audience, audience_text, sales, screens, marker_size, fitted_screens, n
+FROM (
+    SELECT 1 AS report, * FROM ({_after_loading(QUARTER_LEADERBOARD)})
+    UNION ALL BY NAME SELECT 2 AS report, * FROM ({_after_loading(POOLED_LEADERBOARD)})
+    UNION ALL BY NAME SELECT 3 AS report, * FROM ({_after_loading(SALES_SCREENS_REPORT)})
+    UNION ALL BY NAME SELECT 4 AS report, * FROM ({_after_loading(STACK_GENRE_TABLES)})
+)
+"""

@@ -11,9 +11,9 @@ from reeltally.operators.totals import SUMMED, sum_measures
 from reeltally.sources import inputs
 
 
-def sales_screens_report(spark: SparkSession, data_dir: str, k: int = 30) -> DataFrame:
+def sales_screens_report(spark: SparkSession, data_dir: str, k: int = 30, totals_dir: str | None = None) -> DataFrame:
     """Give the points, marker sizes and fitted lines of the scatter chart of each quarter's top ``k``."""
-    return regression.sales_screens_report(inputs.stored_totals(spark, data_dir), k)
+    return regression.sales_screens_report(inputs.stored_totals(spark, data_dir, totals_dir), k)
 
 
 def sales_screens_fit(spark: SparkSession, data_dir: str, k: int = 30) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Small control files on whatever file system holds the tables."""
+"""Control files and folder moves on whatever file system holds the tables."""
 
 from contextlib import closing
 
@@ -17,6 +17,17 @@ class SharedFolder:
         matches = self._files.globStatus(self._child(pattern))
         return 0 if matches is None else len(matches)
 
+    def paths(self, pattern: str) -> list[str]:
+        """The full paths of the entries that match a glob pattern."""
+        return [match.getPath().toString() for match in self._files.globStatus(self._child(pattern)) or []]
+
+    def move(self, name: str, destination: "SharedFolder") -> None:
+        """Move an entry to a folder of the same file system that has none of that name."""
+        source, target = self._child(name), destination._child(name)
+        self._files.mkdirs(destination._folder)
+        if self._files.exists(target) or not self._files.rename(source, target):
+            raise OSError(f"Could not move {source.toString()} to {target.toString()}")
+
     def read_text(self, name: str) -> str | None:
         """A file's contents, or None if it doesn't exist."""
         file = self._child(name)

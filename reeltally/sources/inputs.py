@@ -30,9 +30,13 @@ def film_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(schemas.FILM_CATALOG).parquet(f"{data_dir}/film_catalog.parquet")
 
 
-def stored_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarter totals left by earlier loads, one row per period and title. They may be partitioned by period."""
-    totals = spark.read.schema(schemas.STORED_TOTALS).parquet(f"{data_dir}/stored_totals.parquet")
+def stored_totals(spark: SparkSession, data_dir: str, totals_dir: str | None = None) -> DataFrame:
+    """Quarter totals left by earlier loads, one row per period and title. They may be partitioned by period.
+
+    With ``totals_dir``, the ``out_dir`` of a load or a totals stream, they are read where that job wrote them.
+    """
+    path = f"{totals_dir}/totals" if totals_dir else f"{data_dir}/stored_totals.parquet"
+    totals = spark.read.schema(schemas.STORED_TOTALS).parquet(path)
     return totals.selectExpr("period", "* EXCEPT (period)")
 
 

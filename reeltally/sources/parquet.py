@@ -72,6 +72,13 @@ class PartitionedTable:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(self.partition_by).parquet(self.path)
 
+    def swap_in(self, name: str, staging: SharedFolder, retired: SharedFolder) -> None:
+        """Move a partition's folder in from ``staging``, and its predecessor out to ``retired``."""
+        table = SharedFolder(self.spark, self.path)
+        if table.count(name):
+            table.move(name, retired)
+        staging.move(name, table)
+
     def replace_partition(self, partition: int, rows: DataFrame, split_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the contents of one partition, even if there are none, and read them back."""
         return publish(rows.drop(self.partition_by), f"{self.path}/{self.partition_by}={partition:d}", split_by)

@@ -5,89 +5,64 @@ from pyspark.sql import functions as F
 
 from reeltally.functions.numbers import totals_of
 from reeltally.operators.arrivals import usable_entries
-from reeltally.operators.genres import count_genres, refresh_genres
+from reeltally.operators.genres import changed_genres, count_genres
 from reeltally.sources.details import current_genres, newest_answer, usable_answers
 from reeltally.sources.parquet import PartitionedTable
 from reeltally.sources.schemas import FILM_CATALOG
-from reeltally.sources.scratch import materialize
+from reeltally.stores.changes import FOLD_EVERY, ChangeTable
 from reeltally.stores.ledger import Ledger
 from reeltally.stores.staged import StagedTable
 
-DEFAULT_SHARDS = 8
-
 _ANSWERS = "item_id STRING, fetch_seq BIGINT, genres ARRAY<STRING>"
 _CHARTED = "period INT, item_id STRING"
 _COUNTS = "period INT, genre STRING, n BIGINT"
 
 
-class _FilmTable:
-    """One row per film, partitioned by a hash of the code so that a run rewrites only the shards it touches.
-
-    The number of shards is fixed by the first run and kept in the run log.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, schema: str, shards: int):
-        self.films = StagedTable(PartitionedTable(spark, f"{root}/films", f"{schema}, shard INT", "shard"), root)
-        self._requested_shards = shards
-
-    def read(self) -> DataFrame:
-        """All films."""
-        return self.films.table.read().drop("shard")
-
-    def _shards(self) -> int:
-        return self.films.log.notes().get("shards", self._requested_shards)
-
-    def _sharded(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("shard", F.pmod(F.hash("item_id"), F.lit(self._shards())))
-
-    def _shards_touched_by(self, rows: DataFrame) -> DataFrame:
-        return self.films.table.read(self.films.partitions_touched_by(self._sharded(rows))).drop("shard")
-
-    def _commit(self, run: int, rows: DataFrame) -> None:
-        self.films.commit(run, self._sharded(rows), shards=self._shards())
+class CatalogStore:
+    """The genre catalog. A run writes only the films that it inserts or updates."""
 
-
-class CatalogStore(_FilmTable):
-    """The genre catalog in ``<root>/films``. Each film remembers how and in which run it was last written."""
-
-    def __init__(self, spark: SparkSession, root: str, shards: int = DEFAULT_SHARDS):
-        super().__init__(spark, root, f"{FILM_CATALOG}, action STRING, run INT", shards)
+    def __init__(self, spark: SparkSession, root: str, fold_every: int = FOLD_EVERY):
+        self.films = ChangeTable(spark, root, f"{FILM_CATALOG}, action STRING, written_in INT", _last_written, fold_every)
 
     def seed(self, catalog: DataFrame) -> None:
-        """Start a new store from an existing catalog."""
-        rows = catalog.withColumns({"action": F.lit("unchanged"), "run": F.lit(0)})
-        self.films.seed(self._sharded(rows), shards=self._shards())
+        """Start a new store from an existing catalog. A store that has had a run is left as it is."""
+        if self.films.log.next_run() == 0:
+            self._commit(catalog.withColumn("action", F.lit("unchanged")))
 
     def refresh(self, responses: DataFrame) -> None:
         """Upsert each film's newest usable answer among ``responses``. Nothing is ever deleted."""
-        run = self.films.begin()
-        fresh = materialize(current_genres(responses))
-        self._commit(run, refresh_genres(self._shards_touched_by(fresh), fresh).withColumn("run", F.lit(run)))
+        self._commit(changed_genres(self.films.read(), current_genres(responses)))
 
     def read(self) -> DataFrame:
         """All films, with the ``action`` that the last run took on each."""
-        in_last_run = F.col("run") == self.films.log.next_run() - 1
+        in_last_run = F.col("written_in") == self.films.log.next_run() - 1
         action = F.when(in_last_run, F.col("action")).otherwise("unchanged")
-        return super().read().select("item_id", "genres", action.alias("action"))
+        return self.films.read().select("item_id", "genres", action.alias("action"))
+
+    def _commit(self, films: DataFrame) -> None:
+        run = self.films.log.next_run()
+        self.films.commit(run, films.withColumn("written_in", F.lit(run)))
 
 
-class FilmGenreStore(_FilmTable):
-    """Each film's newest genre list and its number of usable ``answers``, in ``<root>/films``.
+class FilmGenreStore:
+    """Each film's newest genre list and its number of usable ``answers``. A run writes only its own films.
 
     Responses may come in any order: an older or failed one never replaces a newer usable one.
     """
 
-    def __init__(self, spark: SparkSession, root: str, shards: int = DEFAULT_SHARDS):
-        super().__init__(spark, root, f"{_ANSWERS}, answers BIGINT", shards)
+    def __init__(self, spark: SparkSession, root: str, fold_every: int = FOLD_EVERY):
+        self.films = ChangeTable(spark, root, f"{_ANSWERS}, answers BIGINT", _newest_and_count, fold_every)
         self.answers = Ledger(spark, f"{root}/answers", _ANSWERS, key=["fetch_seq"], locator=["fetch_seq"])
 
     def load(self, responses: DataFrame) -> None:
         """Take in detail responses, as one run."""
-        run = self.films.begin()
-        usable = usable_answers(responses).distinct()
-        admitted = self.answers.admit(usable, run, responses)
-        known = self._shards_touched_by(admitted).unionByName(admitted.withColumn("answers", F.lit(1)))
-        self._commit(run, known.groupBy("item_id").agg(*newest_answer(), *totals_of("answers")))
+        run = self.films.log.next_run()
+        admitted = self.answers.admit(usable_answers(responses).distinct(), run, responses)
+        self.films.commit(run, _newest_and_count(admitted.withColumn("answers", F.lit(1))))
+
+    def read(self) -> DataFrame:
+        """All films."""
+        return self.films.read()
 
 
 class GenreCountStore:
@@ -109,3 +84,12 @@ class GenreCountStore:
     def read(self) -> DataFrame:
         """The current counts."""
         return self.counts.table.read().select("period", "genre", "n")
+
+
+def _last_written(films: DataFrame) -> DataFrame:
+    last = F.max_by(F.struct("genres", "action", "written_in"), "written_in")
+    return films.groupBy("item_id").agg(last.alias("last")).select("item_id", "last.*")
+
+
+def _newest_and_count(films: DataFrame) -> DataFrame:
+    return films.groupBy("item_id").agg(*newest_answer(), *totals_of("answers"))

@@ -2,11 +2,13 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.operators.arrivals import CHART_PLACE
+from reeltally.sources.files import SharedFolder
 from reeltally.sources.parquet import PartitionedTable
 from reeltally.sources.schemas import CHART_ENTRIES, column_names, no_rows
 from reeltally.sources.scratch import try_broadcast
@@ -30,6 +32,11 @@ class RunTable:
         """The rows of the runs below ``run``, with their ``run``."""
         return self._table().read().where(f"run < {run}")
 
+    def runs(self, numbers: Sequence[int]) -> DataFrame:
+        """The rows of some recorded runs of a table that is not split further. No other run is listed."""
+        folders = [f"{self.path}/run={number}" for number in numbers]
+        return self.spark.read.schema(self.schema).parquet(*folders) if folders else no_rows(self.spark, self.schema)
+
     def record(self, rows: DataFrame, run: int) -> DataFrame:
         """Store a run's rows in place of any unfinished attempt's, and return them as read back."""
         return self._table().replace_partition(run, rows.selectExpr(column_names(self.schema)), self.split_by)
@@ -72,14 +79,42 @@ class Ledger(RunTable):
 
     def _near(self, delivered: DataFrame, run: int) -> DataFrame:
         """Thin the ledger while it is scanned, so that a small run doesn't shuffle months of history."""
-        known, clock = self.before(run), self.locator[0]
         locators = try_broadcast(delivered.select(*self.locator).distinct(), _MAX_BROADCAST_LOCATORS)
-        if locators is not None:
-            known, delivered = known.join(locators, list(self.locator), "left_semi"), locators
+        if locators is None:
+            return self._within_reach(delivered, run)
+        return self._within_reach(locators, run).join(locators, list(self.locator), "left_semi")
+
+    def _within_reach(self, delivered: DataFrame, run: int) -> DataFrame:
+        clock = self.locator[0]
         least, greatest = delivered.agg(F.min(clock), F.max(clock)).first()
-        return known.where(F.col(clock).between(F.lit(least), F.lit(greatest)))
+        return self.before(run).where(F.col(clock).between(F.lit(least), F.lit(greatest)))
+
+
+class WeeklyLedger(Ledger):
+    """A ledger whose runs are split by week, so that a batch opens only the files of the weeks it holds."""
+
+    def record(self, rows: DataFrame, run: int) -> DataFrame:
+        # Without this, every task would write a file for every week. A large week is still split.
+        return super().record(rows.hint("rebalance", "week_start"), run)
+
+    def weeks(self, week_starts: Sequence[date], run: int) -> DataFrame:
+        """The rows of these weeks from the runs below ``run``."""
+        pattern = f"run=*/week_start={{{','.join(map(str, week_starts))}}}"
+        folders = SharedFolder(self.spark, self.path).paths(pattern) if week_starts else []
+        if not folders:
+            return no_rows(self.spark, self._table().schema)
+        reader = self.spark.read.schema(self._table().schema).option("basePath", self.path)
+        return reader.parquet(*folders).where(f"run < {run}")
+
+    def _within_reach(self, delivered: DataFrame, run: int) -> DataFrame:
+        return self.weeks(weeks_in(delivered), run)
 
 
-def weekly_ledger(spark: SparkSession, path: str) -> Ledger:
+def weekly_ledger(spark: SparkSession, path: str) -> WeeklyLedger:
     """A ledger of chart entries, one per area, week and title."""
-    return Ledger(spark, path, WEEKLY, key=CHART_PLACE, locator=["week_start", "area_id"])
+    return WeeklyLedger(spark, path, WEEKLY, ["week_start"], key=CHART_PLACE, locator=["week_start", "area_id"])
+
+
+def weeks_in(entries: DataFrame) -> list[date]:
+    """The weeks that entries are for. The calendar bounds their number."""
+    return [row.week_start for row in entries.select("week_start").dropna().distinct().collect()]

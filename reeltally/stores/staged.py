@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from reeltally.sources.parquet import PartitionedTable
+from reeltally.sources.files import SharedFolder
+from reeltally.sources.parquet import PartitionedTable, publish
 from reeltally.stores.runs import Notes, RunLog
 
 
@@ -10,22 +11,23 @@ class StagedTable:
     """A partitioned table whose new partitions are written aside before they replace the old ones.
 
     Until a run is marked as staged, the table is untouched and the run can simply be made again. From
-    then on only copying is left, which can be repeated any number of times. So whenever a run stops,
-    ``begin`` restores a consistent table from storage alone.
+    then on only moving folders is left, which can be taken up at any point. So whenever a run stops,
+    ``begin`` restores a consistent table from storage alone. Rows are encoded once, and the partitions
+    that they replace are kept in ``<work_dir>/replaced``.
     """
 
     def __init__(self, table: PartitionedTable, work_dir: str):
         self.table = table
         self.log = RunLog(table.spark, f"{work_dir}/runs")
-        self._staging = f"{work_dir}/staging"
+        self._staging, self._replaced = f"{work_dir}/staging", f"{work_dir}/replaced"
 
     def begin(self) -> int:
-        """Complete a run that stopped while copying, and return the number of the next one."""
+        """Complete a run that stopped while publishing, and return the number of the next one."""
         run = self.log.next_run()
         notes = self.log.staged_notes(run)
         if notes is None:
             return run
-        self._copy_staged(run, notes)
+        self._publish_staged(run, notes)
         return run + 1
 
     def seed(self, rows: DataFrame, **notes: int) -> None:
@@ -37,15 +39,17 @@ class StagedTable:
     def commit(self, run: int, partitions: DataFrame, **notes: int) -> None:
         """Finish a run by replacing the partitions that occur in ``partitions``."""
         notes = self.log.notes() | notes
-        partitions.write.mode("overwrite").parquet(self._staging)
+        publish(partitions, self._staging, [self.table.partition_by])
         self.log.mark_staged(run, notes)
-        self._copy_staged(run, notes)
+        self._publish_staged(run, notes)
 
     def partitions_touched_by(self, rows: DataFrame) -> list[int]:
         """The partitions that rows belong to: no more values than the table has folders."""
         return [row[0] for row in rows.select(self.table.partition_by).distinct().collect()]
 
-    def _copy_staged(self, run: int, notes: Notes) -> None:
-        staged = self.table.spark.read.schema(self.table.schema).parquet(self._staging)
-        self.table.replace_partitions(staged)
+    def _publish_staged(self, run: int, notes: Notes) -> None:
+        staging = SharedFolder(self.table.spark, self._staging)
+        retired = SharedFolder(self.table.spark, f"{self._replaced}/run={run}")
+        for path in staging.paths(f"{self.table.partition_by}=*"):
+            self.table.swap_in(path.rpartition("/")[2], staging, retired)
         self.log.mark_finished(run, notes)

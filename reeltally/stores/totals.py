@@ -4,15 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.functions.dates import GRACE_DAYS, is_late
-from reeltally.operators.arrivals import first_arrivals, usable_entries
+from reeltally.operators.arrivals import ARRIVAL, first_arrivals, usable_entries
 from reeltally.operators.leaderboards import title_leaderboard
 from reeltally.operators.totals import MERGEABLE_TOTALS, merge_totals, opening_totals
+from reeltally.sources.charts import chart_lines, chart_rejects, good_entries
 from reeltally.sources.parquet import PartitionedTable
 from reeltally.sources.schemas import column_names
-from reeltally.stores.ledger import WEEKLY, RunTable, weekly_ledger
+from reeltally.sources.scratch import materialize
+from reeltally.stores.ledger import WEEKLY, Ledger, RunTable, weekly_ledger
 from reeltally.stores.staged import StagedTable
 
 _LEADERBOARD = "period INT, pos INT, title STRING, audience BIGINT, audience_text STRING"
+_REJECTS = "batch_seq BIGINT, entry_pos INT, area_id BIGINT, reason STRING, raw_text STRING"
 
 
 class TotalsStore:
@@ -63,6 +66,24 @@ class TotalsStore:
         self.totals.commit(run, merge_totals(current, weekly, self.extra_sums), **notes)
 
 
+class ResponseTotalsStore(TotalsStore):
+    """A store that takes raw chart responses, and gathers the rejects of all its runs in ``<root>/quarantine``."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root)
+        self._rejects = Ledger(spark, f"{root}/quarantine", _REJECTS, key=ARRIVAL, locator=["batch_seq"])
+
+    def load_responses(self, responses: DataFrame) -> None:
+        """Validate responses and count their good entries, as one run. Each is parsed once."""
+        lines = materialize(chart_lines(responses))
+        self._rejects.admit(chart_rejects(lines), self.totals.begin(), lines.where("reason IS NOT NULL"))
+        self.load(good_entries(lines))
+
+    def quarantine(self) -> DataFrame:
+        """Every rejected response and entry once, with its reason and raw text."""
+        return self._rejects.before(self.totals.log.next_run()).drop("run")
+
+
 class BackfilledTotalsStore(TotalsStore):
     """A store whose loads count only on-time entries, so that they touch only the newest periods.
 

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from reeltally.sources import inputs
 from reeltally.sources.landing import LandingFolder
 from reeltally.sources.schemas import CHART_ENTRIES, DETAIL_PAYLOADS
-from reeltally.stores.genres import DEFAULT_SHARDS, FilmGenreStore, GenreCountStore
+from reeltally.stores.changes import FOLD_EVERY
+from reeltally.stores.genres import FilmGenreStore, GenreCountStore
 from reeltally.streaming.runner import load_each_batch
 
 
@@ -23,9 +24,12 @@ def stream_film_genres(
     landing: LandingFolder,
     out_dir: str,
     every: str | None = None,
-    shards: int = DEFAULT_SHARDS,
+    fold_every: int = FOLD_EVERY,
 ) -> DataFrame:
-    """Keep each film's newest genre list up to date as detail responses land."""
-    store = FilmGenreStore(spark, out_dir, shards)
+    """Keep each film's newest genre list up to date as detail responses land.
+
+    A batch writes only its own films. Every ``fold_every`` batches these changes are folded into one table.
+    """
+    store = FilmGenreStore(spark, out_dir, fold_every)
     load_each_batch(landing.stream(spark, DETAIL_PAYLOADS), store.load, out_dir, every)
     return store.read()

@@ -1,18 +1,12 @@
-"""Final weekly numbers, published once a watermark has closed the week."""
+"""Final weekly numbers. Deliveries must land in the order of their ``batch_seq``."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from reeltally.functions.dates import GRACE_DAYS, is_late
-from reeltally.functions.numbers import total
-from reeltally.operators.arrivals import ARRIVAL
-from reeltally.operators.totals import SUMMED
-from reeltally.session import shuffle_partitions
+from reeltally.functions.dates import GRACE_DAYS
 from reeltally.sources.landing import LandingFolder
 from reeltally.sources.schemas import CHART_ENTRIES
-from reeltally.streaming.runner import checkpointed
-
-_SECONDS_PER_DAY = 24 * 60 * 60
+from reeltally.stores.weeks import ClosedWeekStore
+from reeltally.streaming.runner import load_each_batch
 
 
 def stream_closed_weeks(
@@ -21,36 +15,12 @@ def stream_closed_weeks(
     out_dir: str,
     every: str | None = None,
     grace_days: int = GRACE_DAYS,
-    state_partitions: int | None = None,
 ) -> DataFrame:
-    """Append each title's numbers over all areas to ``<out_dir>/closed_weeks`` once they cannot change.
-
-    Only on-time entries count, so a week is closed as soon as a chart shows up for a week that began after
-    its grace had run out. Spark then drops the week's state, which so never spans more than a few weeks.
-    Files must be read in the order in which their entries were fetched.
+    """Append each title's numbers over all areas to ``<out_dir>/closed_weeks`` once their week has closed.
 
-    The first run fixes the number of ``state_partitions`` for good. Each is saved with every batch however
-    little it holds, so the default is one per core.
+    Only on-time entries count, and none of them is lost: one that comes after its week has closed is appended as
+    a correction. Returns the closed weeks with their corrections added.
     """
-    weeks = _weekly_sums(landing.stream(spark, CHART_ENTRIES), grace_days)
-    path = f"{out_dir}/closed_weeks"
-    with shuffle_partitions(spark, state_partitions or spark.sparkContext.defaultParallelism):
-        query = checkpointed(weeks, out_dir, every).start(path, "parquet", outputMode="append")
-    query.awaitTermination()
-    return spark.read.schema(weeks.schema).parquet(path)
-
-
-def _weekly_sums(entries: DataFrame, grace_days: int) -> DataFrame:
-    # A week dated after the day it landed is a mistake, and would close other weeks too early.
-    on_time = entries.where(~is_late(grace_days)).where("title IS NOT NULL AND week_start <= to_date(fetched_at)")
-    # Counting whole days keeps the session's time zone and its clock changes out of the watermark.
-    week_began = F.timestamp_seconds(F.unix_date("week_start").cast("bigint") * _SECONDS_PER_DAY)
-    first_arrivals = (
-        on_time.withColumn("week_began", week_began)
-        .withWatermark("week_began", f"{grace_days + 7} days")
-        .groupBy("week_began", "week_start", "title", "area_id")
-        .agg(F.min(F.struct(*ARRIVAL, *SUMMED)).alias("first"))
-    )
-    sums = [total(f"first.{name}").alias(name) for name in SUMMED]
-    weeks = first_arrivals.groupBy("week_began", "week_start", "title").agg(*sums, F.count("*").alias("areas"))
-    return weeks.drop("week_began")
+    store = ClosedWeekStore(spark, out_dir, grace_days)
+    load_each_batch(landing.stream(spark, CHART_ENTRIES), store.load, out_dir, every)
+    return store.read()

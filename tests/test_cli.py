@@ -4,7 +4,19 @@ import uuid
 import pytest
 
 from reeltally.cli import JOBS, main
-from tests.support import entry, stored, values, write_tables
+from reeltally.operators.totals import TOTALS_COLUMNS
+from reeltally.plans.loads import load_quarter_totals
+from tests.support import (
+    chart_body,
+    chart_response,
+    detail_body,
+    detail_response,
+    entry,
+    listing,
+    stored,
+    values,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -43,3 +55,32 @@ def test_connection_properties_come_from_a_file(tables, tmp_path, capsys):
     database = ["--database-url", f"jdbc:derby:memory:cli{uuid.uuid4().hex}", "--database-properties", str(properties)]
     main(["export_totals_to_database", "--data-dir", tables, *database])
     assert "Gamma" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize(
+    "job, option",
+    [("resume_quarter_load", "--out-dir"), ("reload_one_quarter", "--period"), ("lookup_title", "--title")],
+)
+def test_a_command_must_name_what_it_writes_or_looks_up(tables, capsys, job, option):
+    with pytest.raises(SystemExit):
+        main([job, "--data-dir", tables])
+    assert option in capsys.readouterr().err.partition("required:")[2]
+
+
+def test_reports_read_what_two_instalments_and_a_refresh_have_loaded(spark, tmp_path):
+    first = [chart_response(1, chart_body(1, [listing("A", "1"), listing("B", "2")]))]
+    redelivery = chart_response(2, chart_body(1, [listing("A", "50")]))
+    second = [redelivery, chart_response(3, chart_body(2, [listing("A", "4")]))]
+    details = [detail_response(1, "code of A", detail_body("SF"))]
+    totals, catalog, reports = (str(tmp_path / name) for name in ("totals", "catalog", "reports"))
+    for number, responses in enumerate((first, second)):
+        data_dir = write_tables(tmp_path / str(number), chart_payloads=responses, detail_payloads=details)
+        main(["upsert_chart_responses", "--data-dir", data_dir, "--out-dir", totals, "--instalments", "1"])
+    main(["refresh_film_catalog", "--data-dir", data_dir, "--out-dir", catalog])
+    stores = ["--totals-dir", totals, "--catalog-dir", catalog]
+    main(["run_reports", "--data-dir", write_tables(tmp_path / "none"), "--out-dir", reports, *stores])
+
+    at_once = load_quarter_totals(spark, write_tables(tmp_path / "all", chart_payloads=first + second))
+    assert values(spark.read.parquet(f"{totals}/totals"), *TOTALS_COLUMNS) == values(at_once)
+    assert values(spark.read.parquet(f"{reports}/quarter_leaderboard"), "pos", "audience") == [(1, 5), (2, 2)]
+    assert values(spark.read.parquet(f"{reports}/genre_matrix"), "period", "genre_S%46") == [(20191, 1)]

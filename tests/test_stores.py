@@ -2,19 +2,35 @@ from contextlib import contextmanager
 from datetime import datetime
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from reeltally.operators import totals
 from reeltally.operators.arrivals import first_arrivals
-from reeltally.operators.totals import period_totals
+from reeltally.operators.totals import merge_totals, period_totals
 from reeltally.plans import loads
+from reeltally.sources.files import SharedFolder
 from reeltally.sources.parquet import PartitionedTable
 from reeltally.sources.schemas import CHART_ENTRIES, DETAIL_PAYLOADS, FILM_CATALOG
 from reeltally.stores import ledger
-from reeltally.stores.genres import CatalogStore
+from reeltally.stores.genres import CatalogStore, FilmGenreStore
 from reeltally.stores.runs import RunLog
-from reeltally.stores.totals import BackfilledTotalsStore, LeaderboardStore, TotalsStore
-from tests.support import data_files, detail_body, detail_response, entry, frame, stored, values, week, write_tables
+from reeltally.stores.totals import BackfilledTotalsStore, LeaderboardStore, ResponseTotalsStore, TotalsStore
+from tests.support import (
+    chart_body,
+    chart_response,
+    data_files,
+    detail_body,
+    detail_response,
+    entry,
+    frame,
+    listing,
+    stored,
+    values,
+    week,
+    write_tables,
+)
 
 FEED = [
     entry(1, 1, 2, "A", 1),
@@ -35,13 +51,13 @@ def stop(*_):
     raise Stop
 
 
-def stop_after_one_partition(table, rows):
-    table.replace_partition(20191, rows.where("period = 20191"))
+def stop_after_one_partition(*arguments, swap_in=PartitionedTable.swap_in):
+    swap_in(*arguments)
     raise Stop
 
 
-def stop_with_a_partition_gone(table, rows):
-    table.replace_partition(20191, rows.limit(0))
+def stop_with_a_partition_gone(*arguments, move=SharedFolder.move):
+    move(*arguments)
     raise Stop
 
 
@@ -55,8 +71,8 @@ def stopping_in(owner, method, replacement=stop):
     "fault",
     [
         (RunLog, "mark_staged"),
-        (PartitionedTable, "replace_partitions", stop_after_one_partition),
-        (PartitionedTable, "replace_partitions", stop_with_a_partition_gone),
+        (PartitionedTable, "swap_in", stop_after_one_partition),
+        (SharedFolder, "move", stop_with_a_partition_gone),
         (RunLog, "mark_finished"),
     ],
     ids=["before staging", "between partitions", "inside a partition", "before finishing"],
@@ -129,14 +145,85 @@ def test_a_replay_publishes_the_leaderboard_that_a_stop_left_out(spark, tmp_path
     assert values(store.leaderboard()) == [(20191, 1, "A", 33, "33"), (20192, 1, "A", 6, "6")]
 
 
-def test_a_catalog_refresh_rewrites_only_the_shards_it_touches(spark, tmp_path):
+def rows_in(files):
+    return sum(pq.read_metadata(file).num_rows for file in files)
+
+
+def test_a_batch_reads_only_its_own_weeks_of_the_ledger(spark, tmp_path):
+    weekly = ledger.weekly_ledger(spark, str(tmp_path))
+    for run, numbers in enumerate([(1, 2, 3, 10), (22, 23, 24)]):
+        weekly.record(first_arrivals(frame(spark, [entry(n, 1, n, "A") for n in numbers], CHART_ENTRIES)), run)
+    batch = frame(spark, [entry(30, 1, 24, "A"), entry(30, 2, 24, "B"), entry(31, 1, 2, "A")], CHART_ENTRIES)
+    unseen = weekly.unseen(batch, 2, batch)
+    assert values(unseen, "title") == [("B",)]
+    assert {file.split("/")[-2] for file in unseen.inputFiles()} == {f"week_start={week(n)}" for n in (2, 24)}
+
+
+def test_a_touched_quarter_is_encoded_once(spark, tmp_path):
+    store, feed = TotalsStore(spark, str(tmp_path)), frame(spark, FEED, CHART_ENTRIES)
+    store.load_next(feed, through=1)
+    with stopping_in(PartitionedTable, "swap_in"):
+        store.load_next(feed)
+    staged = {file.stat().st_ino for file in data_files(tmp_path / "staging")}
+    store.totals.begin()
+    assert staged and {file.stat().st_ino for file in data_files(tmp_path / "totals")} == staged
+
+
+@pytest.mark.parametrize("broadcast_limit", [0, 100])
+def test_small_and_large_batches_are_merged_alike(spark, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(totals, "_MAX_BROADCAST_TITLES", broadcast_limit)
+    current = period_totals(frame(spark, [entry(1, 1, 1, "A", 1), entry(1, 2, 1, "B", 2)], CHART_ENTRIES))
+    batch = first_arrivals(frame(spark, [entry(2, 1, 2, "B", 4), entry(2, 2, 2, "C", 8)], CHART_ENTRIES))
+    merged = merge_totals(current, batch)
+    assert values(merged, "title", "audience", "entries") == [("A", 1, 1), ("B", 6, 2), ("C", 8, 1)]
+
+
+def test_responses_are_upserted_with_a_growing_quarantine(spark, tmp_path):
+    first = [chart_response(1, chart_body(3, [listing("A", "1"), listing("B", "n/a")]))]
+    second = [chart_response(2, chart_body(3, [listing("A", "2"), listing("B", "4")])), chart_response(3, None)]
+    opening, root = [stored(20184, "Old"), stored(20191, "A")], tmp_path / "store"
+
+    def upsert(name, **tables):
+        return loads.upsert_chart_responses(spark, write_tables(tmp_path / name, **tables), str(root), instalments=1)
+
+    upsert("first", stored_totals=opening, chart_payloads=first)
+    untouched = data_files(root / "totals" / "period=20184")
+    for name, responses in (("second", second), ("again", first + second)):
+        merged = upsert(name, chart_payloads=responses)
+        assert values(merged, "period", "title", "audience") == [(20184, "Old", 10), (20191, "A", 11), (20191, "B", 4)]
+        quarantine = ResponseTotalsStore(spark, str(root)).quarantine()
+        assert values(quarantine, "batch_seq", "entry_pos", "reason") == [(1, 2, "bad_measure"), (3, 0, "bad_json")]
+    assert untouched and data_files(root / "totals" / "period=20184") == untouched
+
+
+def test_a_catalog_refresh_writes_only_the_films_it_changes(spark, tmp_path):
     catalog = [{"item_id": str(n), "genres": ["Drama"]} for n in range(40)]
-    CatalogStore(spark, str(tmp_path), shards=4).seed(frame(spark, catalog, FILM_CATALOG))
-    seeded = data_files(tmp_path / "films")
-    reopened = CatalogStore(spark, str(tmp_path), shards=9)
+    CatalogStore(spark, str(tmp_path)).seed(frame(spark, catalog, FILM_CATALOG))
+    seeded = data_files(tmp_path)
+    reopened = CatalogStore(spark, str(tmp_path))
     responses = frame(spark, [detail_response(1, "7", detail_body())], DETAIL_PAYLOADS)
     for action in ("updated", "unchanged"):
         reopened.refresh(responses)
         expected = [("7", [], action) if n == 7 else (str(n), ["Drama"], "unchanged") for n in range(40)]
         assert values(reopened.read()) == sorted(expected)
-    assert len({file.parent for file in seeded - data_files(tmp_path / "films")}) == 1
+    assert seeded <= data_files(tmp_path) and rows_in(data_files(tmp_path) - seeded) == 1
+
+
+def test_film_genres_cost_what_their_batch_costs_and_are_folded_now_and_then(spark, tmp_path):
+    def answers(first_seq, films, genre):
+        rows = [detail_response(first_seq + n, f"{n:03d}", detail_body(genre)) for n in range(films)]
+        return frame(spark, rows, DETAIL_PAYLOADS)
+
+    store = FilmGenreStore(spark, str(tmp_path), fold_every=3)
+    store.load(answers(0, 500, "Drama"))
+    before, small = data_files(tmp_path), answers(1000, 30, "SF")
+    with stopping_in(RunLog, "mark_finished"):
+        store.load(small)
+    store.load(small)
+    assert rows_in(data_files(tmp_path) - before) == 2 * 30
+
+    expected = [(f"{n:03d}", 1000 + n, ["SF"], 2) if n < 30 else (f"{n:03d}", n, ["Drama"], 1) for n in range(500)]
+    assert values(store.read()) == expected
+    store.load(small)
+    assert values(store.read()) == expected
+    assert all("/folded/run=2/" in file for file in store.read().inputFiles())

@@ -13,6 +13,7 @@ from reeltally.sources.landing import LandingFolder
 from reeltally.sources.schemas import CHART_ENTRIES, CHART_PAYLOADS, DETAIL_PAYLOADS
 from reeltally.stores.feed import ResponseStore
 from reeltally.stores.totals import TotalsStore
+from reeltally.stores.weeks import ClosedWeekStore
 from reeltally.streaming import charts, genres, weeks
 from tests.odd_tables import odd_tables
 from tests.support import (
@@ -166,3 +167,18 @@ def test_a_week_is_published_once_and_only_when_it_cannot_change(deliver):
     assert values(deliver(weeks.stream_closed_weeks, later), "week_start", "audience") == [(week(1), 9)]
     closed = deliver(weeks.stream_closed_weeks, [entry(8, 1, 5, "A")])
     assert values(closed, "week_start", "audience", "areas") == [(week(1), 9, 2), (week(2), 2, 1)]
+
+
+@pytest.mark.parametrize("files_per_batch, corrections", [(None, []), (1, [(10,), (100,)])])
+def test_an_entry_from_the_far_future_costs_no_other_its_place(spark, tmp_path, files_per_batch, corrections):
+    landing = LandingFolder(str(tmp_path / "landing"), files_per_batch=files_per_batch)
+    files = [
+        [entry(1, 1, 1, "A", 1), entry(2, 1, 40, "A", 1000, area_id=9)],
+        [entry(3, 1, 1, "A", 10, area_id=2), entry(4, 1, 2, "A", 100), entry(5, 1, 1, "A", 7)],
+    ]
+    for rows in files:
+        landing.land(frame(spark, rows, CHART_ENTRIES).coalesce(1))
+    closed = weeks.stream_closed_weeks(spark, landing, str(tmp_path))
+    assert values(closed, "week_start", "audience", "areas") == [(week(1), 11, 2), (week(2), 100, 1)]
+    published = ClosedWeekStore(spark, str(tmp_path)).publications()
+    assert values(published.where("is_correction"), "audience") == corrections
