@@ -161,9 +161,10 @@ def _alignments(hits: DataFrame) -> DataFrame:
         "*",
         "place - item_place AS offset",
         "sequence(item_place, item_place + size(slots) - 1) AS covered",
-        """array_compact(zip_with(
-            slots, values, (asked, found) -> IF(asked IS NULL, NULL, named_struct('asked', asked, 'found', lower(found)))
-        )) AS pairs""",
+        """filter(
+            zip_with(slots, values, (asked, found) -> named_struct('asked', asked, 'found', lower(found))),
+            pair -> pair.asked IS NOT NULL
+        ) AS pairs""",
     )
     gathered = filled.groupBy("doc_id", "item_id", "spelling", "item_tokens", "matchable", "offset").agg(
         *(F.array_distinct(F.flatten(F.collect_set(name))).alias(name) for name in ("covered", "pairs"))

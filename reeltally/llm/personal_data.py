@@ -19,7 +19,7 @@ from reeltally.llm.columns import whole_text
 from reeltally.llm.deobfuscation import Transducer, normalise, standard_transducers
 
 _SPANS_DDL = "ARRAY<STRUCT<kind: STRING, start: BIGINT, end: BIGINT, disguised: BOOLEAN>>"
-_SPANS_TYPE = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "disguised": pa.bool_()}))
+_SPAN_TYPE = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "disguised": pa.bool_()})
 
 
 class Span(NamedTuple):
@@ -78,7 +78,7 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
 
     @F.arrow_udf(_SPANS_DDL)
     def spans(texts: pa.Array) -> pa.Array:
-        return pa.array([find_spans(text.as_py(), transducers) for text in texts], _SPANS_TYPE)
+        return pa.array([find_spans(text.as_py(), transducers) for text in texts], pa.list_(_SPAN_TYPE))
 
     return documents.select("doc_id", spans(whole_text()).alias("spans"))
 

@@ -44,7 +44,8 @@ def token_file_contents(
     folder = output_folder(spark, out_dir)
     tokenizer = TokenizerSpec.from_file(tokenizer_file(WORD_TOKENIZER_FILE, tokenizer_dir), remembered_words=1_500_000)
     write_token_files(read_table(spark, data_dir, "documents"), folder, tokenizer, END_OF_DOCUMENT)
-    return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
+    stored = read_token_files(spark, folder)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
 
 
 def secrets_per_document(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -86,9 +86,9 @@ def _calls(messages: DataFrame) -> DataFrame:
     """One row per call, with the ids that it ``needs``, its ``place`` (message and wave) and ``rank`` in the list."""
 
     def described(call: Column, rank: Column) -> Column:
-        needs = F.regexp_extract_all(F.coalesce(call["arguments"], F.lit("")), F.lit(_REFERENCE))
+        needs = F.array_distinct(F.regexp_extract_all(F.coalesce(call["arguments"], F.lit("")), F.lit(_REFERENCE)))
         fields = (call[name].alias(name) for name in ("id", "name", "arguments"))
-        return F.struct(*fields, rank.alias("rank"), F.array_distinct(needs).alias("needs"), F.lit(_NEVER).alias("wave"))
+        return F.struct(*fields, rank.alias("rank"), needs.alias("needs"), F.lit(_NEVER).alias("wave"))
 
     calls = messages.select("conversation", "message", F.inline(let(F.transform("tool_calls", described), _in_waves)))
     return calls.withColumn("place", F.struct("message", "wave")).drop("message", "wave")

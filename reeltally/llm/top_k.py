@@ -46,7 +46,8 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int, block_
         own, other = (query_blocks, candidate_blocks) if is_query else (candidate_blocks, query_blocks)
         blocks = [f"pmod(xxhash64(vec_id), {own}) AS own", f"explode(sequence(0, {other - 1})) AS other"]
         cell = f"own * {other} + other" if is_query else f"other * {own} + own"
-        return side.selectExpr("*", *blocks).selectExpr(*side.columns, f"{is_query} AS is_query", f"int({cell}) AS cell")
+        copies = side.selectExpr("*", *blocks)
+        return copies.selectExpr(*side.columns, f"{is_query} AS is_query", f"int({cell}) AS cell")
 
     grid = dealt(queries, True).union(dealt(candidates, False)).repartitionById(query_blocks * candidate_blocks, "cell")
     found = grid.mapInArrow(partial(_search_cell, k=k), "query_id BIGINT, vec_id BIGINT, score BIGINT")

@@ -5,10 +5,9 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reeltally.llm.tables import SCHEMAS
-from tests.support import arrow_table, frame, sample_dir
+from tests.support import arrow_table, frame, sample_dir, values
 
 # Names that the operators use for their own columns.
 CLASHING_NAMES = """
@@ -37,7 +36,7 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
 
 
 def extras_are_intact(rows: DataFrame) -> bool:
-    return rows.select(F.expr(f"every(array_distinct(array(`{'`, `'.join(CLASHING_NAMES)}`)) = array('extra'))")).first()[0]
+    return set(values(rows, *CLASHING_NAMES)) == {("extra",) * len(CLASHING_NAMES)}
 
 
 def sample_rows(table: str, scale: str = "sf0.001") -> list[dict]:

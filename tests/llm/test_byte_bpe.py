@@ -15,7 +15,7 @@ from reeltally.llm.tables import tokenizer_file
 from tests.llm.support import document, documents, numbered, sample_rows, write_corpus
 from tests.support import frame, values
 
-ODD_TEXTS = ["", " ", "  a  \n\n b\t", "it's we'LL", "<|endoftext|>", "나무🌙 é\x00\x1f\x85 ", "1234567890" * 9]
+ODD_TEXTS = ["", " ", "  a  \n\n b\t", "it's we'LL", "<|endoftext|>", "나무🌙 e\u0301\x00\x1f\x85\u2028", "1234567890" * 9]
 
 
 def library_encoding(ranks):

@@ -56,7 +56,7 @@ def transducers():
         ("email", "jo @ example.com"),
         ("email", "ｊｏ＠ｅｘａｍｐｌｅ．ｃｏｍ"),
         ("email", "jо@еxample.cоm"),
-        ("email", "jo​@exam­ple.com"),
+        ("email", "jo\u200b@exam\u00adple.com"),
         ("ip", "one nine two dot zero dot two dot one seven"),
         ("ip", "192[.]0[.]2[.]17"),
         ("ip", "١٩٢.٠.٢.١٧"),
@@ -66,7 +66,7 @@ def transducers():
     ],
 )
 def test_a_disguise_is_traced_to_its_own_characters(transducers, kind, disguised):
-    text = f"🌙 seven​ [at] first, write: {disguised}; then two more."
+    text = f"🌙 seven\u200b [at] first, write: {disguised}; then two more."
     assert [(span.kind, text[span.start : span.end], span.disguised) for span in find_spans(text, transducers)] == [
         (kind, disguised, True)
     ]
@@ -81,7 +81,7 @@ def test_ordinary_words_are_left_alone(transducers, text):
 
 
 def test_every_normalised_character_has_its_source(transducers):
-    text = "a​ twо one (dot) x"
+    text = "a\u200b twо one (dot) x"
     normalised = normalise(text, transducers)
     assert normalised.text == "a 21.x"
     sources = [text[slice(*normalised.source_span(n, n + 1))] for n in range(len(normalised.text))]

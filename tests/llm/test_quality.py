@@ -59,11 +59,12 @@ def test_held_out_documents_are_judged_well_without_their_labels(spark, tmp_path
 
     labels = sample_rows("labels", "sf0.01")
     result = values(document_quality(spark, sample_dir("sf0.01")))
-    assert all(held == is_held_out(n) and 0 <= score <= 1 and guess == (score >= 0.5) for n, held, score, guess in result)
+    for doc_id, held_out, score, guess in result:
+        assert held_out == is_held_out(doc_id) and 0 <= score <= 1 and guess == (score >= 0.5)
     predicted = {doc_id: guess for doc_id, held_out, _, guess in result if held_out}
     for quality in (0, 1):
-        guesses = [predicted[row["doc_id"]] for row in labels if row["doc_id"] in predicted and row["quality"] == quality]
-        assert np.mean(np.equal(guesses, quality)) >= 0.9
+        labelled = predicted.keys() & {row["doc_id"] for row in labels if row["quality"] == quality}
+        assert np.mean([predicted[doc_id] == quality for doc_id in labelled]) >= 0.9
 
     flipped = [row | {"quality": row["quality"] ^ is_held_out(row["doc_id"])} for row in labels]
     relabelled = [row | {"lang": None, "source": None} for row in reversed(sample_rows("documents", "sf0.01"))]

@@ -96,7 +96,8 @@ def test_blocks_on_both_sides_and_odd_rows_change_nothing(spark):
     vectors = dict(enumerate([[1, 1]] * 12 + np.random.default_rng(5).integers(-3, 4, (20, 3)).tolist() + [[]]))
     queries = {n: vectors[n] for n in range(0, 33, 2)}
     odd = [(3, vectors[3]), (None, [9, 9]), (40, None), (41, [9, None])]
-    found = top_inner_products(vector_table(spark, queries.items()), vector_table(spark, [*vectors.items(), *odd]), 4, 12)
+    candidates = vector_table(spark, [*vectors.items(), *odd])
+    found = top_inner_products(vector_table(spark, queries.items()), candidates, k=4, block_rows=12)
     assert values(found) == by_brute_force(queries, vectors, 4)
 
 
