@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reeltally.sources.scratch import broadcast_if_small, checkpoint
+from reeltally.sources.scratch import broadcast_if_small, checkpoint, materialize
 
 Order = Sequence[Column | str]
 
@@ -43,12 +43,15 @@ def top_overall(rows: DataFrame, order: Order, k: int) -> DataFrame:
     return rows.orderBy(*order).limit(k).withColumn("pos", F.row_number().over(Window.orderBy(*order)))
 
 
-def number_rows(rows: DataFrame, order: Order, by: Sequence[str] = (), name: str = "pos") -> DataFrame:
+def number_rows(
+    rows: DataFrame, order: Order, by: Sequence[str] = (), name: str = "pos", few_groups: bool = True
+) -> DataFrame:
     """Number all rows of each group from 1, however large the group. ``by`` must not hold nulls.
 
     A range shuffle cuts the sorted rows into even slices, each of which numbers its own rows. Adding
     the sizes of the group's earlier slices turns these numbers into positions. The slices are stored
-    first, because their bounds are sampled and both later steps must see the same ones.
+    first, because their bounds are sampled and both later steps must see the same ones. Unless there are
+    likely to be ``few_groups``, their offsets go straight to a stored table instead of being tried for a broadcast.
     """
     sliced = checkpoint(
         rows.repartitionByRange(*by, *order)
@@ -58,6 +61,5 @@ def number_rows(rows: DataFrame, order: Order, by: Sequence[str] = (), name: str
     spans = sliced.groupBy(*by, "_slice").agg(F.count("*").alias("_size"), F.max("_serial").alias("_last"))
     last_position = F.sum("_size").over(Window.partitionBy(*by).orderBy("_slice"))
     shifts = spans.select(*by, "_slice", (last_position - F.col("_last")).alias("_shift"))
-    return sliced.join(broadcast_if_small(shifts), [*by, "_slice"]).select(
-        *rows.columns, (F.col("_serial") + F.col("_shift")).alias(name)
-    )
+    shifts = broadcast_if_small(shifts) if few_groups else materialize(shifts)
+    return sliced.join(shifts, [*by, "_slice"]).select(*rows.columns, (F.col("_serial") + F.col("_shift")).alias(name))
