@@ -51,7 +51,8 @@ _JOB_MODULES = (
 # From Python these have defaults for trying a job out. A command must name what it looks up, writes or replaces.
 _ALWAYS_ASKED = {"out_dir", "table_dir", "title"}
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
+Jobs = dict[str, Callable[..., DataFrame]]
+JOBS: Jobs = {
     name: job
     for module in _JOB_MODULES
     for name, job in inspect.getmembers(module, inspect.isfunction)
@@ -59,9 +60,9 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 }
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(argv))
-    job = JOBS[options["job"]]
+def main(argv: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
+    options = vars(build_parser(jobs).parse_args(argv))
+    job = jobs[options["job"]]
     result = job(build_session(options["master"]), **_arguments(job, options))
     if options["save"]:
         result.write.parquet(options["save"])
@@ -69,10 +70,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.orderBy(result.columns).show(options["show"], truncate=60)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="reeltally", description="Jobs over weekly cinema charts.")
+def build_parser(jobs: Jobs) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="reeltally", description="Run a job, and print or save its result.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         _add_options(command, job)

@@ -80,7 +80,8 @@ def guard_drift(entries: DataFrame, accepted: DataFrame) -> DataFrame:
         for side, value in (("counted", counted[name]), ("first", F.min_by(name, arrival)))
     ]
     compared = verdicts.groupBy(*CHART_PLACE).agg(F.count_if("accepted").alias("times_counted"), *sides)
-    return compared.where(" OR ".join(["times_counted <> 1", *(f"counted_{name} <> first_{name}" for name in MEASURES)]))
+    revised = " OR ".join(f"counted_{name} <> first_{name}" for name in MEASURES)
+    return compared.where(f"times_counted <> 1 OR {revised}")
 
 
 def guarded_totals(accepted: DataFrame) -> DataFrame:

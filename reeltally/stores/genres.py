@@ -14,6 +14,7 @@ from reeltally.stores.ledger import Ledger
 from reeltally.stores.staged import StagedTable
 
 _ANSWERS = "item_id STRING, fetch_seq BIGINT, genres ARRAY<STRING>"
+_CATALOG = f"{FILM_CATALOG}, action STRING, written_in INT"
 _CHARTED = "period INT, item_id STRING"
 _COUNTS = "period INT, genre STRING, n BIGINT"
 
@@ -22,7 +23,7 @@ class CatalogStore:
     """The genre catalog. A run writes only the films that it inserts or updates."""
 
     def __init__(self, spark: SparkSession, root: str, fold_every: int = FOLD_EVERY):
-        self.films = ChangeTable(spark, root, f"{FILM_CATALOG}, action STRING, written_in INT", _last_written, fold_every)
+        self.films = ChangeTable(spark, root, _CATALOG, _last_written, fold_every)
 
     def seed(self, catalog: DataFrame) -> None:
         """Start a new store from an existing catalog. A store that has had a run is left as it is."""

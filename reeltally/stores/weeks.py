@@ -1,6 +1,6 @@
 """Final weekly numbers, and corrections to them."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,13 +39,14 @@ class ClosedWeekStore:
         on_time = entries.where(~is_late(self._grace_days)).where("week_start <= to_date(fetched_at)")
         admitted = self.weekly.admit(first_arrivals(on_time), run, on_time)
 
-        was_open_from = date.fromordinal(self.log.notes().get("open_from", 1))
-        open_from = max([was_open_from.toordinal(), *(week.toordinal() - open_days for week in weeks_in(admitted))])
-        newly_closed = min(open_days + 1, open_from - was_open_from.toordinal())
-        waiting = self.weekly.weeks([was_open_from + timedelta(days) for days in range(newly_closed)], run)
+        # Days are kept as ordinals. The weeks that were still open lie within ``open_days`` of the earliest.
+        was_open_from = self.log.notes().get("open_from", date.min.toordinal())
+        open_from = max([was_open_from, *(week.toordinal() - open_days for week in weeks_in(admitted))])
+        newly_closed = range(was_open_from, min(open_from, was_open_from + open_days + 1))
+        waiting = self.weekly.weeks([date.fromordinal(day) for day in newly_closed], run)
 
-        due = stack([waiting, admitted.where(F.col("week_start") < date.fromordinal(open_from))])
-        due = due.withColumn("is_correction", F.col("week_start") < was_open_from)
+        day = F.unix_date("week_start") + date(1970, 1, 1).toordinal()
+        due = stack([waiting, admitted.where(day < open_from)]).withColumn("is_correction", day < was_open_from)
         sums = sum_measures(due, "week_start", "title", "is_correction")
         self._published.record(sums.withColumnRenamed("entries", "areas"), run)
         self.log.mark_finished(run, {"open_from": open_from})
