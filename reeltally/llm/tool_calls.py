@@ -5,11 +5,12 @@ after the results that its arguments refer to, as in ``{"city": "${call_1}"}``,
 call. So calls and results are hash-joined by identifier, ordered topologically, and checked against the tools'
 schemas. Nothing is dropped: what does not fit is kept and labelled with a problem.
 
-Everything runs in the JVM. No step gathers a whole conversation, so one may be of any length.
+Everything runs in the JVM. No step gathers more than a part of a conversation, so one may be of any length.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reeltally.llm.columns import let
 from reeltally.llm.json_values import parse_strictly, schema_violations
@@ -23,6 +24,7 @@ MESSAGES = (
 ITEMS_PER_PART = 256
 
 _REFERENCE = r"\$\{([^{}]+)\}"
+_ITEM_KEY = ["conversation", "place", "step"]
 _NEVER = 2**31 - 1
 _TEXT, _CALL, _RESULT = range(3)
 
@@ -46,12 +48,7 @@ def conversation_items(messages: DataFrame, tools: DataFrame) -> DataFrame:
     except that a message with calls and no text has no text item. Null or blank arguments are ``{}``, and invalid
     ones are kept as a string. Of several schemas for one tool the greatest counts, and an invalid one allows all.
     """
-    messages = materialize(_distinct_messages(messages))
-    calls = materialize(_calls(messages))
-    results = messages.where("role = 'tool'").selectExpr("conversation", "message", "tool_call_id AS id", "text")
-    links = materialize(_links(calls, results))
-    items = _text_items(messages).union(_call_items(calls, links, tools)).union(_result_items(results, links))
-    numbered = number_rows(materialize(items), ["place", "step"], ["conversation"], "position")
+    numbered = _numbered(_linked_items(_keyed(messages), tools))
     return numbered.select("conversation.conv_id", "position", "type", "json", "problems")
 
 
@@ -60,28 +57,52 @@ def format_conversations(messages: DataFrame, tools: DataFrame, items_per_part:
 
     Returns ``conv_id``, ``part``, ``json``, ``n_items``, ``n_calls`` and the distinct ``problems``. A conversation
     of more than ``items_per_part`` items goes on in further parts, numbered from 0. No messages give no rows.
+
+    Texts are shuffled once. Only long conversations have their items numbered, and without the texts.
     """
-    items = conversation_items(messages, tools).withColumn("part", F.expr(f"(position - 1) DIV {items_per_part:d}"))
-    parts = items.groupBy("conv_id", "part").agg(
-        F.array_join(F.sort_array(F.collect_list(F.struct("position", "json")))["json"], ",").alias("json"),
-        F.count("*").alias("n_items"),
-        F.count_if(F.col("type") == "tool_call").alias("n_calls"),
-        F.sort_array(F.array_distinct(F.flatten(F.collect_list("problems")))).alias("problems"),
+    messages = _keyed(messages)
+    items = _linked_items(messages, tools)
+    most_items = F.sum(1 + F.coalesce(F.array_size("tool_calls"), F.lit(0))).alias("most_items")
+    long = materialize(messages.groupBy("conversation").agg(most_items).where(F.col("most_items") > items_per_part))
+    positions = _numbered(items.select(_ITEM_KEY).join(long, "conversation", "left_semi"))
+    later_parts = positions.selectExpr(*_ITEM_KEY, f"(position - 1) DIV {items_per_part:d} AS part").where("part > 0")
+
+    placed = items.join(materialize(later_parts), _ITEM_KEY, "left").fillna({"part": 0})
+    in_order = F.sort_array(F.collect_set(F.struct("place", "step", "type", "json", "problems")))
+    parts = placed.groupBy("conversation", "part").agg(in_order.alias("items")).selectExpr(
+        "conversation.conv_id",
+        "part",
+        "array_join(items.json, ',') AS json",
+        "bigint(size(items)) AS n_items",
+        "bigint(size(filter(items.type, type -> type = 'tool_call'))) AS n_calls",
+        "sort_array(array_distinct(flatten(items.problems))) AS problems",
     )
     return parts.withColumn("json", F.format_string('{"conv_id":%s,"items":[%s],"part":%s}', "conv_id", "json", "part"))
 
 
-def _distinct_messages(messages: DataFrame) -> DataFrame:
+def _keyed(messages: DataFrame) -> DataFrame:
     """Adds ``conversation`` and ``message``: structs that identify and order them, and that are equal under nulls."""
     typed = [
         (F.col(field.name) if field.name in messages.columns else F.lit(None)).cast(field.dataType).alias(field.name)
-        for field in messages.schema.fromDDL(MESSAGES)
+        for field in StructType.fromDDL(MESSAGES)
     ]
-    rows = messages.select(typed).distinct()
+    rows = messages.select(typed)
     contents = F.xxhash64(F.to_json(F.struct("role", "text", "tool_calls", "tool_call_id"))).alias("contents")
     return rows.withColumns({"conversation": F.struct("conv_id"), "message": F.struct("turn", contents)})
 
 
+def _linked_items(messages: DataFrame, tools: DataFrame) -> DataFrame:
+    """All items, which ``_ITEM_KEY`` identifies and orders. A repeated message may repeat its item."""
+    calls = materialize(_calls(messages).distinct())
+    results = messages.where("role = 'tool'").selectExpr("conversation", "message", "tool_call_id AS id", "text")
+    links = materialize(_links(calls, results))
+    return _text_items(messages).union(_call_items(calls, links, tools)).union(_result_items(results, links))
+
+
+def _numbered(items: DataFrame) -> DataFrame:
+    return number_rows(materialize(items.distinct()), ["place", "step"], ["conversation"], "position", few_groups=False)
+
+
 def _calls(messages: DataFrame) -> DataFrame:
     """One row per call, with the ids that it ``needs``, its ``place`` (message and wave) and ``rank`` in the list."""
 
