@@ -57,8 +57,8 @@ def benchmark_matches(
     that can be matched of a shorter item. An alignment's consistency is the number of distinct slot values, on
     the side that has fewer, over the number of distinct pairs of values: 1 for a one-to-one replacement.
 
-    Punctuation and spacing are ignored, and a copy in all capitals or all lower case matches too. An item shorter
-    than a window is matched whole. Null or empty texts, and items of fewer than three plain words, match nothing.
+    Punctuation and spacing are ignored, and a copy in capitals, lower case or title case matches too. An item
+    shorter than a window is matched whole. Null or empty texts, and items of under three plain words, match nothing.
     Repeated rows change nothing; rows with the same id, or with none, are reported together.
     """
     index = materialize(_benchmark_windows(benchmark, window_tokens))
@@ -92,7 +92,10 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **thresholds:
 
 
 def template(text: Column) -> Column:
-    """The tokens of a text in lower case, with typed placeholders for numbers, units and capitalised words."""
+    """The tokens of a text in lower case, with typed placeholders for numbers, units and names.
+
+    A name is any capitalised word that does not stand between two others, as the words of a headline do.
+    """
     return let(_tokens(text), _canonical)
 
 
@@ -105,11 +108,12 @@ def _canonical(tokens: Column) -> Column:
         return token.rlike(r"^\p{N}") | F.lower(token).isin(_NUMBER_WORDS)
 
     def canonical(token: Column, place: Column) -> Column:
-        word = F.lower(token)
+        word, before, after = F.lower(token), F.get(tokens, place - 1), F.get(tokens, place + 1)
+        in_headline = F.concat_ws(" ", before, after).rlike(r"^\p{Lu}\S* \p{Lu}")
         return (
             F.when(is_number(token), _NUMBER)
-            .when(token.isin(_UNIT_SIGNS) | word.isin(_UNIT_WORDS) & is_number(F.get(tokens, place - 1)), _UNIT)
-            .when(token.rlike(r"^\p{Lu}\p{Ll}"), _NAME)
+            .when(token.isin(_UNIT_SIGNS) | word.isin(_UNIT_WORDS) & is_number(before), _UNIT)
+            .when(token.rlike(r"^\p{Lu}\p{Ll}") & ~in_headline, _NAME)
             # Capitals turn "ß" into "SS", and lower-casing does not bring it back.
             .otherwise(F.replace(word, F.lit("ß"), F.lit("ss")))
         )

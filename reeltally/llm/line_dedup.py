@@ -22,7 +22,11 @@ _STANDARD_ERRORS = 6
 
 
 def remove_boilerplate(
-    documents: DataFrame, site: Column | str = "source", min_sites: int = MIN_SITES, sketch_bits: int = SKETCH_BITS
+    documents: DataFrame,
+    site: Column | str = "source",
+    min_sites: int = MIN_SITES,
+    sketch_bits: int = SKETCH_BITS,
+    spare_copies: bool = False,
 ) -> DataFrame:
     """The documents without the lines that ``min_sites`` or more sites have, and the number of ``lines_removed``.
 
@@ -30,7 +34,8 @@ def remove_boilerplate(
     stay, and kept lines keep their order and spelling. Null is one unknown site.
 
     Every input row comes back with its other columns, null and repeated ids included. A null text stays null, and
-    a text of nothing but boilerplate becomes empty. An input column called ``lines_removed`` is replaced.
+    an input column called ``lines_removed`` is replaced. A text of nothing but widespread lines becomes blank. That
+    would wipe out every copy of a much-copied article, so ``spare_copies`` leaves such texts to document dedup.
     """
     lines = materialize(_line_occurrences(documents, site))
     boilerplate = _widespread(lines, min_sites, sketch_bits)
@@ -38,9 +43,12 @@ def remove_boilerplate(
 
     marked = documents.select(_document_key(), F.struct("*").alias("document")).join(cuts, "key", "left")
     text, cut = F.col("document.text"), F.col("cut")
-    cleaned = F.col("document").withField("text", F.when(cut.isNull(), text).otherwise(_without_lines(text, cut)))
-    counted = cleaned.withField("lines_removed", F.coalesce(F.array_size(cut), F.lit(0)).cast("bigint"))
-    return marked.select(counted.alias("document")).select("document.*")
+    rest = F.when(cut.isNotNull(), _without_lines(text, cut))
+    if spare_copies:
+        rest = let(rest, lambda kept: F.when(kept.rlike(r"[^ \t\r\n]"), kept))
+    removed = F.when(F.isnotnull("rest"), F.size(cut)).otherwise(0).cast("bigint")
+    cleaned = F.col("document").withField("text", F.coalesce("rest", text)).withField("lines_removed", removed)
+    return marked.withColumn("rest", rest).select(cleaned.alias("document")).select("document.*")
 
 
 def boilerplate_lines(

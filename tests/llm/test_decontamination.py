@@ -48,6 +48,7 @@ def test_copies_and_consistent_variants_are_caught(spark, many_partitions, monke
         " ".join(QUESTION.split()[3:18]),
         "filler " * 50_000 + f"Tell me: {SHORT_QUESTION}?",
         GERMAN.upper(),
+        GERMAN.title(),
         STORY.format("Ann", "9 cups", "9 liters", "Raj", "Lee", "Ann", "Kim"),
         " ".join(QUESTION.split()[:10]),
         "which river is the shortest, 1 2 3 4 5 6 7 8 9 10 11 12 13 14 yes",
@@ -63,6 +64,7 @@ def test_copies_and_consistent_variants_are_caught(spark, many_partitions, monke
         (3, 0, 14, 25, False),
         (4, 1, 5, 5, False),
         (5, 2, 18, 18, False),
+        (6, 2, 16, 18, False),
     ]
     assert runs_in_the_jvm(matches)
 

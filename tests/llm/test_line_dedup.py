@@ -58,5 +58,11 @@ def test_spread_counts_sites_and_odd_rows_keep_their_own_lines(spark):
     assert extras_are_intact(cleaned)
 
 
+def test_a_much_copied_article_can_be_spared(spark):
+    rows = [document(1, "Article\n\nEnd", "a"), document(2, "Article\n\nEnd", "b"), document(3, "Own\nEnd", "c")]
+    cleaned = remove_boilerplate(documents(spark, rows), min_sites=2, spare_copies=True)
+    assert values(cleaned, "text", "lines_removed") == [("Article\n\nEnd", 0), ("Article\n\nEnd", 0), ("Own", 1)]
+
+
 def test_no_documents_stay_none(spark):
     assert remove_boilerplate(documents(spark, [])).isEmpty()
