@@ -27,14 +27,15 @@ def remove_boilerplate(
     min_sites: int = MIN_SITES,
     sketch_bits: int = SKETCH_BITS,
     spare_copies: bool = False,
+    count_as: str | None = "lines_removed",
 ) -> DataFrame:
-    """The documents without the lines that ``min_sites`` or more sites have, and the number of ``lines_removed``.
+    """The documents without the lines that ``min_sites`` or more sites have, and their number in ``count_as``.
 
     Lines end at line feeds and are compared without outer spaces, tabs and carriage returns. Blank lines always
     stay, and kept lines keep their order and spelling. Null is one unknown site.
 
     Every input row comes back with its other columns, null and repeated ids included. A null text stays null, and
-    an input column called ``lines_removed`` is replaced. A text of nothing but widespread lines becomes blank. That
+    an input column of the count's name is replaced. A text of nothing but widespread lines becomes blank. That
     would wipe out every copy of a much-copied article, so ``spare_copies`` leaves such texts to document dedup.
     """
     lines = materialize(_line_occurrences(documents, site))
@@ -47,7 +48,9 @@ def remove_boilerplate(
     if spare_copies:
         rest = let(rest, lambda kept: F.when(kept.rlike(r"[^ \t\r\n]"), kept))
     removed = F.when(F.isnotnull("rest"), F.size(cut)).otherwise(0).cast("bigint")
-    cleaned = F.col("document").withField("text", F.coalesce("rest", text)).withField("lines_removed", removed)
+    cleaned = F.col("document").withField("text", F.coalesce("rest", text))
+    if count_as:
+        cleaned = cleaned.withField(count_as, removed)
     return marked.withColumn("rest", rest).select(cleaned.alias("document")).select("document.*")
 
 

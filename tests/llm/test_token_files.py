@@ -15,7 +15,8 @@ from reeltally.llm.tokenizing import TokenizerSpec
 from tests.llm.support import document, documents, sample_rows, write_corpus
 from tests.support import frame, values
 
-ODD_TEXTS = ["", " \n", "It's  A\tTEST,'s 42", "a<|endoftext|>b", "e \u0301x J\u030c ΟΔΟΣ İ\xa0\x1c\x0b\u2028🌙", "#", "ÀÉ×ßǅ½ Яд"]
+ODD_TEXTS = ["", " \n", "It's  A\tTEST,'s 42", "a<|endoftext|>b", "e \u0301x J\u030c ΟΔΟΣ İ\xa0\x1c\x0b\u2028🌙"]
+ODD_TEXTS += ["#", "ÀÉ×ßǅ½ Яд"]
 
 
 @pytest.fixture(scope="module")
