@@ -24,8 +24,8 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that many sources share, and update ``n_chars``. Whole copies are left to the next stage."""
-    n_chars = F.when(F.col("lines_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
-    return remove_boilerplate(docs, spare_copies=True).withColumn("n_chars", n_chars).select(docs.columns)
+    cleaned = remove_boilerplate(docs, spare_copies=True, count_as=None)
+    return cleaned.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
