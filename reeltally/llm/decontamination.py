@@ -59,7 +59,8 @@ def benchmark_matches(
 
     Punctuation and spacing are ignored, and a copy in capitals, lower case or title case matches too. An item
     shorter than a window is matched whole. Null or empty texts, and items of under three plain words, match nothing.
-    Repeated rows change nothing; rows with the same id, or with none, are reported together.
+    Repeated rows change nothing; documents with the same id, or with none, are reported together, and items with
+    the same text under the smallest of their ids.
     """
     index = materialize(_benchmark_windows(benchmark, window_tokens))
     row_bytes = _WINDOW_ROW_BYTES + F.octet_length(F.array_join("slots", ""))
@@ -138,8 +139,8 @@ def _benchmark_windows(benchmark: DataFrame, window_tokens: int) -> DataFrame:
 
     A copy in a single case shows no names, so each item is also indexed in a lower-case ``spelling``.
     """
-    spellings = F.explode(F.array(whole_text(), F.lower(whole_text())))
-    items = benchmark.select("item_id", spellings.alias("text")).distinct()
+    distinct = benchmark.groupBy("text").agg(F.min("item_id").alias("item_id"))
+    items = distinct.select("item_id", F.explode(F.array(whole_text(), F.lower(whole_text()))).alias("text")).distinct()
     tokens = items.select("item_id", F.xxhash64("text").alias("spelling"), _tokens(F.col("text")).alias("tokens"))
     windows = (
         _windows(tokens, F.array(F.least(F.size("tokens"), F.lit(window_tokens))))

@@ -55,7 +55,8 @@ def test_copies_and_consistent_variants_are_caught(spark, many_partitions, monke
         "",
         None,
     ]
-    items = benchmark(spark, QUESTION, SHORT_QUESTION, GERMAN, "yes", "1 2 3 4 5 6 7 8 9 10 11 12 13 14", "", None)
+    too_plain = ["yes", "1 2 3 4 5 6 7 8 9 10 11 12 13 14", "", None]
+    items = benchmark(spark, QUESTION, SHORT_QUESTION, GERMAN, QUESTION, *too_plain)
     matches = benchmark_matches(documents(spark, numbered(texts)), items)
     assert values(matches) == [
         (0, 0, 25, 25, False),
