@@ -3,6 +3,8 @@
 A week belongs to the quarter of its Thursday and counts once per area and title, as first delivered.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from reeltally.functions.dates import quarter_of, week_starts_of
 from reeltally.operators import repeat_guard
 from reeltally.operators.arrivals import ARRIVAL, CHART_PLACE, first_arrivals, in_instalments, usable_entries
 from reeltally.operators.totals import TOTALS_COLUMNS, period_totals, with_merge_action
+from reeltally.session import run_side_by_side
 from reeltally.sources import inputs
 from reeltally.sources.charts import ENTRY_COLUMNS, chart_lines, chart_rejects, good_entries
 from reeltally.sources.parquet import PartitionedTable, publish, publish_by_period
@@ -28,8 +31,12 @@ def load_quarter_totals(spark: SparkSession, data_dir: str, out_dir: str | None
     out_dir = output_folder(spark, out_dir)
     lines = chart_lines(inputs.chart_payloads(spark, data_dir, spread=True))
     lines = materialize(lines.select(*ENTRY_COLUMNS, "reason", "raw_text"))
-    publish(chart_rejects(lines), f"{out_dir}/quarantine")
-    return publish_by_period(period_totals(good_entries(lines)).select(TOTALS_COLUMNS), f"{out_dir}/totals")
+    writes = [
+        partial(publish_by_period, period_totals(good_entries(lines)).select(TOTALS_COLUMNS), f"{out_dir}/totals"),
+        partial(publish, chart_rejects(lines), f"{out_dir}/quarantine"),
+    ]
+    totals, _ = run_side_by_side(spark, lambda write: write(), writes)
+    return totals
 
 
 def load_in_arrival_order(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
