@@ -27,6 +27,18 @@ from reeltally.llm.columns import id_and_text
 # The published split pattern of the 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Code points that became letters or digits after Unicode 16. The ``regex`` package knows them, but to tiktoken they
+# are still unassigned, and the ids must not depend on which of the two split a text.
+_NEWER_THAN_UNICODE_16 = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
+    10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3
+    16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6
+    1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4
+    1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+""".split()
+_NEWER_CHARACTER = "[" + "".join(regex.sub(r"\w+", r"\\x{\g<0>}", span) for span in _NEWER_THAN_UNICODE_16) + "]"
+_NEVER_ASSIGNED = "\uffff"
+
 BUCKET_WIDTHS = (4, 8, 12, 16, 24, 32, 64, 128, 256, 512)
 
 # Stands for padding among tokens, and for "no merge" among ranks.
@@ -72,7 +84,7 @@ class PairTable:
 class BytePairCodec:
     """A vocabulary in which a token's id is its merge rank. It must hold all 256 single bytes.
 
-    Letters and digits in ``pattern`` follow the Unicode version of the ``regex`` package.
+    Letters and digits in ``pattern`` are those of Unicode 16, as in tiktoken.
     """
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
@@ -96,7 +108,7 @@ class BytePairCodec:
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The token ids of each text."""
-        pieces = pa.array([self._pattern.findall(text) for text in texts.to_pylist()], pa.list_(pa.string()))
+        pieces = self._split(texts)
         coded = pieces.flatten().cast(pa.binary()).dictionary_encode()
         return self._encode_pieces(coded.dictionary).take(coded.indices.to_numpy()).join_rows(pieces.offsets.to_numpy())
 
@@ -104,6 +116,14 @@ class BytePairCodec:
         """The bytes that each row of token ids stands for."""
         return Ragged.from_binary(self._tokens).take(ids.values).join_rows(ids.offsets).to_binary()
 
+    def _split(self, texts: pa.Array) -> pa.ListArray:
+        """The pattern's matches in each text. A text with newer characters is cut as if they were unassigned."""
+        pieces = [self._pattern.findall(text) for text in texts.to_pylist()]
+        for row in pc.indices_nonzero(pc.match_substring_regex(texts, _NEWER_CHARACTER)).to_pylist():
+            text, masked = texts[row].as_py(), pc.replace_substring_regex(texts[row], _NEWER_CHARACTER, _NEVER_ASSIGNED)
+            pieces[row] = [text[match.start() : match.end()] for match in self._pattern.finditer(masked.as_py())]
+        return pa.array(pieces, pa.list_(pa.string()))
+
     def _encode_pieces(self, pieces: pa.Array) -> Ragged:
         """Merge every piece within the room that its bytes take up, then pack the results."""
         raw = Ragged.from_binary(pieces)

@@ -1,4 +1,5 @@
 import base64
+import sys
 from hashlib import sha256
 from pathlib import Path
 
@@ -50,6 +51,13 @@ def test_pieces_at_the_edge_of_every_bucket_and_beyond_the_last(english):
     assert_same_ids(*english, [(motif * length)[:length] for length in lengths for motif in ("a", "thein", "=-", "é")])
 
 
+def test_every_code_point_is_split_as_by_tiktoken(english):
+    characters = [chr(point) for point in range(sys.maxunicode + 1) if not 0xD800 <= point < 0xE000]
+    # An apostrophe joins a sign before it, but begins a piece of its own after a letter or digit.
+    texts = ["'s".join(characters[start : start + 4096]) + "'s" for start in range(0, len(characters), 4096)]
+    assert_same_ids(*english, texts)
+
+
 def test_a_multilingual_vocabulary():
     assert_same_ids(*load_both("byte_bpe_multi_50k.tiktoken"), [*ODD_TEXTS, "Größenwahn, привет, 你好世界"])
 
