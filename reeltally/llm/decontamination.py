@@ -6,24 +6,28 @@ offset form an *alignment*, which counts only if its slots are filled consistent
 "Mia" twice, the document must not say "Tom" and then "Ann".
 
 Everything runs in the JVM. Benchmark windows are broadcast up to a checked size, and then only matches are
-shuffled. Beyond that size the join shuffles both sides.
+shuffled. Beyond that size the join shuffles both sides. A passage that many items share, such as an instruction or
+the wording of a family of questions, is indexed once, so that a document is not paired with each of them.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.llm.columns import let, whole_text
+from reeltally.operators.skew import join_aggregate
 from reeltally.sources.scratch import materialize
 
 WINDOW_TOKENS = 8
 MIN_MATCHED_TOKENS = 13
 MIN_CONSISTENCY = 0.8
+MANY_ITEMS = 32
 
 _NUMBER, _UNIT, _NAME = "<number>", "<unit>", "<name>"
 # A window with fewer plain words, such as a row of figures, fits too many texts to be evidence.
 _MIN_PLAIN_WORDS = 3
 _MAX_BROADCAST_BYTES = 128 << 20
 _WINDOW_ROW_BYTES = 160
+_FOUND_WINDOW = ("doc_id", "place", "window", "values")
 
 _TOKEN = r"[\p{L}\p{M}]++|\p{N}++(?:[.,]\p{N}++)*+|[%°\p{Sc}]"
 # English number words.
@@ -49,6 +53,7 @@ def benchmark_matches(
     window_tokens: int = WINDOW_TOKENS,
     min_matched_tokens: int = MIN_MATCHED_TOKENS,
     min_consistency: float = MIN_CONSISTENCY,
+    many_items: int = MANY_ITEMS,
 ) -> DataFrame:
     """One row per ``doc_id`` and benchmark ``item_id`` that it holds, with ``matched_tokens``, ``item_tokens``
     and whether the question was ``reparameterised``.
@@ -60,18 +65,16 @@ def benchmark_matches(
     Punctuation and spacing are ignored, and a copy in capitals, lower case or title case matches too. An item
     shorter than a window is matched whole. Null or empty texts, and items of under three plain words, match nothing.
     Repeated rows change nothing; documents with the same id, or with none, are reported together, and items with
-    the same text under the smallest of their ids.
+    the same text under the smallest of their ids. Likewise, if all that a document holds of some items is a passage
+    that ``many_items`` or more share, it is reported under the smallest id of those that share it alike.
     """
-    index = materialize(_benchmark_windows(benchmark, window_tokens))
-    row_bytes = _WINDOW_ROW_BYTES + F.octet_length(F.array_join("slots", ""))
-    widths, size = index.agg(F.collect_set(F.size("slots")), F.coalesce(F.sum(row_bytes), F.lit(0))).first()
-    if size <= _MAX_BROADCAST_BYTES:
-        index = F.broadcast(index)
-
-    tokens = documents.select("doc_id", _tokens(whole_text()).alias("tokens"))
-    windows = _windows(tokens, F.lit(sorted(widths) or [window_tokens])).select("doc_id", "place", "window", "values")
-    alignments = _alignments(windows.join(index, "window")).where(F.col("consistency") >= min_consistency)
+    asked = materialize(_with_popularity(_benchmark_windows(benchmark, window_tokens), many_items))
+    if asked.where("common").isEmpty():
+        hits = _hits(documents, asked)
+    else:
+        hits = _hits_by_way_of_stand_ins(documents, asked, min_matched_tokens)
 
+    alignments = _alignments(hits).where(F.col("consistency") >= min_consistency)
     matches = (
         alignments.withColumn("covered", F.explode("covered"))
         .groupBy("doc_id", "item_id", "item_tokens")
@@ -140,14 +143,16 @@ def _benchmark_windows(benchmark: DataFrame, window_tokens: int) -> DataFrame:
     A copy in a single case shows no names, so each item is also indexed in a lower-case ``spelling``.
     """
     distinct = benchmark.groupBy("text").agg(F.min("item_id").alias("item_id"))
-    items = distinct.select("item_id", F.explode(F.array(whole_text(), F.lower(whole_text()))).alias("text")).distinct()
-    tokens = items.select("item_id", F.xxhash64("text").alias("spelling"), _tokens(F.col("text")).alias("tokens"))
+    spellings = F.posexplode(F.array_distinct(F.array(whole_text(), F.lower(whole_text())))).alias("spelling", "text")
+    items = distinct.withColumn("item", F.xxhash64("text")).select("item_id", "item", spellings)
+    tokens = items.select("item_id", "item", "spelling", _tokens(F.col("text")).alias("tokens"))
     windows = (
         _windows(tokens, F.array(F.least(F.size("tokens"), F.lit(window_tokens))))
         .where(f"size(filter(shape, token -> NOT startswith(token, '<'))) >= {_MIN_PLAIN_WORDS}")
         .selectExpr(
             "window",
             "item_id",
+            "item",
             "spelling",
             "bigint(size(template)) AS item_tokens",
             "place AS item_place",
@@ -155,11 +160,52 @@ def _benchmark_windows(benchmark: DataFrame, window_tokens: int) -> DataFrame:
         )
     )
     # Each window adds the tokens up to the start of the next one.
-    of_item = "PARTITION BY item_id, spelling"
+    of_item = "PARTITION BY item, spelling"
     added = f"least(size(slots), lead(item_place) OVER ({of_item} ORDER BY item_place) - item_place) AS added"
     return windows.selectExpr("*", added).selectExpr("* EXCEPT (added)", f"sum(added) OVER ({of_item}) AS matchable")
 
 
+def _with_popularity(asked: DataFrame, many_items: int) -> DataFrame:
+    """Mark the windows that are ``common`` to many items."""
+    popularity = asked.groupBy("window").agg((F.count_distinct("item") >= many_items).alias("common"))
+    return join_aggregate(asked, popularity, ["window"])
+
+
+def _hits(documents: DataFrame, index: DataFrame) -> DataFrame:
+    """Join every window of the documents to the stored benchmark windows that have its template."""
+    row_bytes = _WINDOW_ROW_BYTES + F.octet_length(F.array_join("slots", ""))
+    widths, size = index.agg(F.collect_set(F.size("slots")), F.coalesce(F.sum(row_bytes), F.lit(0))).first()
+    tokens = documents.select("doc_id", _tokens(whole_text()).alias("tokens"))
+    windows = _windows(tokens, F.lit(sorted(widths) or [0])).select(*_FOUND_WINDOW)
+    return windows.join(F.broadcast(index) if size <= _MAX_BROADCAST_BYTES else index, "window")
+
+
+def _hits_by_way_of_stand_ins(documents: DataFrame, asked: DataFrame, min_matched_tokens: int) -> DataFrame:
+    """Like ``_hits``, but an item's common windows are credited to it only where one of its rarer ones is hit too."""
+    common = asked.where("common")
+    index = materialize(asked.where("NOT common").unionByName(_stand_ins(common, min_matched_tokens)))
+    hits = materialize(_hits(documents, index).withColumn("document", F.struct("doc_id")))
+    suspects = hits.where("NOT common").select("document", "item").distinct()
+    found = hits.where("common").select("document", *_FOUND_WINDOW).distinct()
+    return hits.unionByName(suspects.join(common, "item").join(found, ["document", "window"]))
+
+
+def _stand_ins(common: DataFrame, min_matched_tokens: int) -> DataFrame:
+    """The common windows of one item for all those in which they lie alike and repeat their slot values alike.
+
+    A document that hits nothing else of these items gets the same verdict from each. A stand-in has negative
+    spellings, so that it is aligned apart from the rest of its item.
+    """
+    needed = F.least("matchable", F.lit(min_matched_tokens))
+    window = F.struct("item_place", F.xxhash64("spelling", "window", needed).alias("kind"), "slots")
+    items = common.groupBy("item_id", "item").agg(F.sort_array(F.collect_list(window)).alias("windows"))
+    places = let(F.col("windows.item_place"), lambda places: F.transform(places, lambda place: place - places[0]))
+    repeats = let(F.flatten("windows.slots"), lambda slots: F.transform(slots, lambda v: F.array_position(slots, v)))
+    alike = items.groupBy(F.xxhash64("windows.kind", places, repeats).alias("layout"))
+    firsts = alike.agg(F.min(F.struct("item_id", "item"))["item"].alias("item"))
+    return common.join(firsts, "item", "left_semi").withColumn("spelling", -1 - F.col("spelling"))
+
+
 def _alignments(hits: DataFrame) -> DataFrame:
     """Gather the hits of each alignment, which are no more than its item has windows, and compare their slots."""
     filled = hits.selectExpr(
@@ -171,7 +217,7 @@ def _alignments(hits: DataFrame) -> DataFrame:
             pair -> pair.asked IS NOT NULL
         ) AS pairs""",
     )
-    gathered = filled.groupBy("doc_id", "item_id", "spelling", "item_tokens", "matchable", "offset").agg(
+    gathered = filled.groupBy("doc_id", "item_id", "item", "spelling", "item_tokens", "matchable", "offset").agg(
         *(F.array_distinct(F.flatten(F.collect_set(name))).alias(name) for name in ("covered", "pairs"))
     )
     fewer_values = "least(size(array_distinct(pairs.asked)), size(array_distinct(pairs.found)))"

@@ -70,6 +70,31 @@ def test_copies_and_consistent_variants_are_caught(spark, many_partitions, monke
     assert runs_in_the_jvm(matches)
 
 
+def test_a_passage_that_many_items_share_is_reported_once(spark, many_partitions):
+    instruction = "read the question below with care and then give only the final answer in a single short line:"
+    topics = [f"{first}{second}ish" for first in "abcde" for second in "fghijklm"]
+    prompted = [f"{instruction} {topic} goats prefer {topic} hay" for topic in topics]
+    family = [STORY.format("Mia", f"{100 + n} kg", "3 kg", "Tom", "Mia", "Tom", "Mia") for n in range(40)]
+    items = benchmark(spark, *prompted, *family)
+    texts = [
+        instruction,
+        prompted[7],
+        " ".join(prompted[9].split()[10:]),
+        STORY.format("Ann", "7 cups", "2 cups", "Raj", "Ann", "Raj", "Ann"),
+        STORY.format("Ann", "9 cups", "9 liters", "Raj", "Lee", "Ann", "Kim"),
+        " ".join(instruction.split()[:12]),
+    ]
+    corpus = documents(spark, [*numbered(texts), document(None, texts[2])])
+
+    matches = benchmark_matches(corpus, items)
+    found = values(matches, "doc_id", "item_id", "matched_tokens")
+    assert found == [(None, 9, 13), (0, 0, 18), (1, 0, 18), (1, 7, 23), (2, 9, 13), (3, 40, 25)]
+    assert runs_in_the_jvm(matches)
+    every_pair = values(benchmark_matches(corpus, items, many_items=1000), "doc_id", "item_id", "matched_tokens")
+    assert len(every_pair) == 122 and set(found) <= set(every_pair)
+    assert {match[0] for match in found} == {match[0] for match in every_pair}
+
+
 def test_the_query_agrees_with_a_search_for_shared_word_runs(spark):
     def runs(text):
         words = re.findall(r"\w+", text.casefold())
