@@ -107,32 +107,35 @@ def _tokens(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_TOKEN), 0)
 
 
-def _canonical(tokens: Column) -> Column:
+def _canonical(tokens: Column, hashed: bool = False) -> Column:
     def is_number(token: Column) -> Column:
         return token.rlike(r"^\p{N}") | F.lower(token).isin(_NUMBER_WORDS)
 
     def canonical(token: Column, place: Column) -> Column:
         word, before, after = F.lower(token), F.get(tokens, place - 1), F.get(tokens, place + 1)
         in_headline = F.concat_ws(" ", before, after).rlike(r"^\p{Lu}\S* \p{Lu}")
-        return (
-            F.when(is_number(token), _NUMBER)
+        # Capitals turn "ß" into "SS", and lower-casing does not bring it back.
+        plain = F.replace(word, F.lit("ß"), F.lit("ss"))
+        form = (
+            # This settles most words without a regular expression.
+            F.when(token.between("a", "zz") & ~word.isin(_NUMBER_WORDS + _UNIT_WORDS), plain)
+            .when(is_number(token), _NUMBER)
             .when(token.isin(_UNIT_SIGNS) | word.isin(_UNIT_WORDS) & is_number(before), _UNIT)
             .when(token.rlike(r"^\p{Lu}\p{Ll}") & ~in_headline, _NAME)
-            # Capitals turn "ß" into "SS", and lower-casing does not bring it back.
-            .otherwise(F.replace(word, F.lit("ß"), F.lit("ss")))
+            .otherwise(plain)
         )
+        return F.xxhash64(form) if hashed else form
 
     return F.transform(tokens, canonical)
 
 
 def _windows(rows: DataFrame, widths: Column) -> DataFrame:
-    """Add every window of ``tokens``: its ``place``, its template as ``shape`` and ``window`` hash, and ``values``."""
-    templates = rows.withColumn("template", F.explode(F.array(let(F.col("tokens"), _canonical))))
-    sized = templates.withColumn("width", F.explode(widths)).where("width BETWEEN 1 AND size(template)")
-    return sized.selectExpr("*", "explode(sequence(1, size(template) - width + 1)) AS place").selectExpr(
+    """Add every window of ``tokens``: its ``place``, the hash of its template as ``window``, and its ``values``."""
+    coded = rows.withColumn("codes", F.explode(F.array(let(F.col("tokens"), lambda own: _canonical(own, hashed=True)))))
+    sized = coded.withColumn("width", F.explode(widths)).where("width BETWEEN 1 AND size(codes)")
+    return sized.selectExpr("*", "explode(sequence(1, size(codes) - width + 1)) AS place").selectExpr(
         "*",
-        "slice(template, place, width) AS shape",
-        "xxhash64(slice(template, place, width)) AS window",
+        "xxhash64(slice(codes, place, width)) AS window",
         "slice(tokens, place, width) AS values",
     )
 
@@ -146,8 +149,10 @@ def _benchmark_windows(benchmark: DataFrame, window_tokens: int) -> DataFrame:
     spellings = F.posexplode(F.array_distinct(F.array(whole_text(), F.lower(whole_text())))).alias("spelling", "text")
     items = distinct.withColumn("item", F.xxhash64("text")).select("item_id", "item", spellings)
     tokens = items.select("item_id", "item", "spelling", _tokens(F.col("text")).alias("tokens"))
+    templates = tokens.withColumn("template", F.explode(F.array(let(F.col("tokens"), _canonical))))
     windows = (
-        _windows(tokens, F.array(F.least(F.size("tokens"), F.lit(window_tokens))))
+        _windows(templates, F.array(F.least(F.size("tokens"), F.lit(window_tokens))))
+        .withColumn("shape", F.slice("template", "place", "width"))
         .where(f"size(filter(shape, token -> NOT startswith(token, '<'))) >= {_MIN_PLAIN_WORDS}")
         .selectExpr(
             "window",
