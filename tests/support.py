@@ -138,8 +138,8 @@ def values(rows: DataFrame, *columns: str) -> list[tuple]:
 
 def query(sql: str, data_dir: str) -> duckdb.DuckDBPyRelation:
     connection = duckdb.connect()
-    for name in TABLES:
-        connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+    for table in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(table)).create_view(table.stem)
     return connection.sql(sql)
 
 
