@@ -3,8 +3,9 @@ from hashlib import md5
 
 from reeltally.llm.line_dedup import MIN_SITES, boilerplate_lines, remove_boilerplate
 from reeltally.llm.queries import documents_without_boilerplate
+from reeltally.llm.queries_sql import DOCUMENTS_WITHOUT_BOILERPLATE
 from tests.llm.support import document, documents, extras_are_intact, runs_in_the_jvm, sample_rows
-from tests.support import sample_dir, values
+from tests.support import assert_matches_sql, sample_dir, values
 
 
 def test_the_query_matches_exact_counting(spark):
@@ -21,6 +22,7 @@ def test_the_query_matches_exact_counting(spark):
     result = documents_without_boilerplate(spark, sample_dir("sf0.01"))
     assert any(removed for *_, removed in expected) and values(result) == sorted(expected)
     assert runs_in_the_jvm(result)
+    assert_matches_sql(result, DOCUMENTS_WITHOUT_BOILERPLATE, sample_dir("sf0.01"))
 
 
 def test_coarse_sketches_still_decide_exactly_at_the_threshold(spark, many_partitions):

@@ -6,9 +6,10 @@ import pytest
 
 from reeltally.llm.cover_tree import NO_SCORE, DualTreeSearch, build_cover_tree
 from reeltally.llm.queries import nearest_embeddings
+from reeltally.llm.queries_sql import NEAREST_EMBEDDINGS
 from reeltally.llm.top_k import top_inner_products
 from tests.llm.support import sample_rows, with_clashing_columns, write_corpus
-from tests.support import frame, values
+from tests.support import assert_matches_sql, frame, sample_dir, values
 
 
 def by_brute_force(queries, candidates, k):
@@ -92,6 +93,10 @@ def test_the_query_matches_brute_force(spark, tmp_path):
     assert values(result) == by_brute_force({n: vectors[n] for n in vectors if n % 50 == 0}, vectors, 5)
 
 
+def test_the_query_matches_its_sql(spark):
+    assert_matches_sql(nearest_embeddings(spark, sample_dir("sf0.01")), NEAREST_EMBEDDINGS, sample_dir("sf0.01"))
+
+
 def test_blocks_on_both_sides_and_odd_rows_change_nothing(spark):
     vectors = dict(enumerate([[1, 1]] * 12 + np.random.default_rng(5).integers(-3, 4, (20, 3)).tolist() + [[]]))
     queries = {n: vectors[n] for n in range(0, 33, 2)}
