@@ -10,6 +10,7 @@ lost or repeated task does no harm. The index is written last. The folder must b
 through ``pyarrow.fs``: a shared mount, HDFS or an object store.
 """
 
+import json
 import math
 import uuid
 from collections.abc import Iterator
@@ -21,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reeltally.llm.addressable_codes import SegmentReader, encode_segment
@@ -55,8 +56,7 @@ def write_token_files(
     spark, texts = documents.sparkSession, id_and_text(documents)
     if SharedFolder(spark, folder).count("index/_SUCCESS"):
         raise FileExistsError(f"{folder} already holds token files")
-    shards = max(math.ceil(texts.count() / documents_per_file), spark.sparkContext.defaultParallelism)
-    ordered = texts.repartitionByRange(shards, "doc_id").sortWithinPartitions("doc_id", "text")
+    ordered = _in_ranges(texts, _id_bounds(texts, documents_per_file)).sortWithinPartitions("doc_id", "text")
     write = partial(_write_shard, folder=folder, tokenizer=tokenizer, end_id=end_id, segment_bytes=segment_bytes)
     _with_starts(materialize(ordered.mapInArrow(write, _SEGMENTS))).write.parquet(f"{folder}/index")
 
@@ -86,6 +86,26 @@ def tokens_at(positions: DataFrame, folder: str) -> DataFrame:
     return located.sortWithinPartitions("position").mapInArrow(read, "position BIGINT, token_id BIGINT")
 
 
+def _id_bounds(texts: DataFrame, documents_per_file: int) -> list[int]:
+    """The first id of every file but the first. Only the id column is read for this."""
+    ids = texts.select("doc_id").where("doc_id IS NOT NULL")
+    files = max(math.ceil(ids.count() / documents_per_file), texts.sparkSession.sparkContext.defaultParallelism)
+    firsts = ids.repartitionByRange(files, "doc_id").groupBy(F.spark_partition_id()).agg(F.min("doc_id"))
+    return sorted(first for _, first in firsts.collect())[1:]
+
+
+def _in_ranges(texts: DataFrame, bounds: list[int]) -> DataFrame:
+    """One partition per range of ids, found by bisection. A range shuffle would read all texts twice to sample them."""
+    table = F.from_json(F.lit(json.dumps(bounds)), "array<bigint>")
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.get(table, passed + step - 1) <= F.col("doc_id"), passed + step).otherwise(passed)
+
+    steps = F.lit([1 << bit for bit in range(len(bounds).bit_length(), -1, -1)])
+    numbered = texts.withColumn("shard", F.aggregate(steps, F.lit(0), advance))
+    return numbered.repartitionById(len(bounds) + 1, "shard").drop("shard")
+
+
 def _with_starts(segments: DataFrame) -> DataFrame:
     """Add each segment's position in the stream. The only global window has one number per file."""
 

@@ -114,5 +114,14 @@ def test_odd_rows_are_written_in_order_and_can_be_read_by_position(spark, tmp_pa
         write_token_files(documents(spark, rows), folder, tokenizer, end_id=2)
 
 
+def test_files_hold_ascending_ranges_of_any_ids(spark, tmp_path):
+    ids = [-(2**63), *range(-20, 20), *range(2**63 - 19, 2**63)]
+    tokenizer = TokenizerSpec.from_file(tokenizer_file(WORD_TOKENIZER_FILE))
+    rows = documents(spark, [document(doc_id, "a") for doc_id in reversed(ids)])
+    write_token_files(rows, str(tmp_path), tokenizer, end_id=2, documents_per_file=5)
+    files = [doc_ids for _, doc_ids in values(spark.read.parquet(f"{tmp_path}/index"), "start", "doc_ids")]
+    assert sum(files, []) == ids and max(map(len, files)) <= 6
+
+
 def test_no_documents_give_an_empty_index(spark, tmp_path):
     assert token_file_contents(spark, write_corpus(tmp_path)).isEmpty()
