@@ -16,6 +16,8 @@ from reeltally.stores.runs import RunLog
 _PUBLISHED = (
     "week_start DATE, title STRING, is_correction BOOLEAN, audience BIGINT, sales BIGINT, screens BIGINT, areas BIGINT"
 )
+# The ledger folders of a longer span are picked by a partition filter instead of being named day by day.
+_MAX_NAMED_DAYS = 92
 
 
 class ClosedWeekStore:
@@ -24,6 +26,8 @@ class ClosedWeekStore:
     A week closes when a chart shows up for a week that began after its grace had run out. In the order of
     fetching, no on-time entry can follow that. Should one do so all the same, because files were read in another
     order or a clock was wrong, it is published as a row with ``is_correction``, to be added to the week's others.
+
+    An entry for a week that had not begun when it landed closes nothing, but counts once its own week closes.
     """
 
     def __init__(self, spark: SparkSession, root: str, grace_days: int = GRACE_DAYS):
@@ -35,17 +39,19 @@ class ClosedWeekStore:
     def load(self, entries: DataFrame) -> None:
         """Take in entries, and publish the weeks that they close or correct, as one run."""
         run, open_days = self.log.next_run(), MONDAY_TO_SUNDAY + self._grace_days
-        # A week dated after the day it landed is a mistake, and would close other weeks too early.
-        on_time = entries.where(~is_late(self._grace_days)).where("week_start <= to_date(fetched_at)")
+        on_time = entries.where(~is_late(self._grace_days))
         admitted = self.weekly.admit(first_arrivals(on_time), run, on_time)
 
-        # Days are kept as ordinals. The weeks that were still open lie within ``open_days`` of the earliest.
+        # Days are kept as ordinals.
         was_open_from = self.log.notes().get("open_from", date.min.toordinal())
-        open_from = max([was_open_from, *(week.toordinal() - open_days for week in weeks_in(admitted))])
-        newly_closed = range(was_open_from, min(open_from, was_open_from + open_days + 1))
-        waiting = self.weekly.weeks([date.fromordinal(day) for day in newly_closed], run)
-
+        begun = weeks_in(admitted.where("week_start <= to_date(fetched_at)"))
+        open_from = max([was_open_from, *(week.toordinal() - open_days for week in begun)])
         day = F.unix_date("week_start") + date(1970, 1, 1).toordinal()
+        if open_from - was_open_from <= _MAX_NAMED_DAYS:
+            waiting = self.weekly.weeks(list(map(date.fromordinal, range(was_open_from, open_from))), run)
+        else:
+            waiting = self.weekly.before(run).where(day.between(was_open_from, open_from - 1))
+
         due = stack([waiting, admitted.where(day < open_from)]).withColumn("is_correction", day < was_open_from)
         sums = sum_measures(due, "week_start", "title", "is_correction")
         self._published.record(sums.withColumnRenamed("entries", "areas"), run)

@@ -169,6 +169,16 @@ def test_a_week_is_published_once_and_only_when_it_cannot_change(deliver):
     assert values(closed, "week_start", "audience", "areas") == [(week(1), 9, 2), (week(2), 2, 1)]
 
 
+def test_an_entry_that_landed_before_its_week_counts_when_that_week_closes(deliver):
+    early = {"fetched_at": LAST_MOMENT_FOR_WEEK_1}
+    first = [entry(1, 1, 1, "A", 1), entry(2, 1, 7, "A", 10, **early), entry(3, 1, 30, "A", 100, **early)]
+    assert deliver(weeks.stream_closed_weeks, first).isEmpty()
+    closed = deliver(weeks.stream_closed_weeks, [entry(4, 1, 10, "A", 1000)])
+    assert values(closed, "week_start", "audience") == [(week(1), 1), (week(7), 10)]
+    closed = deliver(weeks.stream_closed_weeks, [entry(5, 1, 40, "A")])
+    assert values(closed, "week_start", "audience") == [(week(1), 1), (week(7), 10), (week(10), 1000), (week(30), 100)]
+
+
 @pytest.mark.parametrize("files_per_batch, corrections", [(None, []), (1, [(10,), (100,)])])
 def test_an_entry_from_the_far_future_costs_no_other_its_place(spark, tmp_path, files_per_batch, corrections):
     landing = LandingFolder(str(tmp_path / "landing"), files_per_batch=files_per_batch)
