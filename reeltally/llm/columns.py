@@ -18,6 +18,16 @@ def id_and_text(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
 
 
+def document_key() -> Column:
+    """A ``key`` of id and text hash, so that texts with the same id, or with none, are judged apart."""
+    return F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key")
+
+
+def keyed_documents(documents: DataFrame) -> DataFrame:
+    """Each row's ``key``, and the whole row as ``document``, where its column names cannot clash with others."""
+    return documents.select(document_key(), F.struct("*").alias("document"))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once for ``body``. Used directly inside a lambda, it is computed for every element."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

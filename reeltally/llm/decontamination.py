@@ -13,7 +13,7 @@ the wording of a family of questions, is indexed once, so that a document is not
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.llm.columns import let, whole_text
+from reeltally.llm.columns import document_key, keyed_documents, let, whole_text
 from reeltally.operators.skew import join_aggregate
 from reeltally.sources.scratch import materialize
 
@@ -90,9 +90,13 @@ def benchmark_matches(
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **thresholds: float) -> DataFrame:
-    """The documents, with all their columns, whose ``doc_id`` has no ``benchmark_matches``."""
-    leaks = materialize(benchmark_matches(documents, benchmark, **thresholds).select("doc_id"))
-    return documents.join(leaks, documents["doc_id"].eqNullSafe(leaks["doc_id"]), "left_anti")
+    """The rows, with all their columns, whose own text has no ``benchmark_matches``.
+
+    A clean text stays even if its id is null or is also that of a leak. Repeated rows stay or go together.
+    """
+    texts = documents.select(document_key().alias("doc_id"), "text")
+    leaks = materialize(benchmark_matches(texts, benchmark, **thresholds).selectExpr("doc_id AS key"))
+    return keyed_documents(documents).join(leaks, "key", "left_anti").select("document.*")
 
 
 def template(text: Column) -> Column:

@@ -11,7 +11,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.llm.columns import let
+from reeltally.llm.columns import document_key, keyed_documents, let
 from reeltally.sources.scratch import materialize
 
 MIN_SITES = 5
@@ -42,7 +42,7 @@ def remove_boilerplate(
     boilerplate = _widespread(lines, min_sites, sketch_bits)
     cuts = lines.join(boilerplate, "line_hash", "left_semi").groupBy("key").agg(F.collect_set("line").alias("cut"))
 
-    marked = documents.select(_document_key(), F.struct("*").alias("document")).join(cuts, "key", "left")
+    marked = keyed_documents(documents).join(cuts, "key", "left")
     text, cut = F.col("document.text"), F.col("cut")
     rest = F.when(cut.isNotNull(), _without_lines(text, cut))
     if spare_copies:
@@ -61,13 +61,8 @@ def boilerplate_lines(
     return _widespread(materialize(_line_occurrences(documents, site)), min_sites, sketch_bits)
 
 
-def _document_key() -> Column:
-    """Includes the text, so that rows with the same id or none never lose each other's lines."""
-    return F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key")
-
-
 def _line_occurrences(documents: DataFrame, site: Column | str) -> DataFrame:
-    texts = documents.select(_document_key(), site, "text").toDF("key", "site", "text")
+    texts = documents.select(document_key(), site, "text").toDF("key", "site", "text")
     lines = texts.select("key", "site", F.posexplode(F.split("text", "\n")).alias("line", "content"))
     trimmed = F.btrim("content", F.lit(" \t\r"))
     return lines.where(trimmed != "").select("key", "site", "line", F.unhex(F.md5(trimmed)).alias("line_hash"))

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from reeltally.llm.columns import whole_text
+from reeltally.llm.columns import document_key, keyed_documents, whole_text
 from reeltally.operators.identity import connected_components
 from reeltally.operators.ranking import top_per_group
 from reeltally.operators.skew import join_aggregate
@@ -70,12 +70,20 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The document with the smallest id of each group, with all its columns.
 
-    Documents are told apart by ``doc_id``: rows without one go, and of rows that share one, a single row stays.
+    Exactly one row of every group stays, also where ids are null or shared. Null ids come last, and ties go by a
+    hash of the text and then of the row. Only the keys of surplus rows are joined back to the texts.
     """
-    groups = near_duplicate_groups(documents, shingle_words, max_distance)
-    keepers = groups.where("doc_id = component_id").select("doc_id")
-    rows = documents.select("doc_id", F.xxhash64("text").alias("tie_breaker"), F.struct("*").alias("document"))
-    return top_per_group(rows, ["doc_id"], ["tie_breaker"], 1).join(keepers, "doc_id", "left_semi").select("document.*")
+    precedence = F.struct(F.isnull("doc_id").alias("unnamed"), document_key())
+    groups = near_duplicate_groups(documents.select(precedence.alias("doc_id"), "text"), shingle_words, max_distance)
+    verdicts = groups.selectExpr("doc_id.key", "doc_id = component_id AS stays").groupBy("key", "stays").count()
+    surplus = materialize(verdicts.where("NOT stays OR count > 1").drop("count"))
+
+    rows, repeated = keyed_documents(documents), surplus.where("stays")
+    kept = rows.join(surplus, "key", "left_anti").select("document.*")
+    if repeated.isEmpty():
+        return kept
+    repeats = rows.join(repeated, "key", "left_semi").withColumn("row_hash", F.xxhash64(F.to_json("document")))
+    return kept.union(top_per_group(repeats, ["key"], ["row_hash"], 1).select("document.*"))
 
 
 def group_fingerprints(

@@ -117,3 +117,11 @@ def test_dropping_keeps_the_clean_rows_whole(spark):
 def test_an_empty_side_has_no_matches(spark):
     assert benchmark_matches(documents(spark, numbered([QUESTION])), benchmark(spark)).isEmpty()
     assert benchmark_matches(documents(spark, []), benchmark(spark, QUESTION)).isEmpty()
+
+
+def test_a_clean_text_stays_although_a_leak_has_its_id(spark, many_partitions):
+    question = "Mia walks 3 km to the old mill and then 5 km along the river. How far does Mia walk in all?"
+    clean = [(None, "Nothing was borrowed here."), (1, None), (2, "Nor here."), (2, "Nor here.")]
+    rows = [document(*row) for row in clean] + [document(doc_id, question) for doc_id in (None, 1, 2)]
+    items = frame(spark, [{"item_id": 1, "text": question}], SCHEMAS["benchmark"])
+    assert values(drop_contaminated(documents(spark, rows), items), "doc_id", "text") == clean
