@@ -19,22 +19,28 @@ def parse_strictly(text: Column) -> Column:
     return let(enclosed, lambda parts: F.when(F.get(parts, 1).try_cast("string") == marker, F.get(parts, 0)))
 
 
-def schema_violations(value: Column, schema: Column) -> Column:
+def schema_depth(schema: Column) -> Column:
+    """No fewer than the levels of a JSON Schema, each of which takes an opening brace."""
+    return F.coalesce(F.regexp_count(F.to_json(schema), F.lit(r"\{")), F.lit(0))
+
+
+def schema_violations(value: Column, schema: Column, depth: Column | None = None) -> Column:
     """How a value breaks a JSON Schema, as sorted texts such as ``$.days[1]: minimum``.
 
     These keywords are checked at any depth: type, enum, const, required, properties, additionalProperties, items,
     minimum, maximum, minLength, maxLength, minItems and maxItems. Others are ignored, and a null schema allows all.
+    Where many values share a schema, work out its ``schema_depth`` once and pass that as ``depth``.
     """
 
     def descend(state: Column, _: Column) -> Column:
         nodes = state["nodes"]
         found = F.concat(state["found"], F.flatten(F.transform(nodes, _own_violations)))
-        return F.struct(F.flatten(F.transform(nodes, _children)).alias("nodes"), found.alias("found"))
+        deeper = F.struct(F.flatten(F.transform(nodes, _children)).alias("nodes"), found.alias("found"))
+        return F.when(F.size(nodes) > 0, deeper).otherwise(state)
 
     root = F.array(_node(F.lit("$"), value, schema))
     start = F.struct(root.alias("nodes"), F.array().cast("array<string>").alias("found"))
-    # Each level of a schema takes at least one opening brace.
-    levels = F.sequence(F.lit(0), F.coalesce(F.regexp_count(F.to_json(schema), F.lit(r"\{")), F.lit(0)))
+    levels = F.sequence(F.lit(0), schema_depth(schema) if depth is None else depth)
     return F.aggregate(levels, start, descend, lambda state: F.sort_array(state["found"]))
 
 
@@ -44,10 +50,10 @@ def _node(path: Column, value: Column, schema: Column) -> Column:
 
 def _json_type(value: Column) -> Column:
     """The name that JSON Schema has for a value's type. Whole numbers are integers, however they are written."""
-    names = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
-    by_first_character = F.create_map(*(F.lit(part) for pair in names.items() for part in pair))
+    names = {"OBJECT": "object", "ARRAY": "array", "STRING": "string", "BOOLEAN": "boolean", "VOID": "null"}
+    by_sql_name = F.create_map(*(F.lit(part) for pair in names.items() for part in pair))
     numeric = F.when(value.try_cast("double") % 1 == 0, "integer").otherwise("number")
-    return F.coalesce(F.try_element_at(by_first_character, F.substring(F.to_json(value), 1, 1)), numeric)
+    return F.coalesce(F.try_element_at(by_sql_name, F.substring_index(F.schema_of_variant(value), "<", 1)), numeric)
 
 
 def _keyword(node: Column, name: str, data_type: str = "variant") -> Column:
@@ -57,16 +63,18 @@ def _keyword(node: Column, name: str, data_type: str = "variant") -> Column:
 def _children(node: Column) -> Column:
     """The members or elements of a value for which its schema has a schema."""
 
-    def member(entry: Column) -> Column:
-        declared = F.try_element_at(_keyword(node, "properties", _OBJECT), entry["key"])
-        schema = F.coalesce(declared, _keyword(node, "additionalProperties"))
-        return _node(F.concat(node["path"], F.lit("."), entry["key"]), entry["value"], schema)
+    def members(declared: Column) -> Column:
+        def member(entry: Column) -> Column:
+            schema = F.coalesce(F.try_element_at(declared, entry["key"]), _keyword(node, "additionalProperties"))
+            return _node(F.concat(node["path"], F.lit("."), entry["key"]), entry["value"], schema)
+
+        return F.transform(F.map_entries(node["value"].try_cast(_OBJECT)), member)
 
     def element(value: Column, place: Column) -> Column:
         return _node(F.format_string("%s[%d]", node["path"], place), value, _keyword(node, "items"))
 
     children = (
-        F.when(node["type"] == "object", F.transform(F.map_entries(node["value"].try_cast(_OBJECT)), member))
+        F.when(node["type"] == "object", let(_keyword(node, "properties", _OBJECT), members))
         .when(node["type"] == "array", F.transform(node["value"].try_cast(_ARRAY), element))
         .otherwise(F.array())
     )
@@ -81,7 +89,7 @@ def _own_violations(node: Column) -> Column:
     items = F.array_size(value.try_cast(_ARRAY))
     choices = F.transform(_keyword(node, "enum", _ARRAY), lambda choice: F.to_json(choice))
     broken = {
-        "not allowed": F.to_json(node["schema"]) == "false",
+        "not allowed": node["schema"].try_cast("boolean").isNotNull() & (F.to_json(node["schema"]) == "false"),
         "type": ~(F.array_contains(types, kind) | (kind == "integer") & F.array_contains(types, "number")),
         "enum": ~F.array_contains(choices, F.to_json(value)),
         "const": F.to_json(_keyword(node, "const")) != F.to_json(value),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reeltally.llm.columns import let
-from reeltally.llm.json_values import parse_strictly, schema_violations
+from reeltally.llm.json_values import parse_strictly, schema_depth, schema_violations
 from reeltally.operators.ranking import number_rows
 from reeltally.sources.scratch import materialize
 
@@ -147,16 +147,22 @@ def _text_items(messages: DataFrame) -> DataFrame:
     return _items(spoken, "message", _where_logged(), _step(_TEXT), content=F.col("text"), role=F.col("role"))
 
 
+def _schemas(tools: DataFrame) -> DataFrame:
+    """Each tool's parsed ``schema`` and its ``depth``, which is never null, so that no call works them out again."""
+    texts = materialize(tools.groupBy("name").agg(F.max(F.coalesce("parameters", F.lit("{}"))).alias("parameters")))
+    schema = parse_strictly(F.col("parameters"))
+    return texts.select("name", schema.alias("schema"), schema_depth(schema).alias("depth"))
+
+
 def _call_items(calls: DataFrame, links: DataFrame, tools: DataFrame) -> DataFrame:
     call_key = ["conversation", "place", "rank"]
     needs = calls.select(*call_key, F.explode("needs").alias("id")).join(links, ["conversation", "id"], "left")
     unresolved = needs.where("answer IS NULL OR call.place.message > place.message").select(call_key).distinct()
-    schemas = tools.groupBy("name").agg(F.max(F.coalesce("parameters", F.lit("{}"))).alias("parameters"))
     arguments = F.when(F.trim("arguments") != "", F.col("arguments")).otherwise("{}")
     linked = (
         calls.join(links, ["conversation", "id"], "left")
         .join(unresolved.withColumn("unresolved", F.lit(True)), call_key, "left")
-        .join(materialize(schemas), "name", "left")
+        .join(_schemas(tools), "name", "left")
         .withColumn("parsed", parse_strictly(arguments))
     )
 
@@ -167,16 +173,16 @@ def _call_items(calls: DataFrame, links: DataFrame, tools: DataFrame) -> DataFra
         unanswered=is_first & F.isnull("answer"),
         cycle=F.col("place.wave") == _NEVER,
         unresolved=F.col("unresolved"),
-        unknown_tool=F.isnull("parameters"),
+        unknown_tool=F.isnull("depth"),
         invalid_json=F.isnull("parsed"),
     )
-    violations = let(parse_strictly(F.col("parameters")), lambda schema: schema_violations(F.col("parsed"), schema))
+    violations = schema_violations(F.col("parsed"), F.col("schema"), F.col("depth"))
     return _items(
         linked,
         "tool_call",
         F.col("place"),
         _step(_CALL, F.col("rank")),
-        F.concat(problems, F.when(F.isnotnull("parsed"), violations).otherwise(F.array())),
+        F.concat(problems, F.when(F.isnotnull("parsed") & F.isnotnull("schema"), violations).otherwise(F.array())),
         arguments=F.coalesce("parsed", F.col("arguments").cast("variant")),
         id=F.col("id"),
         name=F.col("name"),

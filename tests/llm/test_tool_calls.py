@@ -141,6 +141,17 @@ def test_arguments_are_validated_at_any_depth(spark):
     assert dict(values(rows.withColumn("violations", violations))) == expected
 
 
+def test_each_call_is_held_against_the_schema_of_its_own_tool(spark):
+    deep = {"items": {"items": {"items": {"type": "boolean"}}}}
+    schemas = {"deep": json.dumps(deep), "closed": "false", "broken": "{", "unstated": None, "zero": "0"}
+    rows = [{"name": name, "parameters": text} for name, text in schemas.items()]
+    calls = [call(name, name=name, arguments='[1, [[true, "no"]]]') for name in schemas]
+    log = [said(1, 0, "assistant", None, *calls), *(result(1, 1, name) for name in schemas)]
+    found = conversation_items(frame(spark, log, MESSAGES), frame(spark, rows, "name STRING, parameters STRING"))
+    problems = [list(problems) for _, problems in values(found.where("type = 'tool_call'"), "position", "problems")]
+    assert problems == [["$[1][0][1]: type"], ["$: not allowed"], [], [], []]
+
+
 def test_only_one_whole_json_value_parses(spark):
     broken = [None, "", "{", '{"a": 1} x', "1, 2", '1, "x"] [', '{"a": 1, "a": 2}', "{'a': 1}"]
     rows = frame(spark, [{"text": text} for text in broken], "text STRING")
