@@ -48,6 +48,9 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     it sees, every node is renamed to the leader of its piece, and the shrunken graph goes through the
     same step. Leaders are drawn by lot, which removes at least a quarter of the nodes per step on
     average, so even a long chain takes only logarithmically many steps.
+
+    A renaming has a row for every node, so it is joined by sorting and merging. Spark would judge it by
+    its compressed file, and gather it on one machine for a broadcast of many times that size.
     """
     renamings = []
     for step in count():
@@ -59,12 +62,13 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
         renamings.append(renaming)
         if tasks == 1:
             break
-        renamed = _follow(_follow(links, "a", renaming), "b", renaming).where(F.col("a") != F.col("b"))
+        leaders = renaming.hint("merge")
+        renamed = _follow(_follow(links, "a", leaders), "b", leaders).where(F.col("a") != F.col("b"))
         links = materialize(renamed.select(F.least("a", "b"), F.greatest("a", "b")).toDF("a", "b").distinct())
 
     roots = renamings.pop()
     for renaming in reversed(renamings):
-        roots = materialize(_follow(renaming, "root", roots))
+        roots = materialize(_follow(renaming, "root", roots.hint("merge")))
     return roots
 
 
