stream_late_backfill: read late and on-time entries apart

Symptom: Every batch was read back in full to pick out its few late entries, and again to find the quarters of the on-time ones.
Evidence: On 3.6 million entries the job read 28,293,254 rows. These two passes took 3.08 million rows each, for 100,353 late entries and a list of quarters.
Fix: The ledger of counted entries keeps late and on-time entries in separate folders, made in the same write. Each step opens only its own kind, and the quarters come from the folder names. Existing stores keep working.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1148 -> 1077 s, shuffle 5.69 -> 5.58 GB, spill 0.00 -> 0.00 GB, read 6.39 -> 4.65 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 4703 -> 4464 s, shuffle 37.52 -> 36.67 GB, spill 0.00 -> 0.00 GB, read 45.38 -> 29.84 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1127 -> 1091 s, shuffle 5.41 -> 5.33 GB, spill 0.00 -> 0.00 GB, read 6.32 -> 4.65 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reeltally.functions.dates import is_late
 from reeltally.operators.arrivals import CHART_PLACE
 from reeltally.sources.files import SharedFolder
 from reeltally.sources.parquet import PartitionedTable
@@ -15,6 +16,7 @@ from reeltally.sources.scratch import try_broadcast
 
 WEEKLY = f"{CHART_ENTRIES}, period INT"
 
+_CHART_LOCATOR = ["week_start", "area_id"]
 # A locator is one or two numbers, so this many of them are a few megabytes.
 _MAX_BROADCAST_LOCATORS = 500_000
 
@@ -94,12 +96,22 @@ class WeeklyLedger(Ledger):
     """A ledger whose runs are split by week, so that a batch opens only the files of the weeks it holds."""
 
     def record(self, rows: DataFrame, run: int) -> DataFrame:
-        # Without this, every task would write a file for every week. A large week is still split.
-        return super().record(rows.hint("rebalance", "week_start"), run)
+        return super().record(self._arranged(rows), run)
 
     def weeks(self, week_starts: Sequence[date], run: int) -> DataFrame:
         """The rows of these weeks from the runs below ``run``."""
-        pattern = f"run=*/week_start={{{','.join(map(str, week_starts))}}}"
+        return self._read_weeks("run=*", week_starts, run)
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        # Without this, every task would write a file for every week. A large week is still split.
+        return rows.hint("rebalance", "week_start")
+
+    def _list_weeks(self, parent: str) -> DataFrame:
+        folders = SharedFolder(self.spark, self.path).paths(f"{parent}/week_start=*")
+        return week_table(self.spark, [folder.rpartition("=")[2] for folder in folders])
+
+    def _read_weeks(self, parent: str, week_starts: Sequence[date], run: int) -> DataFrame:
+        pattern = f"{parent}/week_start={{{','.join(map(str, week_starts))}}}"
         folders = SharedFolder(self.spark, self.path).paths(pattern) if week_starts else []
         if not folders:
             return no_rows(self.spark, self._table().schema)
@@ -110,11 +122,41 @@ class WeeklyLedger(Ledger):
         return self.weeks(weeks_in(delivered), run)
 
 
+@dataclass(frozen=True, kw_only=True)
+class LatenessLedger(WeeklyLedger):
+    """A weekly ledger whose runs are first split by ``late``, so that either kind is read without the other."""
+
+    grace_days: int
+
+    def weeks(self, week_starts: Sequence[date], run: int) -> DataFrame:
+        # An older store also has runs that are split by week alone, and one scan cannot take both layouts.
+        return self._read_weeks("run=*/late=*", week_starts, run).unionByName(super().weeks(week_starts, run))
+
+    def on_time_weeks(self, run: int) -> DataFrame:
+        """The weeks in which a run recorded on-time entries, by the names of its folders."""
+        return self._list_weeks(f"run={run}/late=false")
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return super()._arranged(rows).withColumn("late", is_late(self.grace_days))
+
+
 def weekly_ledger(spark: SparkSession, path: str) -> WeeklyLedger:
     """A ledger of chart entries, one per area, week and title."""
-    return WeeklyLedger(spark, path, WEEKLY, ["week_start"], key=CHART_PLACE, locator=["week_start", "area_id"])
+    return WeeklyLedger(spark, path, WEEKLY, ["week_start"], key=CHART_PLACE, locator=_CHART_LOCATOR)
+
+
+def lateness_ledger(spark: SparkSession, path: str, grace_days: int) -> LatenessLedger:
+    """A ledger of chart entries that marks those which landed more than ``grace_days`` after their week."""
+    schema, split_by = f"{WEEKLY}, late BOOLEAN", ["late", "week_start"]
+    return LatenessLedger(spark, path, schema, split_by, key=CHART_PLACE, locator=_CHART_LOCATOR, grace_days=grace_days)
 
 
 def weeks_in(entries: DataFrame) -> list[date]:
     """The weeks that entries are for. The calendar bounds their number."""
     return [row.week_start for row in entries.select("week_start").dropna().distinct().collect()]
+
+
+def week_table(spark: SparkSession, week_starts: Sequence[date | str]) -> DataFrame:
+    """A list of weeks as the column ``week_start``. It has one partition, so grouping it takes no shuffle."""
+    weeks = F.lit(list(map(str, week_starts))).cast("ARRAY<DATE>")
+    return spark.range(1, numPartitions=1).select(F.explode(weeks).alias("week_start"))

@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reeltally.functions.dates import GRACE_DAYS, is_late
-from reeltally.operators.arrivals import ARRIVAL, first_arrivals, usable_entries
+from reeltally.functions.dates import GRACE_DAYS
+from reeltally.operators.arrivals import ARRIVAL, assign_period, first_arrivals, usable_entries
 from reeltally.operators.leaderboards import title_leaderboard
 from reeltally.operators.totals import MERGEABLE_TOTALS, merge_totals, opening_totals
 from reeltally.sources.charts import chart_lines, chart_rejects, good_entries
 from reeltally.sources.parquet import PartitionedTable
 from reeltally.sources.schemas import column_names
 from reeltally.sources.scratch import materialize
-from reeltally.stores.ledger import WEEKLY, Ledger, RunTable, weekly_ledger
+from reeltally.stores.ledger import WEEKLY, Ledger, RunTable, lateness_ledger, weekly_ledger
 from reeltally.stores.staged import StagedTable
 
 _LEADERBOARD = "period INT, pos INT, title STRING, audience BIGINT, audience_text STRING"
@@ -45,7 +45,8 @@ class TotalsStore:
         """Count delivered entries, as one run. Between runs, the earlier one's delivery wins."""
         run = self.totals.begin()
         admitted = self.weekly.admit(first_arrivals(entries), run, entries)
-        self._add(run, self._due_now(admitted, run), **notes)
+        due, weeks = self._due_now(admitted, run)
+        self._add(run, due, self.totals.partitions_touched_by(weeks), **notes)
 
     def load_next(self, feed: DataFrame, through: int | None = None) -> None:
         """Load the deliveries after those of the last finished run, up to the ``batch_seq`` ``through``."""
@@ -58,12 +59,12 @@ class TotalsStore:
         if through is not None and (loaded is None or through > loaded):
             self.load(feed.where(F.col("batch_seq") <= through), loaded_through=through)
 
-    def _due_now(self, admitted: DataFrame, run: int) -> DataFrame:
-        return admitted
+    def _due_now(self, admitted: DataFrame, run: int) -> tuple[DataFrame, DataFrame]:
+        """The admitted entries that this run adds to the totals, and their weeks with the period of each."""
+        return admitted, admitted
 
-    def _add(self, run: int, weekly: DataFrame, **notes: int) -> None:
-        current = self.read(self.totals.partitions_touched_by(weekly))
-        self.totals.commit(run, merge_totals(current, weekly, self.extra_sums), **notes)
+    def _add(self, run: int, weekly: DataFrame, periods: list[int], **notes: int) -> None:
+        self.totals.commit(run, merge_totals(self.read(periods), weekly, self.extra_sums), **notes)
 
 
 class ResponseTotalsStore(TotalsStore):
@@ -95,8 +96,8 @@ class BackfilledTotalsStore(TotalsStore):
 
     def __init__(self, spark: SparkSession, root: str, grace_days: int = GRACE_DAYS):
         super().__init__(spark, root)
+        self.weekly = lateness_ledger(spark, self.weekly.path, grace_days)
         self.late = RunTable(spark, f"{root}/late", WEEKLY)
-        self._is_late = is_late(grace_days)
 
     def backfill(self) -> None:
         """Add the late entries that were set aside since the last backfill."""
@@ -105,7 +106,7 @@ class BackfilledTotalsStore(TotalsStore):
         self.late.record_nothing(run)
         waiting = self.late.before(run).where(F.col("run") >= self.totals.log.notes().get("backfilled_before", 0))
         marks = {"backfilled_audience": F.col("audience"), "late_entries": F.lit(1)}
-        self._add(run, waiting.withColumns(marks), backfilled_before=run)
+        self._add(run, waiting.withColumns(marks), self.totals.partitions_touched_by(waiting), backfilled_before=run)
 
     def audience_by_route(self) -> DataFrame:
         """Per period and title, the audience that came on time, by backfill, and in all."""
@@ -114,9 +115,10 @@ class BackfilledTotalsStore(TotalsStore):
             "period", "title", streamed.alias("streamed_audience"), "backfilled_audience", "audience", "late_entries"
         )
 
-    def _due_now(self, admitted: DataFrame, run: int) -> DataFrame:
-        self.late.record(admitted.where(self._is_late), run)
-        return admitted.where(~self._is_late).withColumns({name: F.lit(0) for name in self.extra_sums})
+    def _due_now(self, admitted: DataFrame, run: int) -> tuple[DataFrame, DataFrame]:
+        self.late.record(admitted.where("late"), run)
+        on_time = admitted.where("NOT late").withColumns({name: F.lit(0) for name in self.extra_sums})
+        return on_time, assign_period(self.weekly.on_time_weeks(run))
 
 
 class LeaderboardStore(TotalsStore):
