@@ -34,15 +34,19 @@ def period_totals(entries: DataFrame, key: str = "title") -> DataFrame:
     return combine_totals(entry_totals(first_arrivals(entries, key)), key)
 
 
-def merge_totals(totals: DataFrame, weekly: DataFrame, also_sum: Sequence[str] = ()) -> DataFrame:
+def merge_totals(
+    totals: DataFrame, weekly: DataFrame, also_sum: Sequence[str] = (), in_one_pass: bool = False
+) -> DataFrame:
     """Upsert weekly entries that were not counted yet: insert new titles and add to known ones.
 
     If the entries have few enough titles to broadcast their hashes, only the stored rows with these are combined
-    with them, and all others pass through without a sort or a shuffle.
+    with them, and all others pass through without a sort or a shuffle. That reads both sides twice. ``in_one_pass``
+    combines all rows instead, which is cheaper where the entries outweigh the stored rows.
     """
     added = entry_totals(weekly).selectExpr(totals.columns)
     row_hash = F.xxhash64("period", "title")
-    touched = try_broadcast(weekly.select(row_hash.alias("touched")).distinct(), _MAX_BROADCAST_TITLES)
+    hashes = weekly.select(row_hash.alias("touched")).distinct()
+    touched = None if in_one_pass else try_broadcast(hashes, _MAX_BROADCAST_TITLES)
     if touched is None:
         return combine_totals(totals.unionByName(added), also_sum=also_sum)
     matched, others = (totals.join(touched, row_hash == F.col("touched"), how) for how in ("left_semi", "left_anti"))

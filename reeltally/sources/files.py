@@ -21,6 +21,11 @@ class SharedFolder:
         """The full paths of the entries that match a glob pattern."""
         return [match.getPath().toString() for match in self._files.globStatus(self._child(pattern)) or []]
 
+    def size(self, name: str) -> int:
+        """The bytes of all files under an entry; 0 if it doesn't exist."""
+        entry = self._child(name)
+        return self._files.getContentSummary(entry).getLength() if self._files.exists(entry) else 0
+
     def move(self, name: str, destination: "SharedFolder") -> None:
         """Move an entry to a folder of the same file system that has none of that name."""
         source, target = self._child(name), destination._child(name)

@@ -67,6 +67,11 @@ class PartitionedTable:
         """Whether this partition, or by default any, has been written."""
         return SharedFolder(self.spark, self.path).count(f"{self.partition_by}={partition}") > 0
 
+    def size(self, partitions: Iterable[int]) -> int:
+        """The bytes that these partitions take."""
+        table = SharedFolder(self.spark, self.path)
+        return sum(table.size(f"{self.partition_by}={partition}") for partition in partitions)
+
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in ``rows`` and leave the files of the others alone."""
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

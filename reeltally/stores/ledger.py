@@ -39,6 +39,10 @@ class RunTable:
         folders = [f"{self.path}/run={number}" for number in numbers]
         return self.spark.read.schema(self.schema).parquet(*folders) if folders else no_rows(self.spark, self.schema)
 
+    def size(self, run: int) -> int:
+        """The bytes that a run has stored."""
+        return self._table().size([run])
+
     def record(self, rows: DataFrame, run: int) -> DataFrame:
         """Store a run's rows in place of any unfinished attempt's, and return them as read back."""
         return self._table().replace_partition(run, rows.selectExpr(column_names(self.schema)), self.split_by)
@@ -102,6 +106,10 @@ class WeeklyLedger(Ledger):
         """The rows of these weeks from the runs below ``run``."""
         return self._read_weeks("run=*", week_starts, run)
 
+    def due_weeks(self, run: int) -> DataFrame:
+        """The weeks in which a run recorded entries to be counted at once, by the names of its folders."""
+        return self._list_weeks(f"run={run}")
+
     def _arranged(self, rows: DataFrame) -> DataFrame:
         # Without this, every task would write a file for every week. A large week is still split.
         return rows.hint("rebalance", "week_start")
@@ -132,8 +140,7 @@ class LatenessLedger(WeeklyLedger):
         # An older store also has runs that are split by week alone, and one scan cannot take both layouts.
         return self._read_weeks("run=*/late=*", week_starts, run).unionByName(super().weeks(week_starts, run))
 
-    def on_time_weeks(self, run: int) -> DataFrame:
-        """The weeks in which a run recorded on-time entries, by the names of its folders."""
+    def due_weeks(self, run: int) -> DataFrame:
         return self._list_weeks(f"run={run}/late=false")
 
     def _arranged(self, rows: DataFrame) -> DataFrame:

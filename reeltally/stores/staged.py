@@ -36,6 +36,10 @@ class StagedTable:
             self.table.replace_partitions(rows)
             self.log.mark_finished(0, notes)
 
+    def was_seeded(self) -> bool:
+        """Whether the table began with a seed, which is the only run that finishes without being staged."""
+        return self.log.next_run() > 0 and self.log.staged_notes(0) is None
+
     def commit(self, run: int, partitions: DataFrame, **notes: int) -> None:
         """Finish a run by replacing the partitions that occur in ``partitions``."""
         notes = self.log.notes() | notes

@@ -45,8 +45,8 @@ class TotalsStore:
         """Count delivered entries, as one run. Between runs, the earlier one's delivery wins."""
         run = self.totals.begin()
         admitted = self.weekly.admit(first_arrivals(entries), run, entries)
-        due, weeks = self._due_now(admitted, run)
-        self._add(run, due, self.totals.partitions_touched_by(weeks), **notes)
+        periods = self.totals.partitions_touched_by(assign_period(self.weekly.due_weeks(run)))
+        self._add(run, self._due_now(admitted, run), periods, **notes)
 
     def load_next(self, feed: DataFrame, through: int | None = None) -> None:
         """Load the deliveries after those of the last finished run, up to the ``batch_seq`` ``through``."""
@@ -59,12 +59,14 @@ class TotalsStore:
         if through is not None and (loaded is None or through > loaded):
             self.load(feed.where(F.col("batch_seq") <= through), loaded_through=through)
 
-    def _due_now(self, admitted: DataFrame, run: int) -> tuple[DataFrame, DataFrame]:
-        """The admitted entries that this run adds to the totals, and their weeks with the period of each."""
-        return admitted, admitted
+    def _due_now(self, admitted: DataFrame, run: int) -> DataFrame:
+        return admitted
 
     def _add(self, run: int, weekly: DataFrame, periods: list[int], **notes: int) -> None:
-        self.totals.commit(run, merge_totals(self.read(periods), weekly, self.extra_sums), **notes)
+        # Picking out the matched totals takes another scan of both sides, and pays only if the totals are the larger.
+        # It also leaves the unmatched rows of a seed as they came, so a seeded store always does it.
+        in_one_pass = not self.totals.was_seeded() and self.totals.table.size(periods) <= self.weekly.size(run)
+        self.totals.commit(run, merge_totals(self.read(periods), weekly, self.extra_sums, in_one_pass), **notes)
 
 
 class ResponseTotalsStore(TotalsStore):
@@ -115,10 +117,9 @@ class BackfilledTotalsStore(TotalsStore):
             "period", "title", streamed.alias("streamed_audience"), "backfilled_audience", "audience", "late_entries"
         )
 
-    def _due_now(self, admitted: DataFrame, run: int) -> tuple[DataFrame, DataFrame]:
+    def _due_now(self, admitted: DataFrame, run: int) -> DataFrame:
         self.late.record(admitted.where("late"), run)
-        on_time = admitted.where("NOT late").withColumns({name: F.lit(0) for name in self.extra_sums})
-        return on_time, assign_period(self.weekly.on_time_weeks(run))
+        return admitted.where("NOT late").withColumns({name: F.lit(0) for name in self.extra_sums})
 
 
 class LeaderboardStore(TotalsStore):

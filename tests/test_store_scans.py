@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from reeltally.operators.arrivals import first_arrivals
-from reeltally.sources.schemas import CHART_ENTRIES
-from reeltally.stores.ledger import weekly_ledger
-from reeltally.stores.totals import BackfilledTotalsStore
-from tests.support import data_files, entry, frame, values
+from reeltally.operators.totals import period_totals
+from reeltally.sources.schemas import CHART_ENTRIES, STORED_TOTALS
+from reeltally.stores.ledger import RunTable, weekly_ledger
+from reeltally.stores.totals import BackfilledTotalsStore, TotalsStore
+from tests.support import data_files, entry, frame, stored, values
 
 LATE = {"fetched_at": datetime(2019, 11, 1)}
 
@@ -45,7 +46,7 @@ def test_late_and_on_time_entries_are_read_back_apart(spark, tmp_path, batch, sc
     store = BackfilledTotalsStore(spark, str(tmp_path))
     store.load(batch(entry(1, 1, 1, "A"), entry(2, 1, 1, "B", **LATE)))
     scans = scans_of(tmp_path / "weekly" / "run=0")
-    assert len(scans) == 3
+    assert len(scans) == 2
     assert all("late#" in scan.partition("PartitionFilters: [")[2].partition("]")[0] for scan in scans)
 
 
@@ -77,3 +78,39 @@ def test_runs_that_are_split_by_week_alone_still_stop_repeats(spark, tmp_path, b
     store.load(batch(entry(4, 1, 1, "A", 8), entry(4, 2, 1, "B", 16)))
     store.backfill()
     assert values(store.audience_by_route()) == [(20191, "A", 1, 0, 1, 0), (20191, "B", 0, 4, 4, 1)]
+
+
+def test_a_large_batch_and_its_quarter_are_each_read_once(spark, tmp_path, batch, scans_of):
+    store = TotalsStore(spark, str(tmp_path))
+    store.load(batch(entry(1, 1, 1, "A"), entry(1, 2, 1, "B"), *(entry(2, n, 14, f"Other {n}") for n in range(5000))))
+    store.load(batch(*(entry(2 + n, 1, n, "A") for n in range(1, 6))))
+    assert len(scans_of(tmp_path / "weekly" / "run=1")) == len(scans_of(tmp_path / "totals")) == 1
+    assert values(store.read([20191]), "title", "audience") == [("A", 50), ("B", 10)]
+
+
+def test_a_small_batch_still_picks_its_rows_out_of_a_large_quarter(spark, tmp_path, batch, scans_of):
+    store = TotalsStore(spark, str(tmp_path))
+    store.load(batch(*(entry(1, n, 1, f"Film {n}") for n in range(100))))
+    store.load(batch(entry(2, 1, 2, "Film 7")))
+    assert len(scans_of(tmp_path / "totals")) == 2
+    assert values(store.read(), "audience") == [(10,)] * 99 + [(20,)]
+
+
+@pytest.mark.parametrize("batch_bytes", [0, 10**9])
+def test_odd_entries_total_alike_in_small_and_large_batches(spark, tmp_path, batch, monkeypatch, batch_bytes):
+    monkeypatch.setattr(RunTable, "size", lambda *_: batch_bytes)
+    blank = entry(1, 1, 1, "", None, item_id=None, open_date=None, audience_cum=None, sales=None, screens=None)
+    first = [blank, blank, entry(2, 1, 2, "A"), entry(3, 1, 14, None), entry(4, 1, 1, "B", week_start=None)]
+    second = [blank, entry(5, 1, 1, "A", -3, item_id=None), entry(6, 1, 1, "C", week_start=date(987, 1, 1))]
+    store = TotalsStore(spark, str(tmp_path))
+    for entries in (first, [], second):
+        store.load(batch(*entries))
+    expected = period_totals(batch(*first, *second))
+    assert values(store.read(), *expected.columns) == values(expected)
+
+
+def test_a_large_batch_leaves_the_unmatched_rows_of_a_seed_as_they_came(spark, tmp_path, batch):
+    store = TotalsStore(spark, str(tmp_path))
+    store.seed(frame(spark, [stored(20191, "A"), *[stored(20191, "Twice", None)] * 2], STORED_TOTALS).coalesce(1))
+    store.load(batch(*(entry(n, 1, n, "A") for n in range(1, 6))))
+    assert values(store.read(), "title", "audience") == [("A", 60), ("Twice", None), ("Twice", None)]
