@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,6 +57,29 @@ class RunTable:
         return PartitionedTable(self.spark, self.path, f"{self.schema}, run INT", "run")
 
 
+@dataclass(frozen=True)
+class Delivery:
+    """The raw input of a run. Its locators and weeks are read when first needed, and only once."""
+
+    rows: DataFrame
+    locator: Sequence[str]
+
+    @cached_property
+    def locators(self) -> DataFrame | None:
+        """The distinct locators, marked for broadcast, or None if there are too many."""
+        return try_broadcast(self.rows.select(*self.locator).distinct(), _MAX_BROADCAST_LOCATORS)
+
+    @property
+    def outline(self) -> DataFrame:
+        """The smallest table at hand that holds all the locators."""
+        return self.rows if self.locators is None else self.locators
+
+    @cached_property
+    def weeks(self) -> list[date]:
+        """The delivered weeks, if ``week_start`` is part of the locator."""
+        return weeks_in(self.outline)
+
+
 @dataclass(frozen=True, kw_only=True)
 class Ledger(RunTable):
     """A run table with one row per ``key``.
@@ -70,29 +94,29 @@ class Ledger(RunTable):
     key: Sequence[str]
     locator: Sequence[str]
 
-    def unseen(self, rows: DataFrame, run: int, delivered: DataFrame) -> DataFrame:
+    def unseen(self, rows: DataFrame, run: int, delivered: DataFrame | Delivery) -> DataFrame:
         """The rows whose key no earlier run has.
 
-        ``delivered`` is the raw input that the rows were made from, where locators are cheaper to read.
+        ``delivered`` is the raw input that the rows were made from, where locators are cheaper to read. A caller
+        that needs them too passes it as a ``Delivery``.
         """
         if not self._table().has_partition():
             return rows
-        return rows.join(self._near(delivered, run).select(*self.key), list(self.key), "left_anti")
+        delivery = delivered if isinstance(delivered, Delivery) else Delivery(delivered, self.locator)
+        return rows.join(self._near(delivery, run).select(*self.key), list(self.key), "left_anti")
 
-    def admit(self, rows: DataFrame, run: int, delivered: DataFrame) -> DataFrame:
+    def admit(self, rows: DataFrame, run: int, delivered: DataFrame | Delivery) -> DataFrame:
         """Record and return the ``unseen`` ones among rows that are unique on the key."""
         return self.record(self.unseen(rows, run, delivered), run)
 
-    def _near(self, delivered: DataFrame, run: int) -> DataFrame:
+    def _near(self, delivery: Delivery, run: int) -> DataFrame:
         """Thin the ledger while it is scanned, so that a small run doesn't shuffle months of history."""
-        locators = try_broadcast(delivered.select(*self.locator).distinct(), _MAX_BROADCAST_LOCATORS)
-        if locators is None:
-            return self._within_reach(delivered, run)
-        return self._within_reach(locators, run).join(locators, list(self.locator), "left_semi")
+        near = self._within_reach(delivery, run)
+        return near if delivery.locators is None else near.join(delivery.locators, list(self.locator), "left_semi")
 
-    def _within_reach(self, delivered: DataFrame, run: int) -> DataFrame:
+    def _within_reach(self, delivery: Delivery, run: int) -> DataFrame:
         clock = self.locator[0]
-        least, greatest = delivered.agg(F.min(clock), F.max(clock)).first()
+        least, greatest = delivery.outline.agg(F.min(clock), F.max(clock)).first()
         return self.before(run).where(F.col(clock).between(F.lit(least), F.lit(greatest)))
 
 
@@ -126,8 +150,8 @@ class WeeklyLedger(Ledger):
         reader = self.spark.read.schema(self._table().schema).option("basePath", self.path)
         return reader.parquet(*folders).where(f"run < {run}")
 
-    def _within_reach(self, delivered: DataFrame, run: int) -> DataFrame:
-        return self.weeks(weeks_in(delivered), run)
+    def _within_reach(self, delivery: Delivery, run: int) -> DataFrame:
+        return self.weeks(delivery.weeks, run)
 
 
 @dataclass(frozen=True, kw_only=True)

@@ -11,7 +11,7 @@ from reeltally.sources.charts import chart_lines, chart_rejects, good_entries
 from reeltally.sources.parquet import PartitionedTable
 from reeltally.sources.schemas import column_names
 from reeltally.sources.scratch import materialize
-from reeltally.stores.ledger import WEEKLY, Ledger, RunTable, lateness_ledger, weekly_ledger
+from reeltally.stores.ledger import WEEKLY, Delivery, Ledger, RunTable, lateness_ledger, week_table, weekly_ledger
 from reeltally.stores.staged import StagedTable
 
 _LEADERBOARD = "period INT, pos INT, title STRING, audience BIGINT, audience_text STRING"
@@ -43,10 +43,7 @@ class TotalsStore:
 
     def load(self, entries: DataFrame, **notes: int) -> None:
         """Count delivered entries, as one run. Between runs, the earlier one's delivery wins."""
-        run = self.totals.begin()
-        admitted = self.weekly.admit(first_arrivals(entries), run, entries)
-        periods = self.totals.partitions_touched_by(assign_period(self.weekly.due_weeks(run)))
-        self._add(run, self._due_now(admitted, run), periods, **notes)
+        self._load(self.totals.begin(), Delivery(entries, self.weekly.locator), **notes)
 
     def load_next(self, feed: DataFrame, through: int | None = None) -> None:
         """Load the deliveries after those of the last finished run, up to the ``batch_seq`` ``through``."""
@@ -59,6 +56,11 @@ class TotalsStore:
         if through is not None and (loaded is None or through > loaded):
             self.load(feed.where(F.col("batch_seq") <= through), loaded_through=through)
 
+    def _load(self, run: int, delivery: Delivery, **notes: int) -> None:
+        admitted = self.weekly.admit(first_arrivals(delivery.rows), run, delivery)
+        periods = self.totals.partitions_touched_by(assign_period(self.weekly.due_weeks(run)))
+        self._add(run, self._due_now(admitted, run), periods, **notes)
+
     def _due_now(self, admitted: DataFrame, run: int) -> DataFrame:
         return admitted
 
@@ -133,12 +135,16 @@ class LeaderboardStore(TotalsStore):
         self._board = PartitionedTable(spark, f"{root}/leaderboard", _LEADERBOARD)
         self._k = k
 
-    def load(self, entries: DataFrame, **notes: int) -> None:
-        super().load(entries, **notes)
-        # Go by the delivered entries, not the newly counted: a replay must publish what a stop left out.
-        periods = self.totals.partitions_touched_by(usable_entries(entries))
-        self._board.replace_partitions(title_leaderboard(self.read(periods), self._k))
-
     def leaderboard(self) -> DataFrame:
         """The leaderboard as last published."""
         return self._board.read().select(column_names(_LEADERBOARD))
+
+    def _load(self, run: int, delivery: Delivery, **notes: int) -> None:
+        super()._load(run, delivery, **notes)
+        # In the first run, all stored periods come from this delivery.
+        totals = self.read() if run == 0 else self.read(self._periods_of(delivery))
+        self._board.replace_partitions(title_leaderboard(totals, self._k))
+
+    def _periods_of(self, delivery: Delivery) -> list[int]:
+        # Go by the delivered weeks, not the newly counted: a replay must publish what a stop left out.
+        return self.totals.partitions_touched_by(usable_entries(week_table(self._board.spark, delivery.weeks)))

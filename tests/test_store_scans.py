@@ -7,9 +7,11 @@ from pyspark.sql import DataFrameWriter
 
 from reeltally.operators.arrivals import first_arrivals
 from reeltally.operators.totals import period_totals
+from reeltally.sources.parquet import publish
 from reeltally.sources.schemas import CHART_ENTRIES, STORED_TOTALS
+from reeltally.stores import ledger
 from reeltally.stores.ledger import RunTable, weekly_ledger
-from reeltally.stores.totals import BackfilledTotalsStore, TotalsStore
+from reeltally.stores.totals import BackfilledTotalsStore, LeaderboardStore, TotalsStore
 from tests.support import data_files, entry, frame, stored, values
 
 LATE = {"fetched_at": datetime(2019, 11, 1)}
@@ -114,3 +116,23 @@ def test_a_large_batch_leaves_the_unmatched_rows_of_a_seed_as_they_came(spark, t
     store.seed(frame(spark, [stored(20191, "A"), *[stored(20191, "Twice", None)] * 2], STORED_TOTALS).coalesce(1))
     store.load(batch(*(entry(n, 1, n, "A") for n in range(1, 6))))
     assert values(store.read(), "title", "audience") == [("A", 60), ("Twice", None), ("Twice", None)]
+
+
+@pytest.mark.parametrize("broadcast_limit, scans", [(100, [1, 2]), (0, [1, 3])])
+def test_the_leaderboard_adds_no_scan_of_a_batch(spark, tmp_path, batch, scans_of, monkeypatch, broadcast_limit, scans):
+    monkeypatch.setattr(ledger, "_MAX_BROADCAST_LOCATORS", broadcast_limit)
+    store, landed = LeaderboardStore(spark, str(tmp_path / "store")), [tmp_path / "first", tmp_path / "second"]
+    for number, folder in enumerate(landed, 1):
+        store.load(publish(batch(entry(number, 1, number, "A")), str(folder)))
+    assert [len(scans_of(folder)) for folder in landed] == scans
+    assert values(store.leaderboard()) == [(20191, 1, "A", 20, "20")]
+
+
+def test_a_leaderboard_is_published_for_just_the_delivered_quarters(spark, tmp_path, batch):
+    copied = entry(1, 1, 1, "A", None)
+    TotalsStore(spark, str(tmp_path)).load(batch(copied, entry(2, 1, 14, "B"), entry(3, 1, 27, "C")))
+    store = LeaderboardStore(spark, str(tmp_path))
+    store.load(batch())
+    assert values(store.leaderboard()) == []
+    store.load(batch(copied, copied, entry(4, 1, 15, None), entry(5, 1, 27, "C", week_start=None)))
+    assert values(store.leaderboard()) == [(20191, 1, "A", 0, "0"), (20192, 1, "B", 10, "10")]
